@@ -21,6 +21,9 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Feed JSON objects with a repeated key keep the last value instead of
+    # failing the whole job.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 
@@ -51,3 +54,39 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``waitline`` importable by Python workers, once per application.
+
+    Pandas UDFs defined here are pickled by reference, so executors need the
+    package; this zips it and adds it with ``addPyFile`` (as ``--py-files``
+    would), unless that was done already.  The zip is written into the
+    shared work folder when it is a local path, else next to the driver, and
+    Spark distributes it.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        local_root = tempfile.mkdtemp(prefix="waitline-code-")
+    out_dir = os.path.join(local_root, "code", uuid.uuid4().hex[:12])
+    os.makedirs(out_dir, exist_ok=True)
+    zip_path = os.path.join(out_dir, "waitline.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)
