@@ -80,7 +80,7 @@ def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours
     sinks.append_table(core.rejected_of(staged), quarantine_path)
     fresh = gate_at_ingest(sinks.conform(core.readings_of(staged), schemas.READINGS), hours)
     existing = spark.read.schema(schemas.READINGS).parquet(readings_path) \
-        if _exists(spark, readings_path) else None
+        if tables.path_exists(spark, readings_path) else None
     new_rows = fresh if existing is None else reconcile.missing_keys(fresh, existing)
     batch_path = os.path.join(work, "appended.parquet")
     sinks.replace_table(new_rows, batch_path)
@@ -89,13 +89,6 @@ def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours
     return appended
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_payloads(spark: SparkSession, root: str, target_dir: str | None = None) -> DataFrame:
     """Batch ingest of every captured payload in ``root`` into a readings
     table under ``target_dir`` (a new folder by default)."""

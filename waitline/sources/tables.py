@@ -60,3 +60,27 @@ def max_value(df: DataFrame, column: str):
     """One-row maximum, collected so it can be used as a literal bound and
     give the scan a pushed-down filter (partition pruning on ``date``)."""
     return df.agg(F.max(column).alias("m")).first()["m"]
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file-source stream over a Parquet table: a folder of files, or a
+    single file (streamed as its folder filtered to that file name)."""
+    p, fs = _fs_path(spark, path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
