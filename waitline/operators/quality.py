@@ -61,7 +61,7 @@ def check_volume_drop(w: DataFrame, ratio: float = 0.5) -> DataFrame:
     mean = F.col("base_rows") / F.col("base_days")
     a = a.where(F.col("day_rows") < F.lit(ratio) * mean)
     return _issues(a, "volume_drop", F.format_string(
-        "%d rows vs baseline mean %.1f", "day_rows", mean))
+        "%d rows vs %d rows on %d baseline days", "day_rows", "base_rows", "base_days"))
 
 
 def check_checkpoint_dropoff(w: DataFrame, min_days: int = 5) -> DataFrame:

@@ -1,31 +1,10 @@
--- The five day-versus-baseline checks for the day before the latest date
--- (the detail text is free, so it is left NULL here).
-WITH d AS (SELECT max(date) - INTERVAL 1 DAY AS day FROM readings),
-w AS (
-  SELECT r.airport, trim(regexp_replace(r.checkpoint, '[\s\p{Z}]+', ' ', 'g')) AS checkpoint, r.date,
-         r.wait_time, r.wait_time_pre_check, r.wait_time_clear, r.date = CAST(d.day AS DATE) AS is_day
-  FROM readings r, d
-  WHERE r.date BETWEEN CAST(d.day AS DATE) - INTERVAL 7 DAY AND CAST(d.day AS DATE)),
-a AS (
-  SELECT airport, count(*) FILTER (WHERE NOT is_day) AS base_rows,
-         count(DISTINCT date) FILTER (WHERE NOT is_day) AS base_days,
-         count(*) FILTER (WHERE is_day) AS day_rows,
-         count(wait_time) FILTER (WHERE is_day) AS day_std
-  FROM w GROUP BY airport),
-c AS (
-  SELECT airport, checkpoint, count(DISTINCT date) FILTER (WHERE NOT is_day) AS base_days,
-         count(*) FILTER (WHERE is_day) AS day_rows,
-         bool_or(is_day AND (wait_time < 0 OR wait_time > 120 OR wait_time_pre_check < 0
-             OR wait_time_pre_check > 120 OR wait_time_clear < 0 OR wait_time_clear > 120)) AS bad
-  FROM w GROUP BY airport, checkpoint)
-SELECT 'airport_absent' AS "check", airport, CAST(NULL AS VARCHAR) AS checkpoint FROM a
- WHERE base_rows > 0 AND day_rows = 0
+-- The five day-versus-baseline checks as one issues table.
+SELECT * FROM ({check_airport_absent})
 UNION ALL
-SELECT 'volume_drop', airport, NULL FROM a
- WHERE base_rows > 0 AND day_rows < 0.5 * base_rows / base_days
+SELECT * FROM ({check_volume_drop})
 UNION ALL
-SELECT 'checkpoint_dropoff', airport, checkpoint FROM c WHERE base_days >= 5 AND day_rows = 0
+SELECT * FROM ({check_checkpoint_dropoff})
 UNION ALL
-SELECT 'implausible', airport, checkpoint FROM c WHERE bad
+SELECT * FROM ({check_implausible})
 UNION ALL
-SELECT 'all_null', airport, NULL FROM a WHERE day_rows > 0 AND day_std = 0
+SELECT * FROM ({check_all_null})
