@@ -65,8 +65,9 @@ def ship_package(spark: SparkSession) -> None:
     Pandas UDFs defined here are pickled by reference, so executors need the
     package; this zips it and adds it with ``addPyFile`` (as ``--py-files``
     would), unless that was done already.  The zip is written into the
-    shared work folder when it is a local path, else next to the driver, and
-    Spark distributes it.
+    shared work folder when that is a local path (local mode, a shared
+    mount); with a remote work folder the package must be submitted with
+    ``--py-files``.
     """
     import zipfile
 
@@ -78,7 +79,10 @@ def ship_package(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     local_root = root[len("file:"):] if root.startswith("file:") else root
     if "://" in local_root:
-        local_root = tempfile.mkdtemp(prefix="waitline-code-")
+        # A shared non-local file system: the package is expected on the
+        # executors already, shipped with ``--py-files`` at submit time.
+        _SHIPPED.add(app)
+        return
     out_dir = os.path.join(local_root, "code", uuid.uuid4().hex[:12])
     os.makedirs(out_dir, exist_ok=True)
     zip_path = os.path.join(out_dir, "waitline.zip")

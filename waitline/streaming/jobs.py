@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waitline import schemas
 from waitline.functions.clock import epoch_seconds
 from waitline.operators import gaps, reconcile
+from waitline.operators.joins import small_side
 from waitline.session import configure
 from waitline.sources import sinks, tables
 
@@ -60,7 +61,7 @@ def stall_alerts_batch(batch: DataFrame, state: DataFrame | None, minutes: int =
     times = batch.where(F.col("datetime").isNotNull()).select("airport", "datetime").distinct()
     if state is not None:
         s = state.select(F.col("airport").alias("_sa"), F.col("last_seen").alias("_last"))
-        times = times.join(F.broadcast(s), F.col("airport") == F.col("_sa"), "left").where(
+        times = times.join(small_side(s), F.col("airport") == F.col("_sa"), "left").where(
             F.col("_last").isNull() | (F.col("datetime") > F.col("_last"))).select("airport", "datetime")
         times = times.unionByName(state.select("airport", F.col("last_seen").alias("datetime")))
     t = times.select("airport", F.col("datetime").alias("_t")).withColumn("_day", F.to_date("_t"))
