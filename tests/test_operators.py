@@ -97,11 +97,11 @@ def test_summary_rounds_buckets_up_and_gates_values(spark):
 def test_validate_day_flags_each_check_once(spark):
     base = [("JFK", "T4", T(2025, 3, d, 15, m), 5) for d in range(1, 8) for m in (0, 10, 20, 30)]
     base += [("EWR", "A", T(2025, 3, d, 15, 0), 5) for d in range(1, 8)]
+    # JFK keeps 2 rows against a mean of 4: not strictly under half, no volume drop.
     day = [("JFK", "T4 ", T(2025, 3, 8, 15, 0), 150), ("JFK", "T4", T(2025, 3, 8, 15, 5), None)]
     latest = [("JFK", "T4", T(2025, 3, 9, 15, 0), 5)]
     r = readings(spark, base + day + latest)
     got = sorted((x["check"], x["airport"], x["checkpoint"])
                  for x in quality.validate_day(r).collect())
     assert got == [("airport_absent", "EWR", None), ("checkpoint_dropoff", "EWR", "A"),
-                   ("implausible", "JFK", "T4"), ("volume_drop", "EWR", None),
-                   ("volume_drop", "JFK", None)]
+                   ("implausible", "JFK", "T4"), ("volume_drop", "EWR", None)]
