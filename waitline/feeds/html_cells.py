@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitline.feeds.core import spread
 from waitline.session import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
@@ -269,7 +270,7 @@ def extract_html_cells(payloads: DataFrame) -> DataFrame:
     def _cells(bodies: pd.Series) -> pd.Series:
         return bodies.map(lambda b: json.dumps(cells(b)))
     ship_package(payloads.sparkSession)
-    html = payloads.where(F.ltrim(F.col("body")).startswith("<"))
+    html = spread(payloads.where(F.ltrim(F.col("body")).startswith("<")), "payload_id")
     x = html.select("payload_id", "request_key",
                     F.explode(F.from_json(_cells(F.col("body")), CELLS_DDL)).alias("c"))
     return x.select("payload_id", "request_key", "c.field", "c.row_pos", "c.cell_pos",

@@ -49,7 +49,7 @@ def _lookups(payloads: DataFrame, feed_keys: DataFrame | None) -> DataFrame:
 def row_outcomes(payloads: DataFrame, feed_keys: DataFrame | None = None,
                  feeds=ALL_FEEDS) -> DataFrame:
     """One outcome per payload row: reason (NULL when accepted) and items."""
-    df = _lookups(payloads, feed_keys)
+    df = _lookups(core.spread(payloads, "payload_id"), feed_keys)
     html_airports = [a for f in feeds if f.kind in ("html", None) for a in f.airports]
     if html_airports:
         df = df.withColumn("_html_body", F.when(F.col("airport").isin(*html_airports), F.col("body")))
