@@ -68,6 +68,12 @@ def detect_gaps(spark, root, minutes: int = 15):
     return gaps.detect_gaps(_readings(spark, root), minutes=minutes)
 
 
+def pipeline_gaps(spark, root, minutes: int = 30):
+    """Outages of the whole pipeline: no airport at all reported for more
+    than ``minutes``."""
+    return gaps.detect_gaps_all(_readings(spark, root), minutes=minutes)
+
+
 def gap_summary(spark, root, minutes: int = 15):
     return gaps.gap_summary(gaps.detect_gaps(_readings(spark, root), minutes=minutes))
 
