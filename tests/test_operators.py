@@ -105,3 +105,24 @@ def test_validate_day_flags_each_check_once(spark):
                  for x in quality.validate_day(r).collect())
     assert got == [("airport_absent", "EWR", None), ("checkpoint_dropoff", "EWR", "A"),
                    ("implausible", "JFK", "T4"), ("volume_drop", "EWR", None)]
+
+
+def test_quiet_hours_wraps_midnight_and_keeps_null_names(spark):
+    from waitline.operators import diagnostics
+
+    def day_rows(ckpt, day, quiet_hours_local):
+        # New York is UTC-5 on these March dates (before the daylight-saving switch).
+        rows = []
+        for h in range(24):
+            t = T(2025, 3, day, 0, 30) + dt.timedelta(hours=h + 5)
+            rows.append(("JFK", ckpt, t, 1 if h in quiet_hours_local else 30))
+        return rows
+    r = readings(spark, day_rows("T4", 3, {22, 23, 0, 1, 10})     # Mon
+                 + day_rows(None, 3, {22, 23, 0, 1, 10})           # unnamed checkpoint
+                 + day_rows(None, 4, set(range(24)))
+                 + day_rows("T4", 4, set(range(24)))               # Tue: all quiet
+                 + day_rows("T4", 5, set()))                       # Wed: nothing quiet
+    got = sorted((x["checkpoint"] or "", x["dow"], x["quiet_start"], x["quiet_end"])
+                 for x in diagnostics.quiet_hours(r).collect())
+    assert got == [("", "Mon", 22, 2), ("", "Tue", 0, 0), ("T4", "Mon", 22, 2),
+                   ("T4", "Tue", 0, 0), ("T4", "Wed", None, None)]

@@ -6,11 +6,11 @@ from __future__ import annotations
 import pytest
 
 from waitline import reference
-from waitline.plans import maintenance, nightly, reports
+from waitline.plans import maintenance, nightly, reports, streams
 
 from tests.helpers import assert_same_rows, duck
 
-_MODULES = (nightly, reports, maintenance)
+_MODULES = (nightly, reports, maintenance, streams)
 
 
 def _job(name):

@@ -213,7 +213,10 @@ def quiet_hours(readings: DataFrame, q: float = 0.25) -> DataFrame:
     best = runs.withColumn("_rn", F.row_number().over(best_w)).where("_rn = 1")
     best = best.select(*day, F.col("start").alias("quiet_start"),
                        F.pmod(F.col("start") + F.col("len"), F.lit(24)).alias("quiet_end"))
-    return days.join(best, day, "left").select(
+    # NULL is a checkpoint name of its own, so the key is matched null-safe.
+    b = best.select(*[F.col(c).alias(f"_b_{c}") for c in day], "quiet_start", "quiet_end")
+    on = [days[c].eqNullSafe(b[f"_b_{c}"]) for c in day]
+    return days.join(b, on, "left").select(
         *day, F.col("quiet_start").cast("int"), F.col("quiet_end").cast("int"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_PACKAGES = ("waitline.operators", "waitline.feeds")
+_PACKAGES = ("waitline.operators", "waitline.feeds", "waitline.streaming")
 
 
 def _raw(name: str) -> str:
