@@ -12,6 +12,7 @@ from waitline.functions.clock import (WORKDAYS, bucket_seconds, format_12h, form
                                       parse_hm, seconds_of_day, to_local, weekday_index,
                                       weekday_name)
 from waitline.functions.rows import with_row_index
+from waitline.operators.joins import small_side
 
 DEFAULT_AS_OF = _dt.datetime(2026, 2, 25, 12, 0)
 
@@ -52,16 +53,22 @@ def lookup_window(summary: DataFrame, requests: DataFrame,
     """Profile buckets within one hour either side of each request's time,
     without wrapping midnight (5 to 9 rows per known request).
 
-    The summary side is bounded (7 x 96 rows per checkpoint); requests grow,
-    so the equi-join on (airport, checkpoint, weekday) is left to Catalyst and
-    the range condition is applied on the joined pairs.
+    Request times and profile buckets are both multiples of 15 minutes, so
+    "within an hour" is exactly the 9 bucket starts ``t - 60 .. t + 60``
+    minutes.  Each request is expanded to those 9 keys and joined on equality
+    with the profile: no pair outside the window is ever formed, and the join
+    key includes the bucket, so a hot checkpoint spreads over 96 x 7 keys.
+    The profile side is bounded by the number of checkpoints and goes
+    through the broadcast size check.
     """
     req = resolve_requests(requests, as_of).select(
         "request_id", F.col("airport").alias("_ra"), "_ck", "_wd", "_t")
-    s = _bucket_sec(summary)
-    joined = req.join(s, (F.col("_ra") == F.col("airport")) & (F.col("_ck") == F.col("checkpoint"))
-                      & (F.col("_wd") == F.col("weekday"))
-                      & (F.abs(F.col("_b") - F.col("_t")) <= 3600))
+    req = req.withColumn("_cand", F.explode(F.sequence(F.col("_t") - 3600, F.col("_t") + 3600,
+                                                       F.lit(900).cast("long"))))
+    s = _bucket_sec(summary).withColumn("_b", F.col("_b").cast("long"))
+    joined = req.join(small_side(s), (F.col("_ra") == F.col("airport"))
+                      & (F.col("_ck") == F.col("checkpoint"))
+                      & (F.col("_wd") == F.col("weekday")) & (F.col("_cand") == F.col("_b")))
     return joined.select(
         "request_id", *schemas.SUMMARY_COLUMNS,
         F.when(F.col("_b") == F.col("_t"), "Central").otherwise("Other").alias("position"),
