@@ -1,14 +1,18 @@
-"""Read-only reports and checks over a table folder."""
+"""Reports and checks over a table folder; all read-only except the nightly
+validation, which writes the day's issues table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from waitline import schemas
 from waitline.operators import diagnostics as diag
 from waitline.operators import gaps, operations, quality
 from waitline.operators import schedule as sched
-from waitline.session import configure
-from waitline.sources import tables
+from waitline.session import configure, new_work_dir
+from waitline.sources import sinks, tables
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +110,20 @@ def round_the_clock_hours(spark, root):
     return sched.round_the_clock_hours(tables.hours(spark, root))
 
 
-def validate_day(spark, root, day=None):
-    return quality.validate_day(_readings(spark, root), day)
+def validate_day(spark, root, day=None, issues_dir: str | None = None):
+    """Run the five day checks and write the day's issues table.
+
+    Issues go to ``issues_dir/day=YYYY-MM-DD`` (a new work folder by
+    default), replaced in one overwrite so a rerun of the same day never
+    duplicates an issue.  Returns the written issues; empty means clean.
+    """
+    readings = _readings(spark, root)
+    d = quality.resolve_day(readings, day)
+    issues = quality.validate_day(readings, d)
+    folder = issues_dir or new_work_dir(spark, "issues")
+    target = os.path.join(folder, f"day={d}")
+    sinks.replace_table(issues, target)
+    return spark.read.schema(schemas.ISSUES).parquet(target)
 
 
 def check_airport_absent(spark, root, day=None):
