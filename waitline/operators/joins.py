@@ -13,7 +13,7 @@ BROADCAST_ROW_LIMIT = 200_000
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``limit`` rows.
 
-    The check runs a count of ``df`` only (a small table by contract);
+    The check runs a count of ``df`` only (a table small by design);
     above the limit the plain DataFrame is returned and Catalyst/AQE choose a
     shuffle join instead.
     """
