@@ -181,7 +181,10 @@ def patch_cells(readings: DataFrame, patches: DataFrame):
         pc = F.col(f"_p_{lane}")
         j = j.withColumn(lane, F.when(pc.isNotNull(), pc["v"].cast("int")).otherwise(F.col(lane)))
     out = j.select(*readings.columns)
-    key_counts = readings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    # Only rows whose key has a patch are counted: a semi-join against the
+    # (small) patch keys, so the whole table is never grouped by key.
+    matched = readings.join(small_side(p.select(*KEY).distinct()), KEY, "left_semi")
+    key_counts = matched.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     counts = p.join(key_counts, KEY, "left").select(
         *KEY, "column", "value", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     return out, counts

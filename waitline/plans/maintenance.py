@@ -93,7 +93,12 @@ def patch_cells(spark: SparkSession, root: str, patches: DataFrame | None = None
     value above 120 minutes); counts rows matched per patch first."""
     configure(spark)
     r = tables.readings(spark, root)
-    out, counts = repair.patch_cells(r, repair.spike_patches(r) if patches is None else patches)
+    # The patches are staged as a small table first, so the checks, the
+    # broadcast size check and the counts read it instead of re-deriving it
+    # from a scan of the whole readings table.
+    staged = os.path.join(new_work_dir(spark, "patch"), "patches.parquet")
+    sinks.replace_table(repair.spike_patches(r) if patches is None else patches, staged)
+    out, counts = repair.patch_cells(r, spark.read.parquet(staged))
     log.info("patched rows: %s", counts.agg(F.sum("n")).first()[0])
     return _write_readings(spark, out, _target(spark, "patch", "readings", target))
 
