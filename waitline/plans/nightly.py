@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitline import schemas
 from waitline.operators import serving, summary
-from waitline.session import configure, new_work_dir
+from waitline.session import configure, new_work_dir, work_root
 from waitline.sources import sinks, tables
 
 
@@ -23,21 +23,39 @@ def build_summary(spark: SparkSession, root: str, days: int = 365,
     return spark.read.schema(schemas.SUMMARY).parquet(target)
 
 
+def published_summary(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    """The published profile for the current readings and hours of ``root``.
+
+    The profile is published under a digest of its inputs' file state and
+    ``days``; when a complete copy for that digest exists it is served as
+    it is, otherwise it is built and published first.  Lookups therefore
+    read the published table, and any change to the inputs rebuilds it.
+    """
+    configure(spark)
+    key = tables.fingerprint(spark, [tables.table_path(root, "readings"),
+                                     tables.table_path(root, "checkpoint_hours")],
+                             os.path.abspath(root) if "://" not in root else root, days)
+    target = os.path.join(work_root(spark), "profile", key, "summary.parquet")
+    if tables.path_exists(spark, os.path.join(target, "_SUCCESS")):
+        return spark.read.schema(schemas.SUMMARY).parquet(target)
+    return build_summary(spark, root, days, publish_to=target)
+
+
 def checkpoint_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return serving.checkpoint_catalog(build_summary(spark, root))
+    return serving.checkpoint_catalog(published_summary(spark, root))
 
 
 def peak_bucket(spark: SparkSession, root: str) -> DataFrame:
-    return serving.peak_bucket(build_summary(spark, root))
+    return serving.peak_bucket(published_summary(spark, root))
 
 
 def lookup_window(spark: SparkSession, root: str) -> DataFrame:
-    return serving.lookup_window(build_summary(spark, root),
+    return serving.lookup_window(published_summary(spark, root),
                                  tables.read_table(spark, root, "requests"))
 
 
 def lane_status(spark: SparkSession, root: str) -> DataFrame:
-    return serving.lane_status(build_summary(spark, root),
+    return serving.lane_status(published_summary(spark, root),
                                tables.read_table(spark, root, "requests"))
 
 

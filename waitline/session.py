@@ -48,12 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
+def work_root(spark: SparkSession) -> str:
+    """The shared checkpoint root as a path the writers accept."""
     root = checkpoint_root(spark).rstrip("/")
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return root
+
+
+def new_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder under the shared checkpoint root for one run."""
+    return os.path.join(work_root(spark), "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 _SHIPPED: set[str] = set()
