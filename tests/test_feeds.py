@@ -147,3 +147,21 @@ def test_every_payload_is_read_or_quarantined_and_stamped(spark):
     s = core.stamp_payload_times(df).first()
     assert (s["timezone"], s["date"], s["time"]) == ("America/Detroit", dt.date(2025, 3, 3),
                                                      dt.datetime(2025, 3, 3, 15, 0))
+
+
+def test_ingest_replay_appends_nothing(spark, work_dir):
+    import os
+
+    from waitline.plans import ingest
+
+    body = json.dumps([{"Name": "North", "WaitTime": 4}, {"Name": "South", "WaitTime": 7}])
+    payloads = spark.createDataFrame([(1, "DTW", "", T, body), (2, "DTW", "", T, "")],
+                                     schemas.PAYLOADS)
+    keys = spark.createDataFrame(FEED_KEYS, schemas.FEED_KEYS)
+    hours = spark.createDataFrame([], schemas.HOURS)
+    readings = os.path.join(work_dir, "readings.parquet")
+    quarantine = os.path.join(work_dir, "quarantine.parquet")
+    first = ingest.ingest(spark, payloads, keys, hours, readings, quarantine).count()
+    second = ingest.ingest(spark, payloads, keys, hours, readings, quarantine).count()
+    assert (first, second) == (2, 0)
+    assert spark.read.parquet(readings).count() == 2

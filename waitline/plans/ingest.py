@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitline import schemas
 from waitline.feeds import core, normalize
@@ -81,7 +83,7 @@ def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours
     fresh = gate_at_ingest(sinks.conform(core.readings_of(staged), schemas.READINGS), hours)
     existing = spark.read.schema(schemas.READINGS).parquet(readings_path) \
         if tables.path_exists(spark, readings_path) else None
-    new_rows = fresh if existing is None else reconcile.missing_keys(fresh, existing)
+    new_rows = fresh if existing is None else _missing_in_range(fresh, existing)
     batch_path = os.path.join(work, "appended.parquet")
     sinks.replace_table(new_rows, batch_path)
     appended = spark.read.schema(schemas.READINGS).parquet(batch_path)
@@ -89,6 +91,23 @@ def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours
     return appended
 
 
+def _missing_in_range(fresh: DataFrame, existing: DataFrame) -> DataFrame:
+    """Fresh rows whose key the readings table lacks, comparing only with
+    existing rows in the batch's own time range.
+
+    A batch covers minutes to hours of polls, so the table is filtered to
+    that range of ``datetime`` (and to a few days around it on ``date``, for
+    partition pruning: the stored date is within a day of the UTC date)
+    before the anti-join, instead of reading the whole history per batch.
+    """
+    b = fresh.agg(F.min("datetime").alias("lo"), F.max("datetime").alias("hi")).first()
+    if b["lo"] is None:
+        return fresh
+    near = existing.where(F.col("date").between(
+        F.lit(b["lo"].date() - _dt.timedelta(days=2)), F.lit(b["hi"].date() + _dt.timedelta(days=2))))
+    return reconcile.missing_keys(fresh, near, b["lo"], b["hi"])
+
+
 def ingest_payloads(spark: SparkSession, root: str, target_dir: str | None = None) -> DataFrame:
     """Batch ingest of every captured payload in ``root`` into a readings
     table under ``target_dir`` (a new folder by default)."""
