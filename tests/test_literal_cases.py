@@ -151,3 +151,21 @@ def test_catch_up_copies_only_rows_after_the_watermark(spark):
     got = reconcile.rows_after(source, reconcile.watermark(target)).collect()
     assert [x["datetime"] for x in got] == [T(2025, 3, 1, 11, 0)]
     assert reconcile.watermark(target.where("false")) == T(1900, 1, 1)
+
+
+def test_catch_up_reads_only_the_newest_partitions_of_a_partitioned_replica(spark, work_dir):
+    import os
+
+    from waitline.plans import maintenance
+    from waitline.sources import tables
+
+    replica = os.path.join(work_dir, "replica")
+    old = _readings(spark, [("T4", T(2025, 3, d, 15, 0), d) for d in (1, 2, 10)])
+    old.write.partitionBy("date").parquet(replica)
+    assert tables.latest_partition(spark, replica) == dt.date(2025, 3, 10)
+    source = _readings(spark, [("T4", T(2025, 3, d, 15, 0), d) for d in (1, 2, 10, 11, 12)])
+    copied = maintenance.sync_incremental(spark, source, replica)
+    assert sorted(r["datetime"].day for r in copied.collect()) == [11, 12]
+    assert tables.latest_partition(spark, replica) == dt.date(2025, 3, 12)
+    assert spark.read.parquet(replica).count() == 5
+    assert tables.latest_partition(spark, os.path.join(work_dir, "nothing")) is None

@@ -5,6 +5,7 @@ write."""
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 import os
 
@@ -145,7 +146,14 @@ def sync_incremental(spark: SparkSession, source: DataFrame, replica_path: str)
     do not change after the append.
     """
     configure(spark)
-    mark = reconcile.watermark(spark.read.schema(schemas.READINGS).parquet(replica_path))
+    replica = spark.read.schema(schemas.READINGS).parquet(replica_path)
+    newest = tables.latest_partition(spark, replica_path)
+    if newest is not None:
+        # Date-partitioned replica: the latest poll lies in the last few
+        # date partitions (a stored date is within a day of the UTC time),
+        # so only those are read.
+        replica = replica.where(F.col("date") >= F.lit(newest - _dt.timedelta(days=2)))
+    mark = reconcile.watermark(replica)
     rows = reconcile.rows_after(source, mark).select(*schemas.READING_COLUMNS)
     sinks.append_readings(rows, replica_path)
     return rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waitline import schemas
+from waitline.sources.tables import latest_partition
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -29,8 +30,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def append_readings(df: DataFrame, path: str, partition_by_date: bool = False) -> None:
-    """Append readings by column name (absent columns NULL, lanes as int)."""
+def append_readings(df: DataFrame, path: str, partition_by_date: bool | None = None) -> None:
+    """Append readings by column name (absent columns NULL, lanes as int).
+
+    By default the table's own layout is kept: a table already partitioned
+    by ``date`` is appended to by ``date``, any other table as plain files.
+    """
+    if partition_by_date is None:
+        partition_by_date = latest_partition(df.sparkSession, path) is not None
     w = conform(df, schemas.READINGS).write.mode("append")
     if partition_by_date:
         w = w.partitionBy("date")

@@ -74,6 +74,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def latest_partition(spark: SparkSession, path: str, column: str = "date") -> _dt.date | None:
+    """The newest ``column=YYYY-MM-DD`` folder directly under ``path``, from
+    one directory listing (no data read); None when the table is not
+    partitioned that way."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isFile():
+        return None
+    best = None
+    prefix = f"{column}="
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            try:
+                d = _dt.date.fromisoformat(name[len(prefix):])
+            except ValueError:
+                continue
+            best = d if best is None or d > best else best
+    return best
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str], *extra) -> str:
     """A short digest of tables' file-system state and of ``extra`` values.
 
