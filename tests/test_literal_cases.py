@@ -169,3 +169,17 @@ def test_catch_up_reads_only_the_newest_partitions_of_a_partitioned_replica(spar
     assert tables.latest_partition(spark, replica) == dt.date(2025, 3, 12)
     assert spark.read.parquet(replica).count() == 5
     assert tables.latest_partition(spark, os.path.join(work_dir, "nothing")) is None
+
+
+def test_latest_date_of_a_partitioned_table_comes_from_its_folders(spark, work_dir):
+    import os
+
+    from waitline.plans import reports
+    from waitline.sources import tables
+
+    rows = [("T4", T(2025, 3, d, 15, m), 5) for d in range(1, 10) for m in (0, 10)]
+    _readings(spark, rows).write.partitionBy("date").parquet(os.path.join(work_dir, "readings.parquet"))
+    assert tables.max_date(spark, work_dir) == dt.date(2025, 3, 9)
+    issues = reports.validate_day(spark, work_dir, issues_dir=os.path.join(work_dir, "issues"))
+    assert issues.count() == 0
+    assert os.path.isdir(os.path.join(work_dir, "issues", "day=2025-03-08"))

@@ -40,14 +40,17 @@ def trailing_window(df: DataFrame, col: str = "date", days: int = 365, anchor=No
     return df.where(F.col(col) >= F.date_sub(F.lit(anchor).cast("date"), days))
 
 
-def build_summary(readings: DataFrame, hours: DataFrame, days: int = 365) -> DataFrame:
+def build_summary(readings: DataFrame, hours: DataFrame, days: int = 365,
+                  anchor=None) -> DataFrame:
     """Gated weekday x bucket profile: ``ceil(mean)`` and ``max`` of the
     standard, PreCheck and CLEAR lanes per airport, upper-cased checkpoint,
     local weekday and 15-minute ceiling bucket, plus ``is_active``.  A value
     counts only when its lane is open and the checkpoint is active; gated
-    rows still make their bucket exist with NULL metrics."""
+    rows still make their bucket exist with NULL metrics.  ``anchor`` is the
+    latest date of the table when the caller knows it (else it is read)."""
     r = trailing_window(readings.select("airport", "checkpoint", "date", "time", "timezone",
-                                        *[lane for _, lane, _ in SUMMARY_LANES]), days=days)
+                                        *[lane for _, lane, _ in SUMMARY_LANES]), days=days,
+                         anchor=anchor)
     r = local_parts(r)
     per_second = r.groupBy(
         "airport", schedule_key("checkpoint").alias("checkpoint"), "_weekday", "_sec"

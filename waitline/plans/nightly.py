@@ -17,7 +17,8 @@ def build_summary(spark: SparkSession, root: str, days: int = 365,
     """Build the gated weekday x 15-minute profile from ``root`` and replace
     the published copy in one overwrite; returns the published table."""
     configure(spark)
-    out = summary.build_summary(tables.readings(spark, root), tables.hours(spark, root), days)
+    out = summary.build_summary(tables.readings(spark, root), tables.hours(spark, root), days,
+                                anchor=tables.max_date(spark, root))
     target = publish_to or os.path.join(new_work_dir(spark, "summary"), "summary.parquet")
     sinks.publish_summary(out, target)
     return spark.read.schema(schemas.SUMMARY).parquet(target)

@@ -3,6 +3,7 @@ validation, which writes the day's issues table."""
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,14 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return tables.readings(spark, root)
 
 
+def _checked_day(spark, root, day=None):
+    """The day to check: given, or the day before the latest stored date."""
+    if day is not None:
+        return quality.resolve_day(None, day)
+    latest = tables.max_date(spark, root)
+    return None if latest is None else latest - _dt.timedelta(days=1)
+
+
 def observation_counts(spark, root, last_days: int = 2):
     return diag.observation_counts(_readings(spark, root), last_days)
 
@@ -118,7 +127,7 @@ def validate_day(spark, root, day=None, issues_dir: str | None = None):
     duplicates an issue.  Returns the written issues; empty means clean.
     """
     readings = _readings(spark, root)
-    d = quality.resolve_day(readings, day)
+    d = _checked_day(spark, root, day)
     issues = quality.validate_day(readings, d)
     folder = issues_dir or new_work_dir(spark, "issues")
     target = os.path.join(folder, f"day={d}")
@@ -127,25 +136,30 @@ def validate_day(spark, root, day=None, issues_dir: str | None = None):
 
 
 def check_airport_absent(spark, root, day=None):
-    return quality.run_check(_readings(spark, root), quality.check_airport_absent, day)
+    return quality.run_check(_readings(spark, root), quality.check_airport_absent,
+                             _checked_day(spark, root, day))
 
 
 def check_volume_drop(spark, root, day=None, ratio: float = 0.5):
-    return quality.run_check(_readings(spark, root), quality.check_volume_drop, day, ratio=ratio)
+    return quality.run_check(_readings(spark, root), quality.check_volume_drop,
+                             _checked_day(spark, root, day), ratio=ratio)
 
 
 def check_checkpoint_dropoff(spark, root, day=None, min_days: int = 5):
-    return quality.run_check(_readings(spark, root), quality.check_checkpoint_dropoff, day,
+    return quality.run_check(_readings(spark, root), quality.check_checkpoint_dropoff,
+                             _checked_day(spark, root, day),
                              min_days=min_days)
 
 
 def check_implausible(spark, root, day=None, ceiling: int = 120):
-    return quality.run_check(_readings(spark, root), quality.check_implausible, day,
+    return quality.run_check(_readings(spark, root), quality.check_implausible,
+                             _checked_day(spark, root, day),
                              ceiling=ceiling)
 
 
 def check_all_null(spark, root, day=None):
-    return quality.run_check(_readings(spark, root), quality.check_all_null, day)
+    return quality.run_check(_readings(spark, root), quality.check_all_null,
+                             _checked_day(spark, root, day))
 
 
 def check_freshness(spark, root, **kw):
