@@ -128,6 +128,8 @@ def validate_day(spark, root, day=None, issues_dir: str | None = None):
     """
     readings = _readings(spark, root)
     d = _checked_day(spark, root, day)
+    if d is None:
+        return spark.createDataFrame([], schemas.ISSUES)
     issues = quality.validate_day(readings, d)
     folder = issues_dir or new_work_dir(spark, "issues")
     target = os.path.join(folder, f"day={d}")
