@@ -165,3 +165,21 @@ def test_ingest_replay_appends_nothing(spark, work_dir):
     second = ingest.ingest(spark, payloads, keys, hours, readings, quarantine).count()
     assert (first, second) == (2, 0)
     assert spark.read.parquet(readings).count() == 2
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_every_stored_payload_is_read_or_quarantined_never_both(spark, data_root, table_set):
+    import os
+
+    from waitline.sources import tables
+
+    root = os.path.join(data_root, table_set)
+    payloads = tables.read_table(spark, root, "payloads")
+    o = normalize.outcomes(payloads, tables.read_table(spark, root, "feed_keys"))
+    read = {r[0] for r in core.readings_of(o).select("payload_id").distinct().collect()}
+    rejected = {r[0] for r in core.rejected_of(o).select("payload_id").distinct().collect()}
+    every = {r[0] for r in payloads.select("payload_id").distinct().collect()}
+    assert read.isdisjoint(rejected)
+    assert read | rejected == every
+    keys = core.rejected_of(o).groupBy("payload_id", "request_key").count().where("count > 1")
+    assert keys.count() == 0
