@@ -25,7 +25,8 @@ class RepairError(ValueError):
 
 def dedupe_readings(readings: DataFrame, order_col: str | None = None):
     """One row per (airport, checkpoint, datetime), NULL-safe: the lowest
-    ``wait_time`` (NULLs last), then ``order_col`` when given.
+    ``wait_time`` (NULLs last), then ``order_col`` when given, then the other
+    columns in order.
 
     ``row_number() = 1`` is planned as a window group limit, so each task
     keeps only its best row per key before the shuffle.  Returns
@@ -34,6 +35,10 @@ def dedupe_readings(readings: DataFrame, order_col: str | None = None):
     order = [F.col("wait_time").asc_nulls_last()]
     if order_col:
         order.append(F.col(order_col).asc_nulls_last())
+    # Any tied row may be kept; the remaining columns make the choice total,
+    # so reruns (and retried tasks) keep the same row.
+    order += [F.col(c).asc_nulls_last() for c in readings.columns
+              if c not in (*KEY, "wait_time", order_col)]
     w = Window.partitionBy(*KEY).orderBy(*order)
     ranked = readings.withColumn("_rn", F.row_number().over(w))
     kept = ranked.where("_rn = 1").drop("_rn")
