@@ -152,7 +152,10 @@ def latest_readings(readings: DataFrame, airports=None, k: int = 100, since=None
     reading since ``since``; newest first.  Top-k runs as a per-task top-k
     followed by one merge (TakeOrderedAndProject)."""
     r = readings if airports is None else readings.where(F.col("airport").isin(*airports))
+    # Newest first; the other columns break ties, so the rows kept at the
+    # k-th time are the same on every run.
+    order = [F.col("datetime").desc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in schemas.READING_COLUMNS if c != "datetime"]
     if since is not None:
-        return r.where(F.col("datetime") >= F.lit(since).cast("timestamp_ntz")).orderBy(
-            F.col("datetime").desc())
-    return r.orderBy(F.col("datetime").desc_nulls_last()).limit(k)
+        return r.where(F.col("datetime") >= F.lit(since).cast("timestamp_ntz")).orderBy(*order)
+    return r.orderBy(*order).limit(k)
