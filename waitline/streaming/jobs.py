@@ -134,14 +134,18 @@ def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str
     """Catch a replica up from a source stream, late rows included, never
     inserting a key the original replica had and never a row twice.
 
-    The original replica's keys are frozen once, beside the checkpoint, so a
-    restart compares with the same set.  Returns the replica afterwards.
+    The original replica's keys are frozen once, beside the checkpoint, so
+    a restart compares with the same set.  They are range-partitioned and
+    sorted by ``datetime``, so each file and row group covers one stretch of
+    time and a batch's time filter skips the rest by Parquet statistics.
+    Returns the replica afterwards.
     """
     configure(spark)
     keys_path = os.path.join(checkpoint_dir + "_original_keys", "keys.parquet")
-    if not tables.path_exists(spark, keys_path):
-        spark.read.schema(schemas.READINGS).parquet(replica_path).select(
-            *reconcile.KEY).distinct().write.mode("overwrite").parquet(keys_path)
+    if not tables.path_exists(spark, os.path.join(keys_path, "_SUCCESS")):
+        (spark.read.schema(schemas.READINGS).parquet(replica_path).select(*reconcile.KEY)
+         .distinct().repartitionByRange("datetime").sortWithinPartitions("datetime")
+         .write.mode("overwrite").parquet(keys_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         original = spark.read.parquet(keys_path)
