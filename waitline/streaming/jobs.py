@@ -185,9 +185,10 @@ def stream_ingest_payloads(spark: SparkSession, landing_path: str, feed_keys: Da
             F.first("reason", ignorenulls=True).alias("error_message")).join(
             appended.groupBy("airport").agg(F.count(F.lit(1)).alias("rows_inserted")),
             "airport", "left")
-        log.withColumn("batch_id", F.lit(batch_id)).withColumn(
-            "logged_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")).write.mode(
-            "overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
+        logged_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        (log.withColumn("batch_id", F.lit(batch_id))
+         .withColumn("logged_at", F.lit(logged_at).cast("timestamp_ntz"))
+         .write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}")))
 
     _run(tables.stream_table(spark, landing_path, schemas.PAYLOADS), handle, checkpoint_dir,
          available_now, interval)
