@@ -183,3 +183,12 @@ def test_every_stored_payload_is_read_or_quarantined_never_both(spark, data_root
     assert read | rejected == every
     keys = core.rejected_of(o).groupBy("payload_id", "request_key").count().where("count > 1")
     assert keys.count() == 0
+
+
+def test_a_payload_with_many_copies_counts_once(spark):
+    body = json.dumps([{"Name": "North", "WaitTime": 4}])
+    other = json.dumps([{"Name": "South", "WaitTime": 9}])
+    rows = [(1, "DTW", "", body)] * 3000 + [(2, "DTW", "", other)]
+    got, rejected = _run(spark, rows)
+    assert got == {(1, "North"): (4, None, 4, None), (2, "South"): (9, None, 9, None)}
+    assert rejected == set()

@@ -63,16 +63,16 @@ def body_shape(body: Column, kind: str) -> Column:
             .when(first != expected, F.lit(f"not_{kind}")))
 
 
-def spread(payloads: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition payload rows on ``keys`` when the scan yields fewer
-    tasks than the cluster has cores.
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows round-robin over the cluster's cores when the scan
+    yields fewer tasks than that.
 
     Parsing costs far more per byte than moving the bytes, and a small
-    payload table (or one large row group) can arrive as a single split, so
-    the rows are then spread over at least as many tasks as there are
-    cores.  The count is explicit, so adaptive execution does not merge the
-    partitions back.  A large table already scans as many splits and is
-    left as it is, with no extra shuffle of the bodies.
+    payload table (or one large row group) can arrive as a single split.
+    Round-robin keeps tasks even however many copies one payload has; the
+    count is explicit, so adaptive execution does not merge the partitions
+    back.  A large table already scans as many splits and is left as it is,
+    with no extra shuffle of the bodies.
     """
     spark = payloads.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -82,7 +82,7 @@ def spread(payloads: DataFrame, *keys: str) -> DataFrame:
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     except (TypeError, ValueError):
         n = 0
-    return payloads.repartition(max(n, cores), *keys)
+    return payloads.repartition(max(n, cores))
 
 
 def outcome(payloads: DataFrame, reason: Column, items: Column) -> DataFrame:

@@ -3,11 +3,11 @@
 Plan: one scan of ``payloads``; two broadcast lookups (journeys for BOS and
 LAS, zones for PHL, both fixed tables checked for size); one projection in
 which ``CASE airport`` picks each row's parser, so each body is parsed once;
-the HTML reader (a pandas UDF) receives bodies of HTML feeds only.  Outcome
-rows are then reduced per ``payload_id`` (one shuffle of small rows), which
-merges PHL's two rows and makes repeated rows count once, and exploded into
-readings per checkpoint without a second shuffle (the partitioning on
-``payload_id`` already clusters each payload's checkpoints).
+the HTML reader (a pandas UDF) receives bodies of HTML feeds only.  Copies
+of a payload row are dropped right after parsing (map-side, so a payload
+with many copies never lands in one task), outcome rows are reduced per
+``payload_id`` (a shuffle of small parsed rows), which merges PHL's two
+rows, and accepted items are exploded into readings per checkpoint.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def _lookups(payloads: DataFrame, feed_keys: DataFrame | None) -> DataFrame:
 def row_outcomes(payloads: DataFrame, feed_keys: DataFrame | None = None,
                  feeds=ALL_FEEDS) -> DataFrame:
     """One outcome per payload row: reason (NULL when accepted) and items."""
-    df = _lookups(core.spread(payloads, "payload_id"), feed_keys)
+    df = _lookups(core.spread(payloads), feed_keys)
     html_airports = [a for f in feeds if f.kind in ("html", None) for a in f.airports]
     if html_airports:
         df = df.withColumn("_html_body", F.when(F.col("airport").isin(*html_airports), F.col("body")))
@@ -76,7 +76,11 @@ def outcomes(payloads: DataFrame, feed_keys: DataFrame | None = None,
     """One outcome per payload id.  A payload is rejected when any of its
     rows is (PHL sends a metrics and a page row per poll), or when it was
     accepted but yields no checkpoint."""
-    rows = row_outcomes(payloads, feed_keys, feeds)
+    # Rows equal in (payload_id, request_key) are copies with equal outcomes.
+    # Dropping them is a map-side partial aggregate, so even a payload with
+    # a huge number of copies collapses inside each task, and the collect
+    # below sees at most one row per request key.
+    rows = row_outcomes(payloads, feed_keys, feeds).dropDuplicates(["payload_id", "request_key"])
     per = rows.groupBy("payload_id", "airport").agg(
         F.array_sort(F.collect_set("request_key")).alias("request_keys"),
         F.min("fetched_at").alias("fetched_at"),
