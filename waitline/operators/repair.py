@@ -40,9 +40,10 @@ def dedupe_readings(readings: DataFrame, order_col: str | None = None):
     order += [F.col(c).asc_nulls_last() for c in readings.columns
               if c not in (*KEY, "wait_time", order_col)]
     w = Window.partitionBy(*KEY).orderBy(*order)
-    ranked = readings.withColumn("_rn", F.row_number().over(w))
-    kept = ranked.where("_rn = 1").drop("_rn")
-    report = ranked.groupBy(*KEY).agg(F.max("_rn").alias("_n")).where("_n > 1").agg(
+    kept = readings.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    # The report counts rows per key, a partial (map-side) aggregate, so a
+    # key with a huge number of copies never has to be sorted in one task.
+    report = readings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("rows_removed"),
         F.count(F.lit(1)).alias("groups_affected"))
     return kept, report
