@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitline.functions.names import squish
+from waitline.session import checkpoint_root
 from waitline.sources.tables import max_value
 
 ISSUE_COLUMNS = ["check", "airport", "checkpoint", "detail"]
@@ -35,6 +36,24 @@ def day_window(readings: DataFrame, day: _dt.date) -> DataFrame:
             .withColumn("_is_day", F.col("date") == F.lit(day)))
 
 
+LANES_CHECKED = ["wait_time", "wait_time_pre_check", "wait_time_clear"]
+
+
+def daily_counts(w: DataFrame, ceiling: int = 120) -> DataFrame:
+    """The window reduced to one row per (airport, checkpoint, date): rows,
+    standard values, and rows with a checked lane outside 0..``ceiling``
+    with their lowest and highest lane value.  Every check reads this small
+    table, so the readings are scanned once for all of them."""
+    bad = F.lit(False)
+    for c in LANES_CHECKED:
+        bad = bad | F.coalesce((F.col(c) < 0) | (F.col(c) > ceiling), F.lit(False))
+    return w.groupBy("airport", "checkpoint", "date", "_is_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("wait_time").alias("n_std"),
+        F.count_if(bad).alias("n_bad"),
+        F.min(F.when(bad, F.least(*LANES_CHECKED))).alias("bad_lo"),
+        F.max(F.when(bad, F.greatest(*LANES_CHECKED))).alias("bad_hi"))
+
+
 def _issues(df: DataFrame, check: str, detail) -> DataFrame:
     return df.select(F.lit(check).alias("check"), "airport",
                      (F.col("checkpoint") if "checkpoint" in df.columns
@@ -42,66 +61,70 @@ def _issues(df: DataFrame, check: str, detail) -> DataFrame:
                      detail.alias("detail"))
 
 
-def _per_airport(w: DataFrame) -> DataFrame:
-    return w.groupBy("airport").agg(
-        F.sum(F.when(~F.col("_is_day"), 1).otherwise(0)).alias("base_rows"),
-        F.count_distinct(F.when(~F.col("_is_day"), F.col("date"))).alias("base_days"),
-        F.sum(F.when(F.col("_is_day"), 1).otherwise(0)).alias("day_rows"),
-        F.count(F.when(F.col("_is_day"), F.col("wait_time"))).alias("day_std"))
+def _per_airport(d: DataFrame) -> DataFrame:
+    base, today = ~F.col("_is_day"), F.col("_is_day")
+    return d.groupBy("airport").agg(
+        F.coalesce(F.sum(F.when(base, F.col("rows"))), F.lit(0)).alias("base_rows"),
+        F.count_distinct(F.when(base, F.col("date"))).alias("base_days"),
+        F.coalesce(F.sum(F.when(today, F.col("rows"))), F.lit(0)).alias("day_rows"),
+        F.coalesce(F.sum(F.when(today, F.col("n_std"))), F.lit(0)).alias("day_std"))
 
 
-def check_airport_absent(w: DataFrame) -> DataFrame:
-    a = _per_airport(w).where((F.col("base_rows") > 0) & (F.col("day_rows") == 0))
+def check_airport_absent(d: DataFrame) -> DataFrame:
+    a = _per_airport(d).where((F.col("base_rows") > 0) & (F.col("day_rows") == 0))
     return _issues(a, "airport_absent", F.format_string(
         "no rows on the day; %d rows on %d baseline days", "base_rows", "base_days"))
 
 
-def check_volume_drop(w: DataFrame, ratio: float = 0.5) -> DataFrame:
-    a = _per_airport(w).where(F.col("base_rows") > 0)
+def check_volume_drop(d: DataFrame, ratio: float = 0.5) -> DataFrame:
+    a = _per_airport(d).where(F.col("base_rows") > 0)
     mean = F.col("base_rows") / F.col("base_days")
     a = a.where(F.col("day_rows") < F.lit(ratio) * mean)
     return _issues(a, "volume_drop", F.format_string(
         "%d rows vs %d rows on %d baseline days", "day_rows", "base_rows", "base_days"))
 
 
-def check_checkpoint_dropoff(w: DataFrame, min_days: int = 5) -> DataFrame:
-    per = w.groupBy("airport", "checkpoint").agg(
+def check_checkpoint_dropoff(d: DataFrame, min_days: int = 5) -> DataFrame:
+    per = d.groupBy("airport", "checkpoint").agg(
         F.count_distinct(F.when(~F.col("_is_day"), F.col("date"))).alias("base_days"),
-        F.sum(F.when(F.col("_is_day"), 1).otherwise(0)).alias("day_rows"))
+        F.coalesce(F.sum(F.when(F.col("_is_day"), F.col("rows"))), F.lit(0)).alias("day_rows"))
     # The detail's denominator: baseline dates present table-wide (at most 7).
-    total = w.where(~F.col("_is_day")).agg(F.count_distinct("date").alias("n")).first()["n"]
+    total = d.where(~F.col("_is_day")).agg(F.count_distinct("date").alias("n")).first()["n"]
     hit = per.where((F.col("base_days") >= min_days) & (F.col("day_rows") == 0))
     return _issues(hit, "checkpoint_dropoff", F.format_string(
         "absent on the day; seen on %d of %d baseline days", "base_days", F.lit(total)))
 
 
-def check_implausible(w: DataFrame, ceiling: int = 120) -> DataFrame:
-    lanes = ["wait_time", "wait_time_pre_check", "wait_time_clear"]
-    bad = F.lit(False)
-    for c in lanes:
-        bad = bad | F.coalesce((F.col(c) < 0) | (F.col(c) > ceiling), F.lit(False))
-    per = w.where(F.col("_is_day") & bad).groupBy("airport", "checkpoint").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.least(*lanes)).alias("lo"),
-        F.max(F.greatest(*lanes)).alias("hi"))
+def check_implausible(d: DataFrame, ceiling: int = 120) -> DataFrame:
+    """Reads the out-of-range counts of :func:`daily_counts`, built with the
+    same ``ceiling``."""
+    per = d.where(F.col("_is_day") & (F.col("n_bad") > 0)).groupBy("airport", "checkpoint").agg(
+        F.sum("n_bad").alias("n"), F.min("bad_lo").alias("lo"), F.max("bad_hi").alias("hi"))
     return _issues(per, "implausible", F.format_string(
         "%d rows outside 0..%d (min %d, max %d)", "n", F.lit(ceiling), "lo", "hi"))
 
 
-def check_all_null(w: DataFrame) -> DataFrame:
-    a = _per_airport(w).where((F.col("day_rows") > 0) & (F.col("day_std") == 0))
+def check_all_null(d: DataFrame) -> DataFrame:
+    a = _per_airport(d).where((F.col("day_rows") > 0) & (F.col("day_std") == 0))
     return _issues(a, "all_null", F.format_string("%d rows, no standard value", "day_rows"))
 
 
 def validate_day(readings: DataFrame, day=None) -> DataFrame:
-    """All five checks for ``day`` as one issues table; empty means clean."""
+    """All five checks for ``day`` as one issues table; empty means clean.
+
+    The day and its baseline are reduced once to :func:`daily_counts`,
+    which is checkpointed (a small table in the shared checkpoint folder),
+    so the five checks share one scan of the readings.
+    """
     d = resolve_day(readings, day)
     if d is None:
         return readings.sparkSession.createDataFrame([], "check string, airport string, "
                                                      "checkpoint string, detail string")
-    w = day_window(readings.select("airport", "checkpoint", "date", "wait_time",
-                                   "wait_time_pre_check", "wait_time_clear"), d)
-    parts = [check_airport_absent(w), check_volume_drop(w), check_checkpoint_dropoff(w),
-             check_implausible(w), check_all_null(w)]
+    checkpoint_root(readings.sparkSession)
+    w = day_window(readings.select("airport", "checkpoint", "date", *LANES_CHECKED), d)
+    counts = daily_counts(w).checkpoint()
+    parts = [check_airport_absent(counts), check_volume_drop(counts),
+             check_checkpoint_dropoff(counts), check_implausible(counts), check_all_null(counts)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -110,7 +133,8 @@ def validate_day(readings: DataFrame, day=None) -> DataFrame:
 
 def run_check(readings: DataFrame, check, day=None, **kw) -> DataFrame:
     d = resolve_day(readings, day)
-    return check(day_window(readings, d), **kw)
+    counts = daily_counts(day_window(readings, d), kw.get("ceiling", 120))
+    return check(counts, **kw)
 
 
 START_PATTERN = r"Start Run (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})"
