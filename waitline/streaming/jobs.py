@@ -30,10 +30,19 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool =
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """The newest ``batch=N`` version with N < ``before``, if any."""
+    """The newest complete ``batch=N`` version with N < ``before``, if any.
+
+    Batches run in order, so the previous few batch ids are probed first
+    (one existence call each); only when none of them wrote a version is
+    the folder listed, so a long-running stream does not list all its
+    past versions on every batch.
+    """
     p, fs = tables._fs_path(spark, folder)
     if not fs.exists(p):
         return None
+    for n in range(before - 1, max(before - 9, -1), -1):
+        if tables.path_exists(spark, os.path.join(folder, f"batch={n}", "_SUCCESS")):
+            return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(folder, f"batch={n}"))
     ids = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
