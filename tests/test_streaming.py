@@ -52,3 +52,29 @@ def test_replica_catch_up_adds_each_missing_key_once(spark, work_dir):
     got = sorted((r["airport"], r["datetime"]) for r in out.collect())
     assert got == [("EWR", T(2025, 3, 1, 9, 0)), ("JFK", T(2025, 3, 1, 10, 0)),
                    ("JFK", T(2025, 3, 1, 10, 5))]
+
+
+def test_stream_ingest_resumes_and_never_appends_a_reading_twice(spark, work_dir):
+    import json
+
+    from waitline import schemas as sc
+
+    # Made-up DTW payloads; the second file repeats payload 1 and adds payload 3.
+    def body(v):
+        return json.dumps([{"Name": "North", "WaitTime": v}])
+    t1, t2 = T(2025, 3, 1, 15, 0), T(2025, 3, 1, 15, 5)
+    landing = os.path.join(work_dir, "landing")
+    out, cp = os.path.join(work_dir, "out"), os.path.join(work_dir, "checkpoint")
+    keys = spark.createDataFrame([], sc.FEED_KEYS)
+    hours = spark.createDataFrame([], sc.HOURS)
+    spark.createDataFrame([(1, "DTW", "", t1, body(4)), (2, "DTW", "", t1, "")],
+                          sc.PAYLOADS).coalesce(1).write.parquet(os.path.join(landing, "part=1"))
+    jobs.stream_ingest_payloads(spark, landing, keys, hours, out, cp)
+    spark.createDataFrame([(1, "DTW", "", t1, body(4)), (3, "DTW", "", t2, body(6))],
+                          sc.PAYLOADS).coalesce(1).write.parquet(os.path.join(landing, "part=2"))
+    jobs.stream_ingest_payloads(spark, landing, keys, hours, out, cp)
+    readings = jobs.stream_ingest_payloads(spark, landing, keys, hours, out, cp)
+    got = sorted((r["datetime"], r["wait_time"]) for r in readings.collect())
+    assert got == [(t1, 4), (t2, 6)]
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine.parquet"))
+    assert [r["payload_id"] for r in quarantined.collect()] == [2]
