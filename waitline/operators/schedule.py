@@ -70,21 +70,29 @@ def nest_schedule(latest: DataFrame) -> DataFrame:
             .agg(F.min_by("is_active", order_key).alias("is_active"), *aggs))
 
 
+def _prepared(windows: Column) -> Column:
+    """Windows as (open second, close second, wraps, weekday), computed once
+    per checkpoint on the small schedule side instead of once per row."""
+    return F.transform(windows, lambda w: F.struct(
+        seconds_of_day(w["open"]).alias("o"), seconds_of_day(w["close"]).alias("c"),
+        (F.to_date(w["close"]) > F.to_date(w["open"])).alias("wraps"),
+        w["day_of_week"].alias("day_of_week")))
+
+
 def window_contains(w: Column, t: Column) -> Column:
-    """Inclusive test of local second-of-day ``t`` against one window."""
-    o = seconds_of_day(w["open"])
-    c = seconds_of_day(w["close"])
-    wraps = F.to_date(w["close"]) > F.to_date(w["open"])
-    return F.when(wraps, (t >= o) | (t <= c)).otherwise((t >= o) & (t <= c))
+    """Inclusive test of local second-of-day ``t`` against one prepared
+    window; a close on a later date than the open wraps past midnight."""
+    return F.when(w["wraps"], (t >= w["o"]) | (t <= w["c"])).otherwise((t >= w["o"]) & (t <= w["c"]))
 
 
 def lane_open(windows: Column, weekday: Column, t: Column) -> Column:
     """Open when the lane has no windows at all, else when an applicable
-    window (no weekday, or this weekday) contains ``t``."""
-    applicable = F.filter(windows, lambda w: w["day_of_week"].isNull()
-                          | (w["day_of_week"] == weekday))
+    window (no weekday, or this weekday) contains ``t``; one pass over the
+    prepared windows."""
+    hit = F.exists(windows, lambda w: (w["day_of_week"].isNull() | (w["day_of_week"] == weekday))
+                   & window_contains(w, t))
     return F.when(windows.isNull() | (F.size(windows) == 0), F.lit(True)).otherwise(
-        F.coalesce(F.exists(applicable, lambda w: window_contains(w, t)), F.lit(False)))
+        F.coalesce(hit, F.lit(False)))
 
 
 def attach_schedule(df: DataFrame, nested: DataFrame, airport: str = "airport",
@@ -92,14 +100,15 @@ def attach_schedule(df: DataFrame, nested: DataFrame, airport: str = "airport",
     """Left-join the nested schedule on airport and upper-cased checkpoint.
 
     The nested schedule has one row per checkpoint; it is broadcast behind a
-    size check.  Adds ``has_schedule``, ``_active`` and the three window
-    arrays (``_gen``, ``_prechk``, ``_clear``).
+    size check.  Adds ``has_schedule``, ``_active`` and the three prepared
+    window arrays (``_gen``, ``_prechk``, ``_clear``).
     """
     key = schedule_key("checkpoint") if key is None else key
     sched = nested.select(
         F.col("airport").alias("_s_airport"), F.col("checkpoint").alias("_s_key"),
-        F.col("is_active").alias("_s_active"), F.col("gen_windows").alias("_gen"),
-        F.col("prechk_windows").alias("_prechk"), F.col("clear_windows").alias("_clear"),
+        F.col("is_active").alias("_s_active"), _prepared(F.col("gen_windows")).alias("_gen"),
+        _prepared(F.col("prechk_windows")).alias("_prechk"),
+        _prepared(F.col("clear_windows")).alias("_clear"),
         F.lit(True).alias("has_schedule"))
     joined = df.withColumn("_key", key).join(
         small_side(sched), (F.col(airport) == F.col("_s_airport")) & (F.col("_key") == F.col("_s_key")),
