@@ -74,15 +74,12 @@ def spread(payloads: DataFrame) -> DataFrame:
     back.  A large table already scans as many splits and is left as it is,
     with no extra shuffle of the bodies.
     """
-    spark = payloads.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
     if payloads.rdd.getNumPartitions() >= cores:
         return payloads
-    try:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = 0
-    return payloads.repartition(max(n, cores))
+    # Only small inputs get here: two tasks per core balance uneven pages
+    # without the overhead of the (possibly very large) shuffle setting.
+    return payloads.repartition(2 * cores)
 
 
 def outcome(payloads: DataFrame, reason: Column, items: Column) -> DataFrame:
