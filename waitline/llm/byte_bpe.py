@@ -13,6 +13,7 @@ import base64
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,13 @@ def coder(ranks_file: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def slices(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """Smaller batches, as tokens take several times the memory of their text."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]
+
+
 class ByteBpe:
     """Column functions for one vocabulary.
 
@@ -91,13 +99,13 @@ class ByteBpe:
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             base = coder(shared.value).encode_ordinary
-            for texts in batches:
-                yield pd.Series([encode(t or "", base) for t in texts], dtype=object)
+            for texts in slices(batches):
+                yield pd.Series([np.array(encode(t or "", base), np.int32) for t in texts], dtype=object)
 
         @F.pandas_udf(T.BinaryType())
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             base = coder(shared.value).decode_bytes
-            for lists in batches:
+            for lists in slices(batches):
                 yield pd.Series([b"" if ids is None else decode(ids.tolist(), base)
                                  for ids in lists], dtype=object)
 
