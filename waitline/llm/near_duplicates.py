@@ -8,9 +8,10 @@ without one of its components, and two such documents share a key for certain.
 
 Sharing a key only proposes a link; links are confirmed on the full sets.  All
 documents of a key are first compared with one of them, and linked ones merge
-into groups.  Then only documents that are still in another group than the
-rest of their key are compared further.  A large group of copies so costs one
-comparison each, and no link that would join two groups is left out.
+into groups.  What is left are keys whose documents belong to several groups.
+There, signatures are compared block by block, pairs within reach are confirmed
+on the spot, and only links leave the task.  So no link between two groups is
+left out, no task holds a whole key, and pairs are never listed.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ from pyspark.sql import types as T
 from waitline.llm.support import stored
 
 CHUNKS, PER_CHUNK = 12, 5
+#: Signatures that differ in more components are not compared in full.  Sets
+#: with four fifths of their union in common differ in 12 on average, and in
+#: over 26 once in 100,000 times.
+REACH = 26
+#: Documents of a key that a task compares with as many others.
+BLOCK = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,14 +85,17 @@ def described(documents: DataFrame, width: int) -> DataFrame:
         for rows in batches:
             sets = [shingles(t, width) for t in rows["text"]]
             some = [s for s in sets if len(s)]
-            keys = iter(index_keys(np.array([signature(s) for s in some]))) if some else iter(())
+            signs = np.array([signature(s) for s in some])
+            keys = iter(zip(index_keys(signs), signs.astype(np.uint16))) if some else iter(())
+            both = [next(keys) if len(s) else (None, None) for s in sets]
             node = np.array([mixed(s ^ MIX).sum() if len(s) else 0 for s in sets], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "node": node.view(np.int64),
-                                "n": [len(s) for s in sets], "keys": [next(keys) if len(s) else None for s in sets]})
+                                "n": [len(s) for s in sets], "keys": [k for k, _ in both],
+                                "sign": [None if x is None else x.tobytes() for _, x in both]})
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     return rows.mapInPandas(describe, rows.select("doc_id", "text_hash").schema.add("node", "long")
-                            .add("n", "long").add("keys", T.ArrayType(T.LongType())))
+                            .add("n", "long").add("keys", T.ArrayType(T.LongType())).add("sign", "binary"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -109,6 +119,58 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return stored(pairs.join(b, "b").join(a, "a").where(similar("a_text", "b_text")).select("a", "b"))
 
 
+def linked_in_keys(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of one key, but of two groups.
+
+    ``members``: key, node, root (the group), sign and text.
+    """
+
+    def links(rows: pd.DataFrame) -> list[tuple[int, int]]:
+        signs = np.frombuffer(b"".join(rows["sign"]), np.uint16).reshape(len(rows), -1)
+        keys = index_keys(signs.astype(np.uint64))
+        here = int(np.flatnonzero(keys[0] == rows["key"].iloc[0])[0])
+        node, root, side, text = (rows[c].to_numpy() for c in ("node", "root", "side", "text"))
+        left, right = np.flatnonzero(side <= 1), np.flatnonzero(side >= 1)
+        sets: dict[int, np.ndarray] = {}
+        of = lambda i: sets[i] if i in sets else sets.setdefault(i, shingles(text[i], width))
+        found = []
+        for i in left:
+            others = right[(root[right] != root[i]) & ((side[right] != 1) | (right > i))]
+            others = others[np.count_nonzero(signs[others] != signs[i], axis=1) <= REACH]
+            # Nodes that share several keys are compared in the first of them.
+            others = others[(keys[others] == keys[i]).argmax(axis=1) == here]
+            if len(others):
+                own, theirs = of(i), [of(j) for j in others]
+                sizes = np.array([len(x) for x in theirs])
+                every = np.concatenate(theirs)
+                at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                both = np.add.reduceat(own[at] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
+                similar = 100 * both >= percent * (len(own) + sizes - both)
+                found += [(int(node[i]), int(node[j])) for j in others[similar]]
+        return found
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for rows in batches:
+            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+            tile = rows[["key", "i", "j"]].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (tile[1:] != tile[:-1]).any(axis=1)])
+            yield pd.DataFrame([x for a, b in zip(starts, starts[1:]) for x in links(rows.iloc[a:b])], columns=["a", "b"])
+            rest = rows.iloc[starts[-1]:]  # may go on in the next batch
+        if rest is not None and len(rest):
+            yield pd.DataFrame(links(rest), columns=["a", "b"])
+
+    # A key's nodes fall into blocks, and each pair of blocks (i <= j) is a tile.
+    # side: 0 in the first block, 2 in the second, 1 where both are the same.
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    tiles = (members.join(blocks, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "node", "root", "sign", "text",
+                     F.when(own == other, 1).when(own < other, 0).otherwise(2).alias("side")))
+    return (tiles.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+            .mapInPandas(compare, "a long, b long"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of the edges (a, b); nodes have one
     root if edges connect them.
@@ -158,19 +220,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links = confirmed(first, texts, width, percent)
     roots = components(links)
 
-    # What is left: keys whose documents are in more than one group.
-    grouped = shared.join(roots, "node", "left").select("key", "node", "hub", F.coalesce("root", "node").alias("root"))
-    hub_roots = grouped.where("node = hub").select("key", F.col("root").alias("hub_root"))
-    grouped = stored(grouped.join(hub_roots, "key"))
-    apart = grouped.where("root != hub_root").select("key", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    second = (apart.join(grouped.where("node != hub").select("key", F.col("node").alias("b"), "root", "hub_root"), "key")
-              .where("a_root != root and (root = hub_root or a < b)")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = confirmed(second, texts, width, percent)
+    # Keys that several groups share; of two documents, both have been compared.
+    grouped = shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    apart = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+             .where("low < high and n > 2").select("key"))
+    signed = nodes.select("node", "sign").join(texts, "node")
+    more = stored(linked_in_keys(grouped.join(apart, "key").join(signed, "node"), width, percent))
     if not more.isEmpty():
         roots = components(links.union(more))
 
-    rows = rows.drop("keys").join(roots, "node", "left").withColumn(
+    rows = rows.drop("keys", "sign").join(roots, "node", "left").withColumn(
         "root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
     named = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rows.join(named, "root", "left").select(
