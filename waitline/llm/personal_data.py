@@ -61,7 +61,7 @@ KINDS = (
          mod_97, 0.7, "account|bank|iban"),
     Kind("national_id", "[0-9]-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda s: F.lit(True), 0.4, "ssn|social security|national id|identity"),
-    Kind("local_phone", "[0-9]-[0-9]", r"(?<![0-9+(-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])",
+    Kind("local_phone", "[0-9]-[0-9]", r"(?<![0-9+(-])(?<!\+[0-9]{1,3}[\x20-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])",
          lambda s: F.lit(True), 0.4, "phone|call|tel|mobile|fax"),
 )
 
