@@ -56,10 +56,10 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 def body_shape(body: Column, kind: str) -> Column:
     """Reason for a body that is empty or not of the feed's top-level kind
     (``object``, ``array`` or ``html``); NULL when it may be parsed."""
-    b = F.ltrim(body)
+    b = F.regexp_replace(body, r"^\s+", "")
     first = F.substring(b, 1, 1)
     expected = {"object": "{", "array": "[", "html": "<"}[kind]
-    return (F.when(body.isNull() | (F.length(F.trim(body)) == 0), F.lit("empty_body"))
+    return (F.when(body.isNull() | (F.length(b) == 0), F.lit("empty_body"))
             .when(first != expected, F.lit(f"not_{kind}")))
 
 

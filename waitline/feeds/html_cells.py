@@ -270,7 +270,7 @@ def extract_html_cells(payloads: DataFrame) -> DataFrame:
     def _cells(bodies: pd.Series) -> pd.Series:
         return bodies.map(lambda b: json.dumps(cells(b)))
     ship_package(payloads.sparkSession)
-    html = spread(payloads.where(F.ltrim(F.col("body")).startswith("<")))
+    html = spread(payloads.where(F.col("body").rlike(r"^\s*<")))
     x = html.select("payload_id", "request_key",
                     F.explode(F.from_json(_cells(F.col("body")), CELLS_DDL)).alias("c"))
     return x.select("payload_id", "request_key", "c.field", "c.row_pos", "c.cell_pos",

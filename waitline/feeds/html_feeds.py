@@ -47,7 +47,7 @@ def _size(c: Column) -> Column:
 def _atl_items():
     h1, h2, h3, vals = _list("h1"), _list("h2"), _list("h3"), _list("button span")
     n = F.size(h2)
-    t1, t2 = F.element_at(h1, -2), F.element_at(h1, -1)
+    t1, t2 = F.get(h1, F.size(h1) - 2), F.get(h1, F.size(h1) - 1)
 
     def at(i):
         terminal = F.when(i == n - 1, t2).otherwise(t1)
@@ -85,7 +85,7 @@ def _ewr_items():
 
         def cell(name):
             pos = F.array_position(hdr, name)
-            return F.when(pos > 0, F.element_at(r["cells"], pos.cast("int")))
+            return F.when(pos > 0, F.get(r["cells"], pos.cast("int") - 1))
         terminal, gates = cell("Terminal"), cell("Gates")
         name = F.when((F.col("airport") == "EWR") & gates.isNotNull() & (gates != "All Gates"),
                       F.concat_ws(" ", terminal, gates)).otherwise(terminal)

@@ -100,7 +100,7 @@ MIA_LANES = {"General": "wait_time", "Priority": "priority", "TSA-Pre": "pre_che
 
 
 def _mia_lane(x):
-    return F.split(x["queueName"], " ", 2).getItem(1)
+    return F.get(F.split(x["queueName"], " ", 2), F.lit(1))
 
 
 def _mia_kept():
@@ -139,7 +139,7 @@ JOURNEY_DDL = (f"array<struct<result: struct<data: struct<paths: struct<standard
 
 
 def _paths():
-    return F.col("_j_bos_las").getItem(0)["result"]["data"]["paths"]
+    return F.get(F.col("_j_bos_las"), F.lit(0))["result"]["data"]["paths"]
 
 
 def _open_value(p):

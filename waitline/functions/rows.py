@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,16 +10,20 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
-    """Append a 0-based position of each row in the DataFrame's scan order.
+    """Append a 0-based position of each row: for a stored table in file order
+    (files by name, then rows as written), else in partition order.
 
     ``monotonically_increasing_id`` holds the partition number in its upper
     bits and the position inside the partition in the lower 33 bits.  Only a
-    one-row-per-partition table of counts is ordered, so no data is moved to
+    one-row-per-file or partition table of counts is ordered, so no data is moved to
     one task; the offsets table is bounded by the number of partitions and
     broadcast.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
+    try:
+        tagged = df.select("*", F.col("_metadata.row_index").alias("_mid"), F.col("_metadata.file_path").alias("_part"))
+    except AnalysisException:  # not read from files
+        tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+        tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -132,7 +132,7 @@ def validate_day(readings: DataFrame, day=None) -> DataFrame:
 
 
 def run_check(readings: DataFrame, check, day=None, **kw) -> DataFrame:
-    d = resolve_day(readings, day)
+    d = resolve_day(readings, day) or _dt.date(1970, 1, 1)  # a table without rows has no issues on any day
     counts = daily_counts(day_window(readings, d), kw.get("ceiling", 120))
     return check(counts, **kw)
 

@@ -92,8 +92,8 @@ def mask_closed(df: DataFrame, flag: str, lanes: Sequence[str] = LANE_FIELDS,
                 closed_when: bool = True) -> DataFrame:
     """NULL the lane values of rows whose ``flag`` says closed: the flag is
     ``closed_when`` (true for an ``isClosed`` flag, false for ``isOpen``).
-    A NULL flag never closes."""
-    closed = F.coalesce(F.col(flag).cast("boolean") == F.lit(closed_when), F.lit(False))
+    A NULL flag counts as false, so a lane that doesn't say it is open is closed."""
+    closed = F.coalesce(F.col(flag).cast("boolean") == F.lit(closed_when), F.lit(not closed_when))
     for lane in lanes:
         df = df.withColumn(lane, F.when(~closed, F.col(lane)))
     return df

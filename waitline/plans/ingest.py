@@ -79,7 +79,11 @@ def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours
     staged_path = os.path.join(work, "outcomes.parquet")
     normalize.outcomes(payloads, feed_keys).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    sinks.append_table(core.rejected_of(staged), quarantine_path)
+    rejected = core.rejected_of(staged)
+    if tables.path_exists(spark, quarantine_path):
+        known = spark.read.parquet(quarantine_path).select("payload_id", "request_key")
+        rejected = rejected.join(known, ["payload_id", "request_key"], "left_anti").select(*rejected.columns)
+    sinks.append_table(rejected, quarantine_path)
     fresh = gate_at_ingest(sinks.conform(core.readings_of(staged), schemas.READINGS), hours)
     existing = spark.read.schema(schemas.READINGS).parquet(readings_path) \
         if tables.path_exists(spark, readings_path) else None

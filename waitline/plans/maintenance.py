@@ -5,7 +5,6 @@ write."""
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
 import os
 
@@ -27,7 +26,15 @@ def _target(spark: SparkSession, purpose: str, name: str, target: str | None) ->
 
 
 def _write_readings(spark, df: DataFrame, target: str) -> DataFrame:
-    sinks.replace_table(sinks.conform(df, schemas.READINGS), target)
+    """Write a new version of the readings.  It is complete in the work folder
+    before ``target`` changes, so ``df`` may read ``target``, and a run that
+    fails while computing leaves the old table whole."""
+    df = sinks.conform(df, schemas.READINGS)
+    if tables.path_exists(spark, target):
+        whole = os.path.join(new_work_dir(spark, "version"), "readings.parquet")
+        sinks.replace_table(df, whole)
+        df = spark.read.schema(schemas.READINGS).parquet(whole)
+    sinks.replace_table(df, target)
     return spark.read.schema(schemas.READINGS).parquet(target)
 
 
@@ -147,12 +154,6 @@ def sync_incremental(spark: SparkSession, source: DataFrame, replica_path: str)
     """
     configure(spark)
     replica = spark.read.schema(schemas.READINGS).parquet(replica_path)
-    newest = tables.latest_partition(spark, replica_path)
-    if newest is not None:
-        # Date-partitioned replica: the latest poll lies in the last few
-        # date partitions (a stored date is within a day of the UTC time),
-        # so only those are read.
-        replica = replica.where(F.col("date") >= F.lit(newest - _dt.timedelta(days=2)))
     mark = reconcile.watermark(replica)
     rows = reconcile.rows_after(source, mark).select(*schemas.READING_COLUMNS)
     sinks.append_readings(rows, replica_path)

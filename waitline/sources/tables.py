@@ -95,12 +95,8 @@ def latest_partition(spark: SparkSession, path: str, column: str = "date") -> _d
 
 
 def max_date(spark: SparkSession, root: str, name: str = "readings") -> _dt.date | None:
-    """The latest ``date`` of table ``name``: the newest partition folder
-    when the table is partitioned by date (a listing, no data read), else a
-    one-row aggregate over the column."""
-    newest = latest_partition(spark, table_path(root, name))
-    if newest is not None:
-        return newest
+    """The latest ``date`` that has rows in table ``name``.  Where the table is
+    partitioned by date, no column is read for it."""
     return max_value(read_table(spark, root, name).select("date"), "date")
 
 
