@@ -92,7 +92,7 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total
     aims = targets(sizes, [w for w, _ in zip(cycle(weights), known)], total * sum(sizes), least, most)
     rows = []
     for (source, size, n), aim in zip(known, aims):
-        passes = int(aim / size + 1e-9) if size else 0
+        passes = int(aim / size + 1e-9) if size else round(least)  # without words, only the bound counts
         # The square root keeps both the blocks of a source and the rows of a
         # block few, at any size.
         rows.append((source, int(size), float(aim), passes, max(0.0, aim - passes * size), max(1, round(n ** 0.5))))
