@@ -1,5 +1,5 @@
-"""The published profile is reused while its inputs are unchanged and
-rebuilt when they change."""
+"""Lookups read the profile that was published, or one built from the tables
+as they are now."""
 
 from __future__ import annotations
 
@@ -23,17 +23,13 @@ def _write_tables(spark, root, n):
         os.path.join(root, "checkpoint_hours.parquet"))
 
 
-def _source(df):
-    return df.inputFiles()[0].split("/summary.parquet")[0]
-
-
-def test_profile_is_reused_until_inputs_change(spark, work_dir):
+def test_lookups_follow_the_tables_or_the_published_profile(spark, work_dir):
     _write_tables(spark, work_dir, 3)
-    a = nightly.published_summary(spark, work_dir)
-    b = nightly.published_summary(spark, work_dir)
-    assert _source(a) == _source(b)
-    assert a.first()["max_time_std"] == 2.0
+    published = os.path.join(work_dir, "published")
+    nightly.build_summary(spark, work_dir, publish_to=published)
+    assert nightly.peak_bucket(spark, work_dir).first()["max_time_std"] == 2.0
     _write_tables(spark, work_dir, 10)       # new readings arrive
-    c = nightly.published_summary(spark, work_dir)
-    assert _source(c) != _source(a)
-    assert c.first()["max_time_std"] == 9.0
+    assert nightly.peak_bucket(spark, work_dir).first()["max_time_std"] == 9.0
+    assert nightly.peak_bucket(spark, work_dir, published).first()["max_time_std"] == 2.0
+    nightly.build_summary(spark, work_dir, publish_to=published)
+    assert nightly.peak_bucket(spark, work_dir, published).first()["max_time_std"] == 9.0

@@ -54,6 +54,11 @@ def after_last_dash(c: str | Column) -> Column:
     return F.trim(F.substring_index(col_(c), "-", -1)).try_cast("int")
 
 
+def after_slash(c: str | Column) -> Column:
+    """First integer after the first ``/`` (``0 / 12 min`` is 12); NULL without one."""
+    return F.nullif(F.regexp_extract(col_(c), r"/\D*(\d+)", 1), F.lit("")).try_cast("int")
+
+
 def wait_text_minutes(c: str | Column, zero_tokens: tuple[str, ...] = ("no wait",)) -> Column:
     """Display text to minutes: a zero token is 0, else the first integer."""
     t = F.lower(F.trim(col_(c)))

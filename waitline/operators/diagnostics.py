@@ -43,13 +43,16 @@ def checkpoint_lifespans(readings: DataFrame, by_date: bool = False) -> DataFram
         F.count("wait_time_pre_check").alias("n_pre"), F.count("wait_time_clear").alias("n_clear"))
 
 
-def activity_summary(readings: DataFrame, since=None) -> DataFrame:
-    """One row: earliest and latest poll, rows, distinct poll times, airports."""
+def activity_summary(readings: DataFrame, since=None, by_airport: bool = False) -> DataFrame:
+    """Earliest and latest poll, rows and distinct poll times: one row with the
+    number of airports, or one row per airport."""
     r = readings if since is None else readings.where(
         F.col("datetime") >= F.lit(since).cast("timestamp_ntz"))
-    return r.agg(F.min("datetime").alias("earliest"), F.max("datetime").alias("latest"),
-                 F.count(F.lit(1)).alias("rows"), F.count_distinct("datetime").alias("polls"),
-                 F.count_distinct("airport").alias("airports"))
+    measures = [F.min("datetime").alias("earliest"), F.max("datetime").alias("latest"),
+                F.count(F.lit(1)).alias("rows"), F.count_distinct("datetime").alias("polls")]
+    if by_airport:
+        return r.groupBy("airport").agg(*measures)
+    return r.agg(*measures, F.count_distinct("airport").alias("airports"))
 
 
 def hourly_coverage(readings: DataFrame, since=None) -> DataFrame:

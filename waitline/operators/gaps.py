@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitline.functions.clock import epoch_minutes
+from waitline.functions.clock import epoch_minutes, floor_minute, to_local
 
 
 def distinct_poll_times(readings: DataFrame, by=("airport",), col: str = "datetime") -> DataFrame:
@@ -49,6 +49,29 @@ def detect_gaps_all(readings: DataFrame, minutes: int = 30) -> DataFrame:
     return detect_gaps(r, by=("_all",), minutes=minutes).drop("_all")
 
 
+def pipeline_gap_summary(readings: DataFrame, minutes: int = 30,
+                         zone: str = "America/New_York") -> DataFrame:
+    """Outages of the whole poller per calendar date of ``zone``: gaps with a
+    minute on the date, their minutes on it, and the most of any one gap.
+
+    Poll times of all airports together count by the minute.  A gap over local
+    midnight is split there, so the minutes of all dates add up to the gaps.
+    """
+    polls = readings.select(floor_minute("datetime").alias("datetime"))
+    gaps = detect_gaps_all(polls, minutes)
+    first = F.to_date(to_local("gap_start", zone))
+    last = F.to_date(to_local("gap_end", zone))
+    days = gaps.select("gap_start", "gap_end", F.explode(F.sequence(first, last)).alias("local_date"))
+
+    def midnight(day):
+        return F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
+    here = (epoch_minutes(F.least("gap_end", midnight(F.date_add("local_date", 1))))
+            - epoch_minutes(F.greatest("gap_start", midnight(F.col("local_date")))))
+    return days.withColumn("_m", here).where("_m > 0").groupBy("local_date").agg(
+        F.count(F.lit(1)).alias("gaps"), F.sum("_m").alias("total_minutes"),
+        F.max("_m").alias("worst_minutes"))
+
+
 def gap_summary(gaps: DataFrame, by=("airport",)) -> DataFrame:
     """Gap count, total and worst minutes per airport, largest total first."""
     return (gaps.groupBy(*by).agg(F.count(F.lit(1)).alias("gaps"),

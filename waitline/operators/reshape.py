@@ -18,7 +18,7 @@ from waitline import schemas
 from waitline.feeds.core import LANE_FIELDS, first_reason, stamp
 from waitline.functions.clock import bucket_seconds, format_hms
 from waitline.functions.names import squish
-from waitline.functions.text import (after_last_dash, first_int, largest_int, num,
+from waitline.functions.text import (after_last_dash, after_slash, first_int, largest_int, num,
                                      to_minutes_int)
 from waitline.operators.joins import small_side
 from waitline.operators.schedule import local_parts
@@ -58,7 +58,8 @@ def normalize_names(df: DataFrame, col: str = "checkpoint", squish_spaces: bool
     return out
 
 
-_PARSERS = {"first": first_int, "largest": largest_int, "after_dash": after_last_dash}
+_PARSERS = {"first": first_int, "largest": largest_int, "after_dash": after_last_dash,
+            "after_slash": after_slash}
 
 
 def parse_wait_text(df: DataFrame, col: str, mode: str = "first", out: str | None = None,
@@ -68,8 +69,9 @@ def parse_wait_text(df: DataFrame, col: str, mode: str = "first", out: str | Non
 
     A zero token is 0 and a NULL token NULL (both matched trimmed, any
     case); otherwise ``first`` takes the first integer, ``largest`` the
-    largest (``4-7 mins`` is 7) and ``after_dash`` the number after the last
-    ``-`` (``9-13`` is 13).  Text without digits is NULL.
+    largest (``4-7 mins`` is 7), ``after_dash`` the number after the last
+    ``-`` (``9-13`` is 13) and ``after_slash`` the one after a ``/``
+    (``0 / 12 min`` is 12).  Text without digits is NULL.
     """
     t = F.lower(F.trim(F.col(col)))
     value = _PARSERS[mode](F.col(col))
@@ -99,17 +101,20 @@ def mask_closed(df: DataFrame, flag: str, lanes: Sequence[str] = LANE_FIELDS,
     return df
 
 
-def route_lanes(df: DataFrame, selector: str, rules: Mapping[str, str], value: str,
-                reason: str = "reason") -> DataFrame:
-    """Send ``value`` to a lane column by the text in ``selector``.
+def route_lanes(df: DataFrame, selector: str, rules: Mapping[str, str | Sequence[str]], value: str,
+                reason: str = "reason", available: Column | None = None) -> DataFrame:
+    """Send ``value`` to lane columns by the text in ``selector``.
 
     ``rules`` maps selector text to a lane (``wait_time``,
-    ``wait_time_pre_check`` ...); each lane column gets the value on its
-    rows and NULL elsewhere.  Rows whose selector matches no rule get
-    ``reason`` = ``unknown_lane`` so the caller can reject their poll.
+    ``wait_time_pre_check`` ...) or to several that share the value; each lane
+    column gets the value on its rows and NULL elsewhere, and so does every
+    lane of a row that isn't ``available``.  Rows whose selector matches no
+    rule get ``reason`` = ``unknown_lane`` so the caller can reject their poll.
     """
+    if available is not None:
+        df = df.withColumn(value, F.when(available, F.col(value)))
     for lane in LANE_FIELDS:
-        hit = [k for k, v in rules.items() if v == lane]
+        hit = [k for k, v in rules.items() if lane in ([v] if isinstance(v, str) else v)]
         df = df.withColumn(lane, F.when(F.col(selector).isin(*hit), F.col(value))
                            if hit else F.lit(None).cast("int"))
     known = F.coalesce(F.col(selector).isin(*rules.keys()), F.lit(False))
@@ -144,6 +149,21 @@ def align_cells(df: DataFrame, columns: Sequence[str], out: str = "aligned",
             .withColumn(reason, F.when(~equal, F.lit("misaligned"))))
 
 
+def align_flat_cells(df: DataFrame, column: str, names: Sequence[str], out: str = "aligned",
+                     reason: str = "reason") -> DataFrame:
+    """Cut one flat list of cells into records of ``len(names)`` cells, as an
+    array of structs; a list that doesn't divide sets ``reason`` =
+    ``misaligned`` and leaves ``out`` NULL."""
+    n = len(names)
+    size = F.coalesce(F.size(column), F.lit(0))
+    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(n))).otherwise(F.array().cast("array<int>"))
+    records = F.transform(starts, lambda i: F.struct(*[
+        F.get(F.col(column), i + k).alias(name) for k, name in enumerate(names)]))
+    whole = size % n == 0
+    return (df.withColumn(out, F.when(whole, records))
+            .withColumn(reason, F.when(~whole, F.lit("misaligned"))))
+
+
 def guard_payloads(parsed: DataFrame, rules: Sequence[tuple[str, Column]]):
     """Split parsed payloads into ``(good, rejected)``.
 
@@ -173,6 +193,18 @@ def bucket_time(df: DataFrame, seconds_col: str = "local_seconds", minutes: int
     return df.withColumn(out, format_hms(bucket_seconds(seconds_col, minutes, mode)))
 
 
+def missing_zones(metrics: DataFrame, zones: DataFrame, zone_col: str = "zone_id",
+                  payload: str = "payload_id") -> DataFrame:
+    """Payloads that lack a zone which the lookup expects of their airport, with
+    the ``missing`` zones, so that the caller can reject them."""
+    expected = zones.where(F.col("zone_id").isNotNull()).groupBy("airport").agg(
+        F.collect_set("zone_id").alias("_expected"))
+    sent = metrics.groupBy(payload, "airport").agg(F.collect_set(zone_col).alias("_sent"))
+    return (sent.join(small_side(expected), "airport")
+            .select(payload, "airport", F.array_sort(F.array_except("_expected", "_sent")).alias("missing"))
+            .where(F.size("missing") > 0))
+
+
 def map_zones(metrics: DataFrame, zones: DataFrame, zone_col: str = "zone_id") -> DataFrame:
     """Attach ``checkpoint`` and ``lane`` to sensor rows through the zone
     lookup (airport, zone_id); zones missing from the lookup are dropped.

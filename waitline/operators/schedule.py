@@ -51,6 +51,15 @@ def latest_hours(hours: DataFrame, with_ties: bool = True,
     return out.select(*schemas.HOURS_COLUMNS)
 
 
+def earlier_hours(hours: DataFrame) -> DataFrame:
+    """``hours`` without the newest batch of each airport and upper-cased
+    checkpoint: the log as it stood before those batches were added."""
+    w = Window.partitionBy("airport", schedule_key("checkpoint"))
+    return (hours.withColumn("_newest", F.max("entry_timestamp").over(w))
+            .where(~F.col("entry_timestamp").eqNullSafe(F.col("_newest")))
+            .select(*schemas.HOURS_COLUMNS))
+
+
 def nest_schedule(latest: DataFrame) -> DataFrame:
     """One row per (airport, upper-cased checkpoint) with ``is_active`` (from
     the lowest ``window_seq``, NULL kept) and a sorted window array per lane;

@@ -48,17 +48,26 @@ def build_summary(readings: DataFrame, hours: DataFrame, days: int = 365,
     counts only when its lane is open and the checkpoint is active; gated
     rows still make their bucket exist with NULL metrics.  ``anchor`` is the
     latest date of the table when the caller knows it (else it is read)."""
+    return profile_under(per_second(readings, days, anchor), latest_hours(hours))
+
+
+def per_second(readings: DataFrame, days: int = 365, anchor=None) -> DataFrame:
+    """Sums, counts and maxima per airport, upper-cased checkpoint, local
+    weekday and second of the day, before any schedule is applied."""
     r = trailing_window(readings.select("airport", "checkpoint", "date", "time", "timezone",
                                         *[lane for _, lane, _ in SUMMARY_LANES]), days=days,
                          anchor=anchor)
-    r = local_parts(r)
-    per_second = r.groupBy(
+    return local_parts(r).groupBy(
         "airport", schedule_key("checkpoint").alias("checkpoint"), "_weekday", "_sec"
     ).agg(*[a for _, lane, _ in SUMMARY_LANES for a in (
         F.sum(lane).alias(f"_s_{lane}"), F.count(lane).alias(f"_n_{lane}"),
         F.max(lane).alias(f"_m_{lane}"))])
-    gated = attach_schedule(per_second, nest_schedule(latest_hours(hours)),
-                            key=F.col("checkpoint"))
+
+
+def profile_under(seconds: DataFrame, batch: DataFrame) -> DataFrame:
+    """The profile of :func:`per_second` rows gated by the opening hours of
+    ``batch``, which holds at most one batch per checkpoint."""
+    gated = attach_schedule(seconds, nest_schedule(batch), key=F.col("checkpoint"))
     gated = add_open_flags(gated, F.col("_weekday"), F.col("_sec"))
     gated = gated.withColumn("_bucket", bucket_seconds("_sec"))
     aggs = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waitline import schemas
 from waitline.functions.rows import with_row_index
-from waitline.operators import reconcile, repair
+from waitline.operators import history, reconcile, repair
 from waitline.operators import schedule as sched
 from waitline.session import configure, new_work_dir
 from waitline.sources import airports, sinks, tables
@@ -38,6 +38,11 @@ def _write_readings(spark, df: DataFrame, target: str) -> DataFrame:
     return spark.read.schema(schemas.READINGS).parquet(target)
 
 
+def _write_counts(counts: DataFrame, target: str, name: str) -> None:
+    """Write a repair's counts as ``<name>.parquet`` beside the table it writes."""
+    sinks.replace_table(counts, os.path.join(os.path.dirname(target), f"{name}.parquet"))
+
+
 def dedupe_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One row per (airport, checkpoint, datetime), lowest standard wait
     kept; reports rows removed and groups affected, then writes the new
@@ -48,6 +53,17 @@ def dedupe_readings(spark: SparkSession, root: str, target: str | None = None) -
     return _write_readings(spark, kept, _target(spark, "dedupe", "readings", target))
 
 
+def clean_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the whole history as one clean table, and beside it a table
+    ``changes.parquet`` of the rows dropped and cells changed per rule.  The
+    readings stay as they are."""
+    configure(spark)
+    clean, report = history.clean_history(tables.readings(spark, root))
+    path = _target(spark, "clean", "clean_readings", target)
+    _write_counts(report, path, "changes")
+    return _write_readings(spark, clean, path)
+
+
 # The collapsed DEN label, and the real checkpoints in the feed's order.
 DEN_COLLAPSED = ("DEN", "Security Checkpoint", ["West Security", "East Security",
                                                 "Bridge Security"])
@@ -98,7 +114,8 @@ def purge_rows(spark: SparkSession, root: str, rules=None, target: str | None =
 def patch_cells(spark: SparkSession, root: str, patches: DataFrame | None = None,
                 target: str | None = None) -> DataFrame:
     """Set or NULL named cells on keyed rows (by default, every standard
-    value above 120 minutes); counts rows matched per patch first."""
+    value above 120 minutes).  Rows matched per patch are counted first, into
+    a table ``patch_counts.parquet`` beside the new version."""
     configure(spark)
     r = tables.readings(spark, root)
     # The patches are staged as a small table first, so the checks, the
@@ -107,8 +124,9 @@ def patch_cells(spark: SparkSession, root: str, patches: DataFrame | None = None
     staged = os.path.join(new_work_dir(spark, "patch"), "patches.parquet")
     sinks.replace_table(repair.spike_patches(r) if patches is None else patches, staged)
     out, counts = repair.patch_cells(r, spark.read.parquet(staged))
-    log.info("patched rows: %s", counts.agg(F.sum("n")).first()[0])
-    return _write_readings(spark, out, _target(spark, "patch", "readings", target))
+    path = _target(spark, "patch", "readings", target)
+    _write_counts(counts, path, "patch_counts")
+    return _write_readings(spark, out, path)
 
 
 def upgrade_hours(spark: SparkSession, root: str) -> DataFrame:

@@ -8,55 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitline import schemas
 from waitline.operators import serving, summary
-from waitline.session import configure, new_work_dir, work_root
+from waitline.session import configure, new_work_dir
 from waitline.sources import sinks, tables
 
 
 def build_summary(spark: SparkSession, root: str, days: int = 365,
                   publish_to: str | None = None) -> DataFrame:
-    """Build the gated weekday x 15-minute profile from ``root`` and replace
-    the published copy in one overwrite; returns the published table."""
+    """Build the gated weekday x 15-minute profile from ``root`` and publish it
+    at ``publish_to`` (a new folder by default); returns the published table.
+    It is complete in the work folder before a published copy is replaced."""
     configure(spark)
     out = summary.build_summary(tables.readings(spark, root), tables.hours(spark, root), days,
                                 anchor=tables.max_date(spark, root))
-    target = publish_to or os.path.join(new_work_dir(spark, "summary"), "summary.parquet")
-    sinks.publish_summary(out, target)
-    return spark.read.schema(schemas.SUMMARY).parquet(target)
+    built = os.path.join(new_work_dir(spark, "summary"), "summary.parquet")
+    sinks.publish_summary(out, built)
+    profile = spark.read.schema(schemas.SUMMARY).parquet(built)
+    if publish_to is None:
+        return profile
+    sinks.publish_summary(profile, publish_to)
+    return spark.read.schema(schemas.SUMMARY).parquet(publish_to)
 
 
-def published_summary(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
-    """The published profile for the current readings and hours of ``root``.
-
-    The profile is published under a digest of its inputs' file state and
-    ``days``; when a complete copy for that digest exists it is served as
-    it is, otherwise it is built and published first.  Lookups therefore
-    read the published table, and any change to the inputs rebuilds it.
-    """
+def _profile(spark: SparkSession, root: str, published: str | None) -> DataFrame:
+    """The profile published at ``published``, or one built from ``root`` now."""
     configure(spark)
-    key = tables.fingerprint(spark, [tables.table_path(root, "readings"),
-                                     tables.table_path(root, "checkpoint_hours")],
-                             os.path.abspath(root) if "://" not in root else root, days)
-    target = os.path.join(work_root(spark), "profile", key, "summary.parquet")
-    if tables.path_exists(spark, os.path.join(target, "_SUCCESS")):
-        return spark.read.schema(schemas.SUMMARY).parquet(target)
-    return build_summary(spark, root, days, publish_to=target)
+    if published is None:
+        return build_summary(spark, root)
+    return spark.read.schema(schemas.SUMMARY).parquet(published)
 
 
-def checkpoint_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return serving.checkpoint_catalog(published_summary(spark, root))
+def checkpoint_catalog(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    return serving.checkpoint_catalog(_profile(spark, root, published))
 
 
-def peak_bucket(spark: SparkSession, root: str) -> DataFrame:
-    return serving.peak_bucket(published_summary(spark, root))
+def peak_bucket(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    return serving.peak_bucket(_profile(spark, root, published))
 
 
-def lookup_window(spark: SparkSession, root: str) -> DataFrame:
-    return serving.lookup_window(published_summary(spark, root),
+def lookup_window(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    return serving.lookup_window(_profile(spark, root, published),
                                  tables.read_table(spark, root, "requests"))
 
 
-def lane_status(spark: SparkSession, root: str) -> DataFrame:
-    return serving.lane_status(published_summary(spark, root),
+def lane_status(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    return serving.lane_status(_profile(spark, root, published),
                                tables.read_table(spark, root, "requests"))
 
 

@@ -9,8 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from waitline import schemas
+from waitline.feeds import normalize
+from waitline.operators import audits, gaps, operations, profile_review, quality
 from waitline.operators import diagnostics as diag
-from waitline.operators import gaps, operations, quality
 from waitline.operators import schedule as sched
 from waitline.session import configure, new_work_dir
 from waitline.sources import sinks, tables
@@ -87,6 +88,29 @@ def pipeline_gaps(spark, root, minutes: int = 30):
     return gaps.detect_gaps_all(_readings(spark, root), minutes=minutes)
 
 
+def pipeline_gap_summary(spark, root, minutes: int = 30, zone: str = "America/New_York"):
+    return gaps.pipeline_gap_summary(_readings(spark, root), minutes, zone)
+
+
+def audit_feeds(spark, root):
+    outcomes = normalize.outcomes(tables.read_table(spark, root, "payloads"),
+                                  tables.read_table(spark, root, "feed_keys"))
+    return audits.audit_feeds(_readings(spark, root), outcomes, tables.read_table(spark, root, "attempts"),
+                              tables.read_table(spark, root, "run_log"))
+
+
+def audit_schedule_names(spark, root):
+    return audits.audit_schedule_names(_readings(spark, root), tables.hours(spark, root))
+
+
+def backtest_profile(spark, root, test_days: int = 28):
+    return profile_review.backtest_profile(_readings(spark, root), tables.hours(spark, root), test_days)
+
+
+def preview_hours_change(spark, root, days: int = 365):
+    return profile_review.preview_hours_change(_readings(spark, root), tables.hours(spark, root), days)
+
+
 def gap_summary(spark, root, minutes: int = 15):
     return gaps.gap_summary(gaps.detect_gaps(_readings(spark, root), minutes=minutes))
 

@@ -9,7 +9,6 @@ lists reach the scan (``PushedFilters`` / ``ReadSchema``).
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import os
 from collections.abc import Iterable
 
@@ -100,28 +99,6 @@ def max_date(spark: SparkSession, root: str, name: str = "readings") -> _dt.date
     return max_value(read_table(spark, root, name).select("date"), "date")
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str], *extra) -> str:
-    """A short digest of tables' file-system state and of ``extra`` values.
-
-    Per path: total bytes and file count (one content-summary call, answered
-    from metadata) and the modification time of the path itself, which
-    changes when files are added, removed or replaced.  A different digest
-    means the inputs changed; equal digests let a derived table be reused.
-    """
-    h = hashlib.sha1()
-    for path in paths:
-        p, fs = _fs_path(spark, path)
-        if not fs.exists(p):
-            h.update(f"{path}|absent".encode())
-            continue
-        summary = fs.getContentSummary(p)
-        stamp = fs.getFileStatus(p).getModificationTime()
-        h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{stamp}".encode())
-    for x in extra:
-        h.update(repr(x).encode())
-    return h.hexdigest()[:16]
-
-
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file-source stream over a Parquet table: a folder of files, or a
