@@ -54,13 +54,20 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def body_shape(body: Column, kind: str) -> Column:
-    """Reason for a body that is empty or not of the feed's top-level kind
-    (``object``, ``array`` or ``html``); NULL when it may be parsed."""
+    """Reason for a body that is empty, not of the feed's top-level kind
+    (``object``, ``array`` or ``html``), or not one JSON value from end to end;
+    NULL when it may be parsed."""
     b = F.regexp_replace(body, r"^\s+", "")
     first = F.substring(b, 1, 1)
     expected = {"object": "{", "array": "[", "html": "<"}[kind]
-    return (F.when(body.isNull() | (F.length(b) == 0), F.lit("empty_body"))
-            .when(first != expected, F.lit(f"not_{kind}")))
+    reason = (F.when(body.isNull() | (F.length(b) == 0), F.lit("empty_body"))
+              .when(first != expected, F.lit(f"not_{kind}")))
+    if kind == "html":
+        return reason
+    # The readers below stop at the end of the first value.  As the only
+    # element of an array, a value with text after it is malformed.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return reason.when(~alone.eqNullSafe(F.lit(1)), F.lit("not_json"))
 
 
 def spread(payloads: DataFrame) -> DataFrame:

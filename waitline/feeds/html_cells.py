@@ -241,12 +241,14 @@ def cells(body: str | None) -> list[dict]:
     return out
 
 
-def fields_column(body: Column, spec: dict) -> Column:
-    """Pandas UDF column: the page's fields under ``spec`` as JSON text."""
+def fields_column(body: Column, page: Column, specs: dict[str, dict]) -> Column:
+    """Pandas UDF column: the fields of each body under the spec that ``specs``
+    has for its ``page`` value, as JSON text; NULL for a NULL body."""
     @F.pandas_udf("string")
-    def _fields(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda b: json.dumps(extract(b, spec)))
-    return _fields(body)
+    def _fields(bodies: pd.Series, pages: pd.Series) -> pd.Series:
+        return pd.Series([None if b is None else json.dumps(extract(b, specs[p])) for b, p in zip(bodies, pages)],
+                         dtype=object)
+    return _fields(body, page)
 
 
 FIELDS_DDL = ("elements int, lists map<string, array<string>>, "
@@ -254,10 +256,11 @@ FIELDS_DDL = ("elements int, lists map<string, array<string>>, "
               "groups map<string, array<array<string>>>")
 
 
-def with_fields(payloads: DataFrame, spec: dict, name: str = "_h",
-                source: str = "body") -> DataFrame:
+def with_fields(payloads: DataFrame, specs: dict[str, dict], name: str = "_h",
+                source: str = "body", page: str = "airport") -> DataFrame:
+    """Add the fields of the pages in ``source``; rows where it's NULL get NULL."""
     ship_package(payloads.sparkSession)
-    return payloads.withColumn(name, F.from_json(fields_column(F.col(source), spec), FIELDS_DDL))
+    return payloads.withColumn(name, F.from_json(fields_column(F.col(source), F.col(page), specs), FIELDS_DDL))
 
 
 CELLS_DDL = "array<struct<field: string, row_pos: int, cell_pos: int, text: string>>"

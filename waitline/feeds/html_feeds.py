@@ -17,11 +17,15 @@ LAX_ROWS = "table.wait-time-table tbody"
 SFO_ROWS = "table.flysfo-checkpoints-table tbody"
 PHL_CARD = "a.term"
 
-# Everything the HTML feeds read; one parse per page serves all of them.
-HTML_SPEC = {
-    "lists": ["h1", "h2", "h3", "button span", MSP_NAME, MSP_MESSAGE, MSP_TIME],
-    "rows": ["table", LAX_ROWS, SFO_ROWS],
-    "groups": {PHL_CARD: ["h2", "#aw1Gen"]},
+# What each airport's page is read for.
+_TABLES = {"rows": ["table"]}
+PAGE_SPECS = {
+    "ATL": {"lists": ["h1", "h2", "h3", "button span"]},
+    "EWR": _TABLES, "JFK": _TABLES, "LGA": _TABLES,
+    "LAX": {"rows": [LAX_ROWS]},
+    "SFO": {"rows": [SFO_ROWS]},
+    "MSP": {"lists": [MSP_NAME, MSP_MESSAGE, MSP_TIME]},
+    "PHL": {"groups": {PHL_CARD: ["h2", "#aw1Gen"]}},
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from waitline.feeds import core
 from waitline.feeds.html_cells import with_fields
-from waitline.feeds.html_feeds import HTML_FEEDS, HTML_SPEC, PHL
+from waitline.feeds.html_feeds import HTML_FEEDS, PAGE_SPECS, PHL
 from waitline.feeds.json_feeds import JSON_FEEDS
 from waitline.operators.joins import small_side
 
@@ -52,8 +52,9 @@ def row_outcomes(payloads: DataFrame, feed_keys: DataFrame | None = None,
     df = _lookups(core.spread(payloads), feed_keys)
     html_airports = [a for f in feeds if f.kind in ("html", None) for a in f.airports]
     if html_airports:
-        df = df.withColumn("_html_body", F.when(F.col("airport").isin(*html_airports), F.col("body")))
-        df = with_fields(df, HTML_SPEC, source="_html_body")
+        page = F.col("airport").isin(*html_airports) & F.col("body").rlike(r"^\s*<")
+        df = df.withColumn("_html_body", F.when(page, F.col("body")))
+        df = with_fields(df, PAGE_SPECS, source="_html_body")
     for f in feeds:
         for name, c in f.columns().items():
             df = df.withColumn(name, c)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitline import schemas
@@ -84,7 +84,10 @@ def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours
         known = spark.read.parquet(quarantine_path).select("payload_id", "request_key")
         rejected = rejected.join(known, ["payload_id", "request_key"], "left_anti").select(*rejected.columns)
     sinks.append_table(rejected, quarantine_path)
-    fresh = gate_at_ingest(sinks.conform(core.readings_of(staged), schemas.READINGS), hours)
+    # Of several payloads with one poll time the first counts, as it would had they come in two batches.
+    first = Window.partitionBy(*reconcile.KEY).orderBy("payload_id")
+    read = core.readings_of(staged).withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
+    fresh = gate_at_ingest(sinks.conform(read, schemas.READINGS), hours)
     existing = spark.read.schema(schemas.READINGS).parquet(readings_path) \
         if tables.path_exists(spark, readings_path) else None
     new_rows = fresh if existing is None else _missing_in_range(fresh, existing)
