@@ -78,3 +78,45 @@ def test_stream_ingest_resumes_and_never_appends_a_reading_twice(spark, work_dir
     assert got == [(t1, 4), (t2, 6)]
     quarantined = spark.read.parquet(os.path.join(out, "quarantine.parquet"))
     assert [r["payload_id"] for r in quarantined.collect()] == [2]
+
+
+def test_late_rows_withdraw_an_alert(spark, work_dir):
+    src = os.path.join(work_dir, "readings")
+    out, cp = os.path.join(work_dir, "alerts"), os.path.join(work_dir, "checkpoint")
+    _write(spark, [("JFK", T(2025, 3, 1, 10, 0)), ("JFK", T(2025, 3, 1, 10, 30)), ("JFK", T(2025, 3, 1, 11, 0))],
+           os.path.join(src, "part=1"))
+    assert jobs.stream_stall_alerts(spark, src, out, cp).count() == 2
+    _write(spark, [("JFK", T(2025, 3, 1, 10, 15))], os.path.join(src, "part=2"))
+    got = jobs.stream_stall_alerts(spark, src, out, cp)
+    assert [tuple(r) for r in got.collect()] == [("JFK", T(2025, 3, 1, 10, 30), T(2025, 3, 1, 11, 0))]
+    # Beyond the lateness alerts are final: a day later the first hour is settled.
+    _write(spark, [("JFK", T(2025, 3, 3, 10, 0))], os.path.join(src, "part=3"))
+    jobs.stream_stall_alerts(spark, src, out, cp)
+    _write(spark, [("JFK", T(2025, 3, 1, 10, 45))], os.path.join(src, "part=4"))
+    assert jobs.stream_stall_alerts(spark, src, out, cp).count() == 2
+
+
+def test_a_payload_in_two_rows_waits_for_both_and_is_logged_once(spark, work_dir):
+    t1, t2, t3 = T(2025, 3, 1, 15, 0), T(2025, 3, 1, 15, 5), T(2025, 3, 1, 15, 10)
+    keys = spark.createDataFrame([("PHL", "1", 1, "Terminal F", "standard")], schemas.FEED_KEYS)
+    hours = spark.createDataFrame([], schemas.HOURS)
+    # Made-up deliveries: metrics first, the page later, then both again with a broken payload.
+    metrics = (1, "PHL", "metrics", t1, '{"content": {"rows": [["1", "7"]]}}')
+    page = (1, "PHL", "page", t1, '<a class="term"><h2>Terminal A-West 1</h2><p id="aw1Gen">4 min</p></a>')
+    broken = (2, "DTW", "", t3, "[] and more")
+    landing = os.path.join(work_dir, "landing")
+    out, cp = os.path.join(work_dir, "out"), os.path.join(work_dir, "checkpoint")
+    counts = []
+    for n, (at, rows) in enumerate([(t1, [metrics]), (t2, [page]), (t3, [metrics, page, broken, broken])]):
+        spark.createDataFrame([(*r, at) for r in rows], schemas.LANDED).coalesce(1).write.parquet(
+            os.path.join(landing, f"part={n}"))
+        counts.append(jobs.stream_ingest_payloads(spark, landing, keys, hours, out, cp).count())
+    assert counts == [0, 2, 2]
+    log = spark.read.parquet(os.path.join(out, "ingest_log.parquet"))
+    assert sorted(tuple(r) for r in log.collect()) == [
+        (t1, "PHL", 1, 0, 0), (t2, "PHL", 1, 1, 0), (t3, "DTW", 1, 0, 1), (t3, "PHL", 1, 0, 0)]
+    assert spark.read.parquet(os.path.join(out, "quarantine.parquet")).count() == 1
+    # All deliveries in one batch give the same.
+    again = os.path.join(work_dir, "again")
+    jobs.stream_ingest_payloads(spark, landing, keys, hours, again, os.path.join(work_dir, "checkpoint2"))
+    assert sorted(jobs.read_attempt_log(spark, again).collect()) == sorted(log.collect())

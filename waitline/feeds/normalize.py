@@ -25,6 +25,9 @@ ALL_FEEDS = JSON_FEEDS + HTML_FEEDS + [PHL]
 FEEDS_BY_NAME = {f.name: f for f in ALL_FEEDS}
 HTML_AIRPORTS = tuple(a for f in HTML_FEEDS for a in f.airports) + ("PHL",)
 
+# Payloads that come in several rows, by airport, and their request keys.
+REQUEST_KEYS = {"PHL": ("metrics", "page")}
+
 
 def _lookups(payloads: DataFrame, feed_keys: DataFrame | None) -> DataFrame:
     if feed_keys is None:

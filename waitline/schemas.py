@@ -48,6 +48,9 @@ PAYLOADS = _struct(
     ("payload_id", L), ("airport", S), ("request_key", S), ("fetched_at", TS), ("body", S),
 )
 
+# Payloads as they land, with the time of the delivery that brought them.
+LANDED = T.StructType([*PAYLOADS.fields, T.StructField("landed_at", TS)])
+
 FEED_KEYS = _struct(("airport", S), ("key", S), ("zone_id", I), ("checkpoint", S), ("lane", S))
 
 OPEN_POLLS = _struct(("checkpoint", S), ("lane", S), ("poll_time", TS), ("is_open", B))
@@ -84,10 +87,13 @@ QUARANTINE = _struct(
     ("payload_id", L), ("airport", S), ("request_key", S), ("fetched_at", TS), ("reason", S),
 )
 
+LANDINGS = _struct(("payload_id", L), ("request_key", S), ("landed_at", TS))
+
 TABLES: dict[str, T.StructType] = {
     "readings": READINGS,
     "checkpoint_hours": HOURS,
     "payloads": PAYLOADS,
+    "landings": LANDINGS,
     "feed_keys": FEED_KEYS,
     "open_polls": OPEN_POLLS,
     "attempts": ATTEMPTS,

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline import schemas
+from waitline.feeds import normalize
 from waitline.functions.clock import epoch_seconds
 from waitline.operators import gaps, reconcile
 from waitline.operators.joins import small_side
+from waitline.plans.ingest import ingest
 from waitline.session import configure
 from waitline.sources import sinks, tables
 
-ALERT_SCHEMA = "airport string, last_seen timestamp_ntz, resumed_at timestamp_ntz"
-STATE_SCHEMA = "airport string, last_seen timestamp_ntz"
+ALERT_SCHEMA = "airport string, last_seen timestamp_ntz, resumed_at timestamp_ntz, settled boolean"
+STATE_SCHEMA = "airport string, datetime timestamp_ntz, settled boolean"
 
 
 def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool = True,
@@ -29,7 +30,17 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool =
     return q
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """The complete ``batch=N`` versions in ``folder``."""
+    p, fs = tables._fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return [int(n.split("=", 1)[1]) for n in names
+            if n.startswith("batch=") and tables.path_exists(spark, os.path.join(folder, n, "_SUCCESS"))]
+
+
+def _latest_version(spark: SparkSession, folder: str, before: int, schema) -> DataFrame | None:
     """The newest complete ``batch=N`` version with N < ``before``, if any.
 
     Batches run in order, so the previous few batch ids are probed first
@@ -37,66 +48,66 @@ def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame
     the folder listed, so a long-running stream does not list all its
     past versions on every batch.
     """
-    p, fs = tables._fs_path(spark, folder)
-    if not fs.exists(p):
-        return None
-    for n in range(before - 1, max(before - 9, -1), -1):
-        if tables.path_exists(spark, os.path.join(folder, f"batch={n}", "_SUCCESS")):
-            return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(folder, f"batch={n}"))
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                ids.append(n)
-    if not ids:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(folder, f"batch={max(ids)}"))
+    near = (n for n in range(before - 1, max(before - 9, -1), -1)
+            if tables.path_exists(spark, os.path.join(folder, f"batch={n}", "_SUCCESS")))
+    n = next(near, None)
+    if n is None:
+        n = max((b for b in _batches(spark, folder) if b < before), default=None)
+    return None if n is None else spark.read.schema(schema).parquet(os.path.join(folder, f"batch={n}"))
 
 
 # --- stall alerts ------------------------------------------------------------
 
-def stall_alerts_batch(batch: DataFrame, state: DataFrame | None, minutes: int = 20):
+def stall_alerts_batch(batch: DataFrame, state: DataFrame | None, minutes: int = 20,
+                       late_minutes: int = 1440):
     """Alerts and new state for one micro-batch.
 
-    Distinct poll times of the batch newer than the airport's last seen time
-    are joined to that time and scanned with the per-day ``lag`` of
-    :mod:`waitline.operators.gaps`; a pair more than ``minutes`` apart is an
-    alert.  Times at or before the last seen time arrived late; they cannot
-    reopen an alert already emitted and are not used.
+    The state keeps each airport's poll times of the last ``late_minutes`` and
+    the one before them.  That one is settled: everything up to it is final, and
+    times at or before it are too late to count.  A pair of consecutive times
+    more than ``minutes`` apart is an alert, final once it ends by the new
+    settled time; until then a late row may still withdraw it.
     """
-    times = batch.where(F.col("datetime").isNotNull()).select("airport", "datetime").distinct()
+    times = batch.where(F.col("datetime").isNotNull()).select("airport", "datetime")
     if state is not None:
-        s = state.select(F.col("airport").alias("_sa"), F.col("last_seen").alias("_last"))
+        s = state.where("settled").select(F.col("airport").alias("_sa"), F.col("datetime").alias("_last"))
         times = times.join(small_side(s), F.col("airport") == F.col("_sa"), "left").where(
             F.col("_last").isNull() | (F.col("datetime") > F.col("_last"))).select("airport", "datetime")
-        times = times.unionByName(state.select("airport", F.col("last_seen").alias("datetime")))
+        times = times.unionByName(state.select("airport", "datetime"))
+    times = times.distinct()
+    newest = times.groupBy(F.col("airport").alias("_na")).agg(F.max("datetime").alias("_newest"))
+    old = F.col("datetime") <= F.timestamp_add("MINUTE", F.lit(-late_minutes), F.col("_newest"))
+    border = small_side(times.join(small_side(newest), F.col("airport") == F.col("_na")).groupBy(
+        F.col("airport").alias("_ba")).agg(F.max(F.when(old, F.col("datetime"))).alias("_border")))
     t = times.select("airport", F.col("datetime").alias("_t")).withColumn("_day", F.to_date("_t"))
     pairs = gaps.consecutive_pairs(t, ("airport",))
-    alerts = pairs.where(epoch_seconds("later") - epoch_seconds("earlier") > minutes * 60).select(
-        "airport", F.col("earlier").alias("last_seen"), F.col("later").alias("resumed_at"))
-    new_state = times.groupBy("airport").agg(F.max("datetime").alias("last_seen"))
+    alerts = pairs.where(epoch_seconds("later") - epoch_seconds("earlier") > minutes * 60)
+    alerts = alerts.join(border, F.col("airport") == F.col("_ba")).select(
+        "airport", F.col("earlier").alias("last_seen"), F.col("later").alias("resumed_at"),
+        F.coalesce(F.col("later") <= F.col("_border"), F.lit(False)).alias("settled"))
+    new_state = times.join(border, F.col("airport") == F.col("_ba")).where(
+        F.col("_border").isNull() | (F.col("datetime") >= F.col("_border"))).select(
+        "airport", "datetime", F.col("datetime").eqNullSafe(F.col("_border")).alias("settled"))
     return alerts, new_state
 
 
 def stream_stall_alerts(spark: SparkSession, readings_path: str, alerts_dir: str,
                         checkpoint_dir: str, minutes: int = 20,
-                        available_now: bool = True) -> DataFrame:
+                        available_now: bool = True, late_minutes: int = 1440) -> DataFrame:
     """Alert when an airport is silent for more than ``minutes``.
 
-    Alerts are appended to ``alerts_dir/alerts/batch=N`` and the per-airport
-    state to ``alerts_dir/state/batch=N``, both overwritten on a replay of
-    batch N, so the alert table never holds a duplicate.  Returns the alert
-    table after the stream has drained.
+    Rows up to ``late_minutes`` behind their airport's newest give the same
+    alerts as if they had come in time.  Each batch's alerts go to
+    ``alerts_dir/alerts/batch=N`` and its state to ``alerts_dir/state/batch=N``,
+    both overwritten on a replay of batch N, so the alert table never holds a
+    duplicate.  Returns the alert table after the stream has drained.
     """
     configure(spark)
     alert_root, state_root = os.path.join(alerts_dir, "alerts"), os.path.join(alerts_dir, "state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = _latest_version(spark, state_root, batch_id)
-        alerts, new_state = stall_alerts_batch(batch, state, minutes)
+        state = _latest_version(spark, state_root, batch_id, STATE_SCHEMA)
+        alerts, new_state = stall_alerts_batch(batch, state, minutes, late_minutes)
         alerts.write.mode("overwrite").parquet(os.path.join(alert_root, f"batch={batch_id}"))
         new_state.write.mode("overwrite").parquet(os.path.join(state_root, f"batch={batch_id}"))
 
@@ -106,10 +117,15 @@ def stream_stall_alerts(spark: SparkSession, readings_path: str, alerts_dir: str
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """Final alerts of every batch and those of the newest batch that may change."""
     root = os.path.join(alerts_dir, "alerts")
-    if not tables.path_exists(spark, root):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(root).select("airport", "last_seen", "resumed_at")
+    batches = _batches(spark, root)
+    if not batches:
+        out = spark.createDataFrame([], ALERT_SCHEMA)
+    else:
+        out = spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(root).where(
+            F.col("settled") | (F.col("batch") == max(batches)))
+    return out.select("airport", "last_seen", "resumed_at")
 
 
 # --- replica catch-up ------------------------------------------------------------
@@ -171,36 +187,95 @@ def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str
 
 # --- payload ingest --------------------------------------------------------------
 
+ARRIVAL_SCHEMA = "landed_at timestamp_ntz, airport string, payload_id long, request_key string"
+
+
+def hold_incomplete(landed: DataFrame):
+    """``(ready, held)``: payloads that come in several rows are held until each
+    of their request keys has landed."""
+    ready = ~F.col("airport").isin(*normalize.REQUEST_KEYS)
+    parts = landed.where(~ready).groupBy(F.col("payload_id").alias("_pid"), F.col("airport").alias("_pa")).agg(
+        F.collect_set("request_key").alias("_got"))
+    needed = F.create_map(*[x for a, keys in normalize.REQUEST_KEYS.items()
+                            for x in (F.lit(a), F.array(*map(F.lit, keys)))])
+    whole = parts.where(F.size(F.array_except(needed[F.col("_pa")], "_got")) == 0)
+    on = (F.col("payload_id") == F.col("_pid")) & (F.col("airport") == F.col("_pa"))
+    several = landed.where(~ready)
+    return (landed.where(ready).unionByName(several.join(whole, on, "left_semi")),
+            several.join(whole, on, "left_anti").dropDuplicates(["payload_id", "request_key"]))
+
+
+def attempt_log(arrivals: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Payloads seen, accepted and quarantined per landing time and airport.
+
+    A payload counts as accepted or quarantined once, at the first landing by
+    which all its rows were there; in other landings it's only seen.  The log
+    follows from what landed when, not from how landings fell into batches.
+    """
+    first = arrivals.groupBy("payload_id", "airport", "request_key").agg(F.min("landed_at").alias("_at"))
+    at = F.min("_at")
+    for airport, keys in normalize.REQUEST_KEYS.items():
+        per_key = [F.min(F.when(F.col("request_key") == k, F.col("_at"))) for k in keys]
+        last = F.array_max(F.array(*per_key))
+        known = F.lit(True)
+        for k in per_key:
+            known = known & k.isNotNull()
+        at = F.when(F.first("airport") == airport, F.when(known, last)).otherwise(at)
+    decided = first.groupBy("payload_id", "airport").agg(at.alias("landed_at")).where("landed_at IS NOT NULL")
+    verdicts = outcomes.groupBy("payload_id", "airport").agg(F.max(F.col("reason").isNotNull()).alias("_bad"))
+    counts = decided.join(verdicts, ["payload_id", "airport"]).groupBy("landed_at", "airport").agg(
+        F.count_if(~F.col("_bad")).alias("accepted"), F.count_if("_bad").alias("quarantined"))
+    seen = arrivals.select("landed_at", "airport", "payload_id").distinct().groupBy("landed_at", "airport").agg(
+        F.count(F.lit(1)).alias("seen"))
+    return seen.join(counts, ["landed_at", "airport"], "left").select(
+        F.col("landed_at").alias("batch_time"), "airport", "seen",
+        F.coalesce("accepted", F.lit(0)).alias("accepted"), F.coalesce("quarantined", F.lit(0)).alias("quarantined"))
+
+
 def stream_ingest_payloads(spark: SparkSession, landing_path: str, feed_keys: DataFrame,
                            hours: DataFrame, out_dir: str, checkpoint_dir: str,
-                           available_now: bool = True, interval: str = "5 minutes") -> DataFrame:
-    """Normalise payloads as they land: quarantine rejects, gate stale
-    values, append only keys the readings table lacks, and log one attempt
-    row per airport and batch.  Returns the readings table."""
-    from waitline.plans.ingest import ingest
-
+                           available_now: bool = True, interval: str = "5 minutes",
+                           max_files: int | None = None) -> DataFrame:
+    """Normalise payloads as they land: quarantine rejects once, gate stale
+    values and append only keys the readings table lacks.  Returns the readings
+    table.
+
+    A payload in several rows is held until all have landed.  ``landed_at``
+    comes from that column of the landing files, or else is the time a file was
+    written.  When the stream has drained, the attempt log is written to
+    ``out_dir/ingest_log.parquet``; :func:`read_attempt_log` gives it at any time.
+    """
     configure(spark)
     readings_path = os.path.join(out_dir, "readings.parquet")
     quarantine_path = os.path.join(out_dir, "quarantine.parquet")
-    log_path = os.path.join(out_dir, "ingest_log")
+    waiting_root = os.path.join(out_dir, "waiting")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        work = os.path.join(checkpoint_dir + "_work", f"batch={batch_id}")
-        appended = ingest(spark, batch, feed_keys, hours, readings_path, quarantine_path, work)
-        staged = spark.read.parquet(os.path.join(work, "outcomes.parquet"))
-        log = staged.groupBy("airport").agg(
-            F.min("fetched_at").alias("cycle_time"), F.count(F.lit(1)).alias("payloads"),
-            F.count_if(F.col("reason").isNull()).alias("accepted"),
-            F.first("reason", ignorenulls=True).alias("error_message")).join(
-            appended.groupBy("airport").agg(F.count(F.lit(1)).alias("rows_inserted")),
-            "airport", "left")
-        logged_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        (log.withColumn("batch_id", F.lit(batch_id))
-         .withColumn("logged_at", F.lit(logged_at).cast("timestamp_ntz"))
-         .write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}")))
-
-    _run(tables.stream_table(spark, landing_path, schemas.PAYLOADS), handle, checkpoint_dir,
-         available_now, interval)
+        batch.select("landed_at", "airport", "payload_id", "request_key").distinct().write.mode(
+            "overwrite").parquet(os.path.join(out_dir, "arrivals", f"batch={batch_id}"))
+        waiting = _latest_version(spark, waiting_root, batch_id, schemas.LANDED)
+        ready, held = hold_incomplete(batch if waiting is None else batch.unionByName(waiting))
+        held.write.mode("overwrite").parquet(os.path.join(waiting_root, f"batch={batch_id}"))
+        ingest(spark, ready.drop("landed_at"), feed_keys, hours, readings_path, quarantine_path,
+               os.path.join(out_dir, "work", f"batch={batch_id}"))
+
+    landed = tables.stream_table(spark, landing_path, schemas.LANDED, max_files)
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    landed = landed.withColumn("landed_at", F.coalesce("landed_at", written)).select(*schemas.LANDED.fieldNames())
+    _run(landed, handle, checkpoint_dir, available_now, interval)
+    if available_now:
+        sinks.replace_table(read_attempt_log(spark, out_dir), os.path.join(out_dir, "ingest_log.parquet"))
     if not tables.path_exists(spark, readings_path):
         return spark.createDataFrame([], schemas.READINGS)
     return spark.read.schema(schemas.READINGS).parquet(readings_path)
+
+
+def read_attempt_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The attempt log of everything that an ingest into ``out_dir`` has handled."""
+    batches = _batches(spark, os.path.join(out_dir, "arrivals"))
+    if not batches:
+        nothing = spark.createDataFrame([], ARRIVAL_SCHEMA)
+        return attempt_log(nothing, nothing.withColumn("reason", F.lit("")))
+    arrivals = spark.read.schema(ARRIVAL_SCHEMA).parquet(os.path.join(out_dir, "arrivals"))
+    outcomes = spark.read.parquet(os.path.join(out_dir, "work", "batch=*", "outcomes.parquet"))
+    return attempt_log(arrivals, outcomes)
