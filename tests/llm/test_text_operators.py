@@ -1,6 +1,5 @@
 """The text operators on small rows made up here, against plain versions."""
 
-import hashlib
 import os
 import random
 
