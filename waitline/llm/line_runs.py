@@ -1,16 +1,15 @@
 """Remove runs of lines that other documents, or earlier lines, already have.
 
-All texts together form one long sequence of line ids, in the order of their
-documents.  Two places repeat each other as far as their suffixes of that
-sequence have a common prefix.  Prefix doubling names every block of 1, 2, 4,
-... lines: a block's name follows from the names of its halves, so equal
-blocks have equal names everywhere, and no round needs a sort of the corpus.
-The suffixes that share their first lines are one interval of the suffix
-array; grouping by name gives the same intervals.
+Every line of every text starts a suffix: itself and the lines after it.  Prefix
+doubling sorts the suffixes of the whole corpus by their first 1, 2, 4, ... lines:
+a suffix's rank for twice as many lines follows from its own rank and that of
+the suffix where its first half ends.  Suffixes that share their first lines with
+no other drop out, so the rounds soon work on repeated text only.
 
+Suffixes with a common prefix are neighbours in that order and form an interval.
 A repeated run counts from ``min_words`` words.  So for each line only the
 shortest block of that many words that starts there, and the one that ends
-there, need to be grouped: such blocks cover every longer run completely.  The
+there, need to be looked up: such blocks cover every longer run completely.  The
 first place of an interval keeps its lines; all later ones lose them.
 """
 
@@ -22,21 +21,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waitline.llm.support import fresh, stored
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
-
-def pair_name(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    x = (a * MIX) ^ (b + (a >> np.uint64(29)))
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    return x ^ (x >> np.uint64(31))
-
-
-def blocks(texts: list[str | None], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The shortest blocks of at least ``min_words`` words: the index of their
-    text, their names, and the numbers of their first and last lines.
+def blocks(texts: list[str | None], min_words: int) -> pd.DataFrame:
+    """For each text the ``ids`` of its lines, and its shortest blocks of at
+    least ``min_words`` words: the places of their ``first`` and ``last`` ids,
+    and the numbers of those lines in the text, ``head`` and ``tail``.
 
     Lines are compared without outer and repeated white space; lines without
     words are passed over.
@@ -49,30 +42,60 @@ def blocks(texts: list[str | None], min_words: int) -> tuple[np.ndarray, np.ndar
                 size.append(len(words))
                 number.append(i)
                 text_of.append(t)
-    if not lines:
-        none = np.empty(0, np.int64)
-        return none, none.view(np.uint64), none, none
-    of, number = np.array(text_of), np.array(number)
-    total = np.concatenate([[0], np.cumsum(size)])
-    here = np.arange(len(lines))
+    of, number, here = np.array(text_of, np.int64), np.array(number, np.int32), np.arange(len(lines))
+    ids = pd.util.hash_array(np.array(lines, dtype=object), categorize=False).view(np.int64)
+    total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
     ends = np.searchsorted(total, total[:-1] + min_words) - 1  # of blocks that start here
     starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1  # of blocks that end here
-    first = np.concatenate([here, starts])
-    last = np.concatenate([ends, here])
+    first, last = np.concatenate([here, starts]), np.concatenate([ends, here])
     inside = (first >= 0) & (last < len(lines))
     first, last = first[inside], last[inside]
     inside = of[first] == of[last]
     first, last = np.unique(np.column_stack([first[inside], last[inside]]), axis=0).T
-    # Doubling: names of all blocks of 2**k lines, and each wanted block as two
-    # of them that overlap.
-    length = last - first + 1
-    name, out, k = pd.util.hash_array(np.array(lines, dtype=object), categorize=False), np.zeros(len(first), np.uint64), 1
-    while len(length) and k <= length.max():
-        fit = (length >= k) & (length < 2 * k)
-        out[fit] = pair_name(pair_name(name[first[fit]], name[last[fit] - k + 1]), length[fit].astype(np.uint64))
-        name = pair_name(name[:-k], name[k:]) if len(name) > k else name[:0]
-        k *= 2
-    return of[first], out, number[first], number[last]
+    begin = np.searchsorted(of, np.arange(len(texts)))  # of each text's lines
+    by_text = lambda values, owner: np.split(values, np.searchsorted(owner, np.arange(1, len(texts))))
+    place = lambda at: (at - begin[of[at]]).astype(np.int32)
+    return pd.DataFrame({"ids": by_text(ids, of), **{name: by_text(values, of[first]) for name, values in (
+        ("first", place(first)), ("last", place(last)), ("head", number[first]), ("tail", number[last]))}})
+
+
+def ranked(suffixes: DataFrame) -> DataFrame:
+    """``doc``, ``at`` and ``rank`` in the order of (a, b), for the suffixes that
+    share both with another one."""
+    place = F.struct("doc", "at")
+    shared = (suffixes.groupBy("a", "b").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+              .where("low < high").select("a", "b"))
+    # These ids rise from row to row and from partition to partition, as the sorted keys do.
+    order = stored(shared.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+                   .withColumn("rank", F.monotonically_increasing_id()))
+    return stored(suffixes.join(order, ["a", "b"]).select("doc", "at", "rank"))
+
+
+def intervals(texts: DataFrame) -> DataFrame:
+    """The blocks that may have copies: ``doc_id``, ``text_hash``, ``head``,
+    ``tail``, and ``x``, ``y`` and ``length``, which only equal blocks share.
+
+    A block is two parts of 1, 2, 4, ... lines that may overlap; ``x`` and ``y``
+    are their ranks.
+    """
+    found = texts.select("doc_id", "text_hash", "doc", F.inline(F.arrays_zip("first", "last", "head", "tail")))
+    found = found.withColumn("length", F.col("last") - F.col("first") + 1)
+    longest = found.agg(F.max("length")).first()[0] or 0
+    lines = texts.select("doc", F.posexplode("ids").alias("at", "a")).withColumn("b", F.lit(0))
+    ranks, width, out = ranked(lines).distinct(), 1, []  # a repeated row has its lines twice
+    while True:
+        first = ranks.toDF("doc", "first", "x")
+        last = ranks.select("doc", (F.col("at") + width - 1).alias("last"), F.col("rank").alias("y"))
+        named = found.where(F.col("length").between(width, 2 * width - 1)).join(first, ["doc", "first"])
+        named = named.join(last, ["doc", "last"]) if width > 1 else named.withColumn("y", F.col("x"))
+        out.append(stored(named.select("doc_id", "text_hash", "head", "tail", "x", "y", "length")))
+        if 2 * width > longest or ranks.isEmpty():
+            break
+        after = ranks.select("doc", (F.col("at") - width).alias("at"), F.col("rank").alias("b"))
+        ranks, width = ranked(ranks.withColumnRenamed("rank", "a").join(after, ["doc", "at"])), 2 * width
+    for more in out[1:]:
+        out[0] = out[0].union(more)
+    return out[0]
 
 
 def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -86,18 +109,18 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            of, name, first, last = blocks(rows["text"].tolist(), min_words)
-            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[of], "text_hash": rows["text_hash"].to_numpy()[of],
-                                "name": name.view(np.int64), "first": first, "last": last})
-
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = stored(rows.mapInPandas(find, rows.select("doc_id", "text_hash").schema.add("name", "long")
-                                    .add("first", "integer").add("last", "integer")))
-    place = F.struct("doc_id", "text_hash", "first")
-    kept = (found.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
+            yield pd.concat([rows[["doc_id", "text_hash", "doc"]], blocks(rows["text"].tolist(), min_words)], axis=1)
+
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("doc_id", "text").alias("doc"), "text")
+    schema = rows.drop("text").schema.add("ids", T.ArrayType(T.LongType()))
+    for name in ("first", "last", "head", "tail"):
+        schema = schema.add(name, T.ArrayType(T.IntegerType()))
+    found = intervals(stored(rows.mapInPandas(find, schema)))
+    place, name = F.struct("doc_id", "text_hash", "head"), ["x", "y", "length"]
+    kept = (found.groupBy(*name).agg(F.min(place).alias("kept"), F.max(place).alias("other"))
             .where("kept < other").drop("other"))
-    later = found.join(kept, "name").where(place > F.col("kept"))
-    runs = F.array_sort(F.collect_set(F.struct("first", "last")))
+    later = found.join(kept, name).where(place > F.col("kept"))
+    runs = F.array_sort(F.collect_set(F.struct(F.col("head").alias("first"), F.col("tail").alias("last"))))
     # Sorted by first line, a run that starts within or right after the one before joins it.
     joined = F.aggregate(runs, F.array().cast("array<struct<first:int,last:int>>"), lambda done, x: F.when(
         (F.size(done) > 0) & (x["first"] <= F.element_at(done, -1)["last"] + 1),
