@@ -85,6 +85,25 @@ def test_repeated_runs_lose_their_later_copies(spark, odd):
     assert line_runs.without_repeated_runs(odd.limit(0)).count() == 0
 
 
+def test_runs_of_short_lines_match_brute_force(spark):
+    rng = random.Random(10)
+    texts = [[rng.choice(["a", "b", "a b", "c c c"]) for _ in range(rng.randrange(0, 30))] for _ in range(25)]
+    texts += [texts[3] + ["z"] + texts[4], ["a"] * 40]
+    seen, want = set(), {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for first in range(len(lines)):
+            for last in range(first, len(lines)):
+                run = tuple(lines[first:last + 1])
+                if len(" ".join(run).split()) >= 12:
+                    gone |= set(range(first, last + 1)) if run in seen else set()
+                    seen.add(run)
+        want[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+    df = docs(spark, [(i, "\n".join(lines), "en", "a") for i, lines in enumerate(texts)])
+    df = df.union(df.where("doc_id = 7"))
+    assert {r["doc_id"]: r["text"] for r in line_runs.without_repeated_runs(df, min_words=12).collect()} == want
+
+
 def test_near_duplicates_match_brute_force(spark, odd):
     rng = random.Random(5)
     texts = []
