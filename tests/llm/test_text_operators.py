@@ -188,6 +188,21 @@ def test_mix_meets_its_targets(spark, odd):
     assert mixing.mix(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("total", [1.5, 1.97])
+def test_mix_meets_its_targets_around_very_long_documents(spark, total):
+    rng = random.Random(5)
+    sizes = [(f"s{s:02}", n) for s in range(40) for n in [4_000, *(rng.randint(20, 40) for _ in range(400))]]
+    df = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes)], "doc_id long, source string, n int").select(
+        "doc_id", "source", F.repeat(F.lit("w "), F.col("n")).alias("text"), "n")
+    plan = mixing.mix_plan(df, weights=(1,), total=total, shards=3)
+    shards = F.col("m.shards")
+    sums = mixing.with_copies(df, plan, "m").groupBy("source").agg(
+        F.sum(F.size(shards) * F.col("n")).alias("taken"), F.first("m.target").alias("target"),
+        F.max(F.size(shards)).alias("most"), F.sum(F.size(F.filter(shards, lambda x: x.isNull()))).alias("lost")).collect()
+    assert len(sums) == 40 and all(abs(r["taken"] - r["target"]) <= 40 for r in sums)
+    assert all(r["most"] <= 2 and r["lost"] == 0 for r in sums)
+
+
 def test_split_uses_each_block_once():
     quotas = np.array([7, 0, 31, 12])
     parts = mixing.split(quotas, 6, np.random.default_rng(1))

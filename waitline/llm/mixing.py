@@ -67,7 +67,8 @@ def split(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarr
 PLAN = T.StructType([
     T.StructField("m_source", T.StringType()), T.StructField("m_size", T.LongType()),
     T.StructField("m_target", T.DoubleType()), T.StructField("m_passes", T.IntegerType()),
-    T.StructField("m_rest", T.DoubleType()), T.StructField("m_blocks", T.LongType())])
+    T.StructField("m_rest", T.DoubleType()), T.StructField("m_blocks", T.LongType()),
+    T.StructField("m_usual", T.LongType())])
 
 
 def ticket(seed: int) -> Column:
@@ -86,55 +87,85 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total
     spark = documents.sparkSession
     docs = stored(documents.select(F.col("source").alias("s"), word_count(F.col("text")).alias("size"),
                                    ticket(seed).alias("ticket")))
-    known = sorted(docs.groupBy("s").agg(F.sum("size"), F.count("*")).collect(),
+    usual = F.percentile_approx(F.when(F.col("size") > 0, F.col("size")), 0.5)
+    known = sorted(docs.groupBy("s").agg(F.sum("size"), F.count("*"), usual).collect(),
                    key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [int(r[1]) for r in known]
     aims = targets(sizes, [w for w, _ in zip(cycle(weights), known)], total * sum(sizes), least, most)
     rows = []
-    for (source, size, n), aim in zip(known, aims):
+    for (source, size, n, middle), aim in zip(known, aims):
         passes = int(aim / size + 1e-9) if size else round(least)  # without words, only the bound counts
         # The square root keeps both the blocks of a source and the rows of a
         # block few, at any size.
-        rows.append((source, int(size), float(aim), passes, max(0.0, aim - passes * size), max(1, round(n ** 0.5))))
+        rows.append((source, int(size), float(aim), passes, max(0.0, aim - passes * size),
+                     max(1, round(n ** 0.5)), middle))
     plan = spark.createDataFrame(rows, PLAN)
 
-    # The block in which the last, partial pass ends, and the place in it.
+    # The blocks among which the last, partial pass ends, and what it takes of them.
     placed = docs.join(F.broadcast(plan), F.col("s").eqNullSafe(F.col("m_source"))).withColumn(
-        "block", F.pmod("ticket", "m_blocks"))
-    so_far = Window.partitionBy("m_source").orderBy("block")
-    edge = (placed.groupBy("m_source", "m_rest", "block").agg(F.sum("size").alias("size"))
-            .withColumn("before", F.sum("size").over(so_far) - F.col("size"))
-            .where((F.col("before") <= F.col("m_rest")) & (F.col("m_rest") < F.col("before") + F.col("size")))
-            .select(F.col("m_source").alias("e_source"), F.col("block").alias("m_edge"), "before"))
-    last = (placed.join(F.broadcast(edge), F.col("m_source").eqNullSafe(F.col("e_source"))
-                        & (F.col("block") == F.col("m_edge")))
-            .groupBy("m_source", "m_edge").applyInPandas(fill, "m_source string, m_edge long, m_last array<long>"))
-    ends = {r["m_source"]: (r["m_edge"], r["m_last"]) for r in last.collect()}
-
-    taken = [passes * blocks + (ends[s][0] + 1 if s in ends else 0) for s, _, _, passes, _, blocks in rows]
+        "block", F.pmod("ticket", "m_blocks")).where(F.col("m_rest") > 0)
+    ends = (placed.groupBy("m_source", "m_rest", "block")
+            .agg(F.sum("size").alias("size"), F.max("size").alias("longest"),
+                 F.sum(F.when(F.col("size") <= F.col("m_usual"), F.col("size")).otherwise(0)).alias("plain"))
+            .groupBy("m_source").applyInPandas(
+                stretch, "e_source string, m_first long, m_edge long, until long, rest double"))
+    last = (placed.join(F.broadcast(ends), F.col("m_source").eqNullSafe(F.col("e_source"))
+                        & F.col("block").between(F.col("m_first"), F.col("until")))
+            .where((F.col("size") > 0) | (F.col("block") <= F.col("m_edge")))
+            .groupBy("m_source").applyInPandas(
+                fill, "m_source string, m_first long, m_edge long, m_last array<array<long>>"))
+    ends = {r["m_source"]: (r["m_first"], r["m_edge"], r["m_last"]) for r in last.collect()}
+
+    taken = [row[3] * row[5] + (ends[row[0]][1] + 1 if row[0] in ends else 0) for row in rows]
     rng = np.random.default_rng(seed)
     out = []
     for row, dealt in zip(rows, split(np.array(taken, dtype=np.int64), shards, rng)):
         order = rng.permutation(shards)  # else the part of a block that ends a source always meets the last shard
-        out.append((*row, *ends.get(row[0], (0, [])), order.tolist(), dealt[order].cumsum().tolist()))
+        out.append((*row, *ends.get(row[0], (0, 0, [])), order.tolist(), dealt[order].cumsum().tolist()))
     return spark.createDataFrame(out, T.StructType([
-        *PLAN.fields, T.StructField("m_edge", T.LongType()), T.StructField("m_last", T.ArrayType(T.LongType())),
+        *PLAN.fields, T.StructField("m_first", T.LongType()), T.StructField("m_edge", T.LongType()),
+        T.StructField("m_last", T.ArrayType(T.ArrayType(T.LongType()))),
         T.StructField("m_shards", T.ArrayType(T.IntegerType())), T.StructField("m_bounds", T.ArrayType(T.LongType()))]))
 
 
-def fill(block: pd.DataFrame) -> pd.DataFrame:
-    """Which rows of a source's last block to take, so that their words come
+def stretch(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The blocks from which to fill up a source's last pass: the one in which it
+    ends, and as many of the next ones (at the end, of those before) as it takes
+    until documents of usual length have the words of the longest one.  Then they
+    make up for any long document, whether it fits or not."""
+    blocks = blocks.sort_values("block")
+    size, plain, longest, number = (blocks[c].to_numpy() for c in ("size", "plain", "longest", "block"))
+    rest, ends = float(blocks["m_rest"].iloc[0]), size.cumsum()
+    edge = first = until = min(int(np.searchsorted(ends, rest, side="right")), len(ends) - 1)
+    have, need = plain[edge], longest[edge]
+    while have < need and (first > 0 or until < len(ends) - 1):
+        if until < len(ends) - 1:
+            until = new = until + 1
+        else:
+            first = new = first - 1
+        have, need = have + plain[new], max(need, longest[new])
+    return pd.DataFrame({"e_source": blocks["m_source"].iloc[:1].to_numpy(), "m_first": [number[first]], "m_edge": [number[edge]],
+                         "until": [number[until]], "rest": [rest - float(ends[first] - size[first])]})
+
+
+def fill(docs: pd.DataFrame) -> pd.DataFrame:
+    """Which rows of a source's last blocks to take, so that their words come
     nearest to what is left of its target: the largest that fit, in turn, and
-    one more if that overshoots by less than would be missing."""
-    rest = float(block["m_rest"].iloc[0] - block["before"].iloc[0])
-    block = block.sort_values(["size", "ticket"], ascending=[False, True])
-    taken, left = [], []
-    for size, own in zip(block["size"], block["ticket"]):
-        (taken if size <= rest else left).append(own)
-        rest -= size if size <= rest else 0
-    if left and block["size"][block["ticket"] == left[-1]].iloc[0] < 2 * rest:
-        taken.append(left[-1])
-    return pd.DataFrame({"m_source": block["m_source"].iloc[:1], "m_edge": block["m_edge"].iloc[:1], "m_last": [taken]})
+    one more if that overshoots by less than would be missing.  ``m_last`` has
+    a list for each block from ``m_first`` on."""
+    rest, first = float(docs["rest"].iloc[0]), int(docs["m_first"].iloc[0])
+    docs = docs.sort_values(["size", "ticket"], ascending=[False, True])
+    taken, left = [[] for _ in range(int(docs["until"].iloc[0]) - first + 1)], None
+    for size, own, block in zip(docs["size"], docs["ticket"], docs["block"]):
+        if size <= rest:
+            taken[block - first].append(own)
+            rest -= size
+        else:
+            left = size, own, block
+    if left and left[0] < 2 * rest:
+        taken[left[2] - first].append(left[1])
+    return pd.DataFrame({"m_source": docs["m_source"].iloc[:1].to_numpy(), "m_first": [first],
+                         "m_edge": docs["m_edge"].iloc[:1].to_numpy(), "m_last": [taken]})
 
 
 def with_copies(documents: DataFrame, plan: DataFrame, name: str, seed: int = 17) -> DataFrame:
@@ -146,9 +177,11 @@ def with_copies(documents: DataFrame, plan: DataFrame, name: str, seed: int = 17
     joined = documents.join(F.broadcast(plan), F.col("source").eqNullSafe(p["m_source"]))
     own = ticket(seed)
     block = F.pmod(own, p["m_blocks"])
-    more = (block < p["m_edge"]) | ((block == p["m_edge"]) & F.array_contains(p["m_last"], own))
+    more = (block < p["m_first"]) | F.array_contains(F.get(p["m_last"], (block - p["m_first"]).cast("int")), own)
     copies = p["m_passes"] + F.when(more, 1).otherwise(0)
-    shard = lambda i: F.get(p["m_shards"], F.size(F.filter(p["m_bounds"], lambda end: end <= i * p["m_blocks"] + block)))
+    # What the last pass takes from blocks after its end stands for the rest of its last block.
+    place = lambda i: i * p["m_blocks"] + F.when(i < p["m_passes"], block).otherwise(F.least(block, p["m_edge"]))
+    shard = lambda i: F.get(p["m_shards"], F.size(F.filter(p["m_bounds"], lambda end: end <= place(i))))
     shards = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), shard)).otherwise(
         F.array().cast("array<int>"))
     return joined.withColumn(name, F.struct(p["m_size"].alias("size"), p["m_target"].alias("target"),
