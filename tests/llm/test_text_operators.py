@@ -173,6 +173,41 @@ def test_licences_by_sentences_and_rules(spark):
         (["Apache-2.0"], []), (["MIT"], []), ([], ["Apache_copy"]), ([], []), ([], [])]
 
 
+def test_standard_notice_of_each_licence(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License "
+           "as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    notices = {
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");',
+        "MIT": "Released under the MIT License.",
+        "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. "
+                        "2. Redistributions in binary form must reproduce the above copyright notice. 3. Neither the name nor the names may "
+                        "be used to endorse or promote products derived from this software without specific prior written permission.",
+        "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "GPL-3.0-or-later": gnu.format("General", 3), "GPL-2.0-or-later": gnu.format("General", 2),
+        "GPL-3.0-only": "under the terms of the GNU General Public License as published by the Free Software Foundation, version 3.",
+        "GPL-2.0-only": "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+        "LGPL-3.0-or-later": gnu.format("Lesser General", 3), "LGPL-2.1-or-later": gnu.format("Lesser General", 2.1),
+        "LGPL-2.0-or-later": gnu.format("Library General", 2),
+        "LGPL-3.0-only": "under the terms of the GNU Lesser General Public License version 3, as published by the Free Software Foundation",
+        "LGPL-2.1-only": "under the terms of version 2.1 of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "LGPL-2.0-only": "Licensed under the GNU Library General Public License, version 2",
+        "AGPL-3.0-or-later": gnu.format("Affero General", 3),
+        "AGPL-3.0-only": "under the terms of the GNU Affero General Public License, version 3, as published by the Free Software Foundation",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "CC-BY-NC-4.0": "licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-SA-4.0": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "licensed under Creative Commons Attribution 4.0 International",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "all rights reserved": "All rights reserved."}
+    assert set(notices) == {name for _, name in licenses.RULES}
+    found = spark.createDataFrame(list(notices.items()), "name string, text string").select(
+        "name", licenses.licences(licenses.sentences(F.col("text"))).alias("r")).collect()
+    assert {x["name"]: (x["r"]["licences"], x["r"]["unexplained"]) for x in found} == {name: ([name], []) for name in notices}
+
+
 def test_mix_meets_its_targets(spark, odd):
     assert mixing.targets([10, 10, 100], [5, 2, 1], 180, 0, 2) == pytest.approx([20, 20, 140])
     assert mixing.targets([10, 10], [1, 9], 30, 1, 2) == pytest.approx([10, 20])

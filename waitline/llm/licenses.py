@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 
 from waitline.llm.support import let
 
+#: The GNU licences: identifier, name and version.
+GNU = [(f"{short}{version.removesuffix(' 0').replace(' ', '_')}", f"gnu {name} public license", version) for short, name, versions in (
+    ("GPL", "general", ("2", "2 0", "3", "3 0")), ("LGPL", "lesser general", ("2", "2 0", "2 1", "3", "3 0")),
+    ("LGPL", "library general", ("2", "2 0")), ("AGPL", "affero general", ("3", "3 0"))) for version in versions]
+
+
+def gnu_notices(licence: str, name: str, version: str) -> dict[str, str]:
+    """The usual notices of a GNU licence, for this version only or for later ones too."""
+    by = "as published by the free software foundation"
+    this = [f"licensed under the {name} version {version}", f"under the terms of the {name} version {version}",
+            f"under the terms of the {name} version {version} {by}", f"under the terms of version {version} of the {name}",
+            f"under the terms of version {version} of the {name} {by}", f"under the terms of the {name} {by} version {version}",
+            f"under the terms of the {name} {by} version {version} of the license"]
+    either = [f"under the terms of the {name} {by} either version {version}{end}" for end in ("", " of the license")]
+    later = ("or at your option any later version", "or any later version", "or later")
+    return {s: f"{licence}_named" for s in this} | {f"{s} {end}": f"{licence}_or_later" for s in this + either for end in later}
+
+
 #: Known sentences, normalised: an identifier for each.
 SENTENCES = {
     "released under the mit license": "MIT_named",
@@ -26,24 +44,19 @@ SENTENCES = {
     "you may not use this file except in compliance with the license": "Apache_comply",
     "you may obtain a copy of the license at": "Apache_copy",
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "Apache_as_is",
-    "licensed under the gnu general public license version 3": "GPL3_named",
-    "licensed under the gnu general public license version 2": "GPL2_named",
-    "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "GPL3_or_later",
-    "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "GPL2_or_later",
-    "licensed under the gnu lesser general public license version 3": "LGPL3_named",
-    "licensed under the gnu affero general public license version 3": "AGPL3_named",
+    **{s: name for licence in GNU for s, name in gnu_notices(*licence).items()},
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "BSD_grant",
     "redistributions of source code must retain the above copyright notice": "BSD_source",
     "redistributions in binary form must reproduce the above copyright notice": "BSD_binary",
     "may be used to endorse or promote products derived from this software without specific prior written permission": "BSD_endorse",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "ISC_grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted": "ISC_grant",
     "subject to the terms of the mozilla public license v 2 0": "MPL2_named",
     "licensed under cc by 4 0": "CC_BY_named",
     "licensed under cc by sa 4 0": "CC_BY_SA_named",
     "licensed under cc by nc 4 0": "CC_BY_NC_named",
-    "licensed under a creative commons attribution 4 0 international license": "CC_BY_named",
-    "licensed under a creative commons attribution sharealike 4 0 international license": "CC_BY_SA_named",
-    "licensed under a creative commons attribution noncommercial 4 0 international license": "CC_BY_NC_named",
+    **{f"licensed under {article}creative commons attribution {kind}4 0 international": name for article in ("a ", "the ", "")
+       for kind, name in (("", "CC_BY_named"), ("sharealike ", "CC_BY_SA_named"), ("noncommercial ", "CC_BY_NC_named"))},
     "this is free and unencumbered software released into the public domain": "Unlicense_named",
     "all rights reserved": "reserved",
 }
@@ -60,7 +73,13 @@ RULES = (
     ("GPL2_or_later,", "GPL-2.0-or-later"),
     ("GPL3_named,", "GPL-3.0-only"),
     ("GPL2_named,", "GPL-2.0-only"),
+    ("LGPL3_or_later,", "LGPL-3.0-or-later"),
+    ("LGPL2_1_or_later,", "LGPL-2.1-or-later"),
+    ("LGPL2_or_later,", "LGPL-2.0-or-later"),
     ("LGPL3_named,", "LGPL-3.0-only"),
+    ("LGPL2_1_named,", "LGPL-2.1-only"),
+    ("LGPL2_named,", "LGPL-2.0-only"),
+    ("AGPL3_or_later,", "AGPL-3.0-or-later"),
     ("AGPL3_named,", "AGPL-3.0-only"),
     ("MPL2_named,", "MPL-2.0"),
     ("CC_BY_NC_named,", "CC-BY-NC-4.0"),
@@ -77,7 +96,10 @@ def sentences(text: Column) -> Column:
     """Identifiers of the known sentences in a text, in order of place.  A longer
     sentence goes before a shorter one that starts at the same word."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    known = "|".join(sorted(SENTENCES, key=len, reverse=True))
+    starts = {}  # by first word, so that most words rule out all sentences at once
+    for first, rest in (s.split(" ", 1) for s in sorted(SENTENCES, key=len, reverse=True)):
+        starts.setdefault(first, []).append(rest)
+    known = "|".join(f"{first} (?:{'|'.join(rests)})" for first, rests in starts.items())
     found = F.regexp_extract_all(words, F.lit(rf"(?<= )(?:{known})(?= )"), 0)
     names = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
     return F.when(text.rlike(HINT), F.transform(found, lambda s: names[s])).otherwise(F.array().cast("array<string>"))
