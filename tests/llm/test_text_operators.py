@@ -162,6 +162,17 @@ def test_personal_data_needs_checks_or_context(spark):
     assert [r["s"] for r in row[1:]] == [[], [], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, not real accounts.
+    accounts = ["BE68 5390 0754 7034", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "SE45 5000 0000 0583 9825 7466",
+                "PL61109010140000071219812874", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00", "MT84MALT011000012345MTLCAST001S"]
+    texts = [" ".join(accounts), *(f"{a}{after}" for a in accounts for after in (" BIC", " EUR 50", " 1234 5678", ", x", ""))]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", F.filter(personal_data.personal_data(F.col("text")), lambda x: x["kind"] == "iban").alias("s")).collect()
+    assert {r["text"]: [r["text"][x["start"]:x["end"]] for x in r["s"]] for r in found} == {
+        t: [a for a in accounts if a in t] for t in texts}
+
+
 def test_licences_by_sentences_and_rules(spark):
     texts = ["A tool.\nLicensed under the Apache License, Version 2.0.", "Permission is hereby granted, free of charge, to any person "
              "obtaining a copy\nof this software and associated documentation files. The above copyright notice and this permission "

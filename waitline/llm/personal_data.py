@@ -45,6 +45,24 @@ class Kind:
 #: A find counts from this score; a telling word nearby adds to its kind's own.
 ENOUGH, FOR_A_WORD, NEAR = 0.6, 0.3, 40
 
+#: Country codes by the length of their IBANs.
+IBANS = {
+    15: "NO", 16: "BE", 18: "AX|DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU"}
+
+
+def iban() -> str:
+    """A pattern of IBANs, plain or in groups of four.  Each country's have its
+    length, so that a word or number after one stays out; other codes may have any."""
+    known = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+             for n, codes in IBANS.items()]
+    other = rf"(?!{'|'.join(IBANS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 # The patterns use possessive repetition and start only where a run of their
 # characters does (or a find ended, \G), so that long runs take linear time.
 LOCAL = "A-Za-z0-9._%+-"
@@ -57,8 +75,7 @@ KINDS = (
          lambda s: F.length(digits(s)).between(13, 19) & F.call_function("luhn_check", digits(s)), 0.7, "card|credit|visa|payment"),
     Kind("phone", "\\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda s: F.length(digits(s)).between(9, 15), 0.7, "phone|call|tel|mobile"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         mod_97, 0.7, "account|bank|iban"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", iban(), mod_97, 0.7, "account|bank|iban"),
     Kind("national_id", "[0-9]-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda s: F.lit(True), 0.4, "ssn|social security|national id|identity"),
     Kind("local_phone", "[0-9]-[0-9]", r"(?<![0-9+(-])(?<!\+[0-9]{1,3}[\x20-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])",
