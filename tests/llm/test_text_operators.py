@@ -219,6 +219,13 @@ def test_standard_notice_of_each_licence(spark):
     assert {x["name"]: (x["r"]["licences"], x["r"]["unexplained"]) for x in found} == {name: ([name], []) for name in notices}
 
 
+def test_known_sentences_are_found_however_they_wrap(spark):
+    rows = [(s.replace(" ", gap).upper(), name) for s, name in licenses.SENTENCES.items() for gap in ("\n * ", "  ", "\u00a0")]
+    found = spark.createDataFrame(rows, "text string, name string").select(
+        "text", "name", licenses.sentences(F.col("text")).alias("found")).collect()
+    assert [r["text"] for r in found if r["found"] != [r["name"]]] == []
+
+
 def test_mix_meets_its_targets(spark, odd):
     assert mixing.targets([10, 10, 100], [5, 2, 1], 180, 0, 2) == pytest.approx([20, 20, 140])
     assert mixing.targets([10, 10], [1, 9], 30, 1, 2) == pytest.approx([10, 20])

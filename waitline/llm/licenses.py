@@ -88,14 +88,16 @@ RULES = (
     ("Unlicense_named,(no_warranty,)?", "Unlicense"),
     ("reserved,", "all rights reserved"),
 )
+#: What stands between words.
+GAP = r"[^\p{L}\p{N}]+"
 #: Any known sentence has one of these words.
-HINT = "(?i)licen[sc]ed?|permission|redistribution|permitted|warranty|public domain|general public|written permission|all rights"
+HINT = rf"(?i)licen[sc]e|permission|redistribution|warranty|public{GAP}domain|all{GAP}rights"
 
 
 def sentences(text: Column) -> Column:
     """Identifiers of the known sentences in a text, in order of place.  A longer
     sentence goes before a shorter one that starts at the same word."""
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), GAP, " "), F.lit(" "))
     starts = {}  # by first word, so that most words rule out all sentences at once
     for first, rest in (s.split(" ", 1) for s in sorted(SENTENCES, key=len, reverse=True)):
         starts.setdefault(first, []).append(rest)
