@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitline.llm import (byte_bpe, compression_quality, licenses, line_runs, mixing, near_duplicates as near,
-                          neighbours, outliers, packing, personal_data as personal)
+from waitline.llm import (byte_bpe, collocations, compression_quality, decontamination, licenses, line_runs, mixing,
+                          near_duplicates as near, neighbours, outliers, packing, personal_data as personal)
 from waitline.llm.support import word_count
 from waitline.sources.tables import table_path
 
@@ -103,3 +103,18 @@ def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in benchmark items too, so that models
+    aren't tested on what they were trained on."""
+    found = decontamination.contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"])
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def firm_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language."""
+    return collocations.collocations(table(spark, root, "documents"))
