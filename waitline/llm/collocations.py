@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waitline.llm.hashing import bit_table, may_hold, runs
+from waitline.llm.hashing import bit_table, may_hold, portions, runs
 from waitline.llm.support import stored
 
 #: A-Z count as a-z, and these characters end a piece.  Words are runs of
@@ -55,7 +55,7 @@ def occurrences(texts: DataFrame) -> DataFrame:
     """The relation for one-word phrases, of rows ``lang`` and ``text``."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in portions(batches, "text"):
             _, words, ends = hashed(rows["text"])
             yield pd.DataFrame({"lang": rows["lang"], "words": np.split(words.view(np.int64), ends[:-1]),
                                 "begins": np.split(words != GAP, ends[:-1])})
@@ -80,7 +80,7 @@ def counted(relation: DataFrame, size: int, least: int) -> DataFrame:
     """``key`` and ``f`` of the phrases of ``size`` words that occur ``least`` times."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in portions(batches, "words"):
             words, begins, langs = flat(rows)
             at = joined(begins, size)
             key, n = np.unique(runs(words, at, size, langs[at]), return_counts=True)
@@ -96,7 +96,7 @@ def thinned(relation: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
     shared = relation.sparkSession.sparkContext.broadcast(frequent)
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in portions(batches, "words"):
             words, begins, langs = flat(rows)
             at = joined(begins, size)
             at = at[may_hold(shared.value, runs(words, at, size, langs[at]))]
@@ -117,7 +117,7 @@ def named(relation: DataFrame, size: int) -> DataFrame:
     """``key``, ``lang`` and ``words`` (hashes) of the phrases in the relation."""
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in portions(batches, "words"):
             words, begins, langs = flat(rows)
             at = np.flatnonzero(begins)
             key, one = np.unique(runs(words, at, size, langs[at]), return_index=True)
@@ -133,7 +133,7 @@ def spelt(texts: DataFrame, words: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(bit_table(words))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in portions(batches, "text"):
             spelling, hashes, _ = hashed(rows["text"])
             word, one = np.unique(hashes, return_index=True)
             some = may_hold(shared.value, word) & (word != GAP)

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitline.llm.near_duplicates import mixed
 
 
+def portions(batches: Iterator[pd.DataFrame], column: str, most: int = 2**20) -> Iterator[pd.DataFrame]:
+    """The batches in parts of about ``most`` characters (or elements) of a
+    column, as words take many times the memory of their text."""
+    for rows in batches:
+        size = np.cumsum([0 if x is None else len(x) for x in rows[column]])
+        yield from (part for _, part in rows.groupby(size // most))
+
+
 def runs(words: np.ndarray, starts: np.ndarray, width: int, seed: np.ndarray | int = 0) -> np.ndarray:
     """A hash (uint64) of the ``width`` words from each start on; runs of another
     width or seed get others."""
