@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waitline.llm import (byte_bpe, collocations, compression_quality, decontamination, licenses, line_runs, mixing,
                           near_duplicates as near, neighbours, outliers, packing, personal_data as personal)
-from waitline.llm.support import word_count
+from waitline.llm.support import fresh, word_count
 from waitline.sources.tables import table_path
 
 
@@ -29,8 +29,10 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the later copies of line runs of 50 words and more."""
-    return line_runs.without_repeated_runs(table(spark, root, "documents"), min_words=50, removed_col="removed_lines").select(
-        "doc_id", "removed_lines", "text")
+    docs = table(spark, root, "documents")
+    removed = fresh(docs, "removed_lines")
+    return line_runs.without_repeated_runs(docs, min_words=50, removed_col=removed).select(
+        "doc_id", F.col(removed).alias("removed_lines"), "text")
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -77,10 +79,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all sources to set weights takes from each document."""
     docs = table(spark, root, "documents")
-    marked = mixing.with_copies(docs, mixing.mix_plan(docs), "mixed").withColumn("size", word_count(F.col("text")))
-    return marked.select("doc_id", "size", F.col("mixed.size").alias("source_size"), "mixed.target",
-                         (F.col("size") * F.size("mixed.shards")).alias("taken"),
-                         "source", F.col("mixed.shards").alias("shards"))
+    mixed = fresh(docs, "mixed")
+    size, shards = word_count(F.col("text")), F.col(mixed)["shards"]
+    return mixing.with_copies(docs, mixing.mix_plan(docs), mixed).select(
+        "doc_id", size.alias("size"), F.col(mixed)["size"].alias("source_size"), F.col(mixed)["target"].alias("target"),
+        (size * F.size(shards)).alias("taken"), "source", shards.alias("shards"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

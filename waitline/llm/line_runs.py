@@ -117,8 +117,9 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
         schema = schema.add(name, T.ArrayType(T.IntegerType()))
     found = intervals(stored(rows.mapInPandas(find, schema)))
     place, name = F.struct("doc_id", "text_hash", "head"), ["x", "y", "length"]
-    kept = (found.groupBy(*name).agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-            .where("kept < other").drop("other"))
+    # Written first, so that the join may split a run that very many documents have.
+    kept = stored(found.groupBy(*name).agg(F.min(place).alias("kept"), F.max(place).alias("other"))
+                  .where("kept < other").drop("other"))
     later = found.join(kept, name).where(place > F.col("kept"))
     runs = F.array_sort(F.collect_set(F.struct(F.col("head").alias("first"), F.col("tail").alias("last"))))
     # Sorted by first line, a run that starts within or right after the one before joins it.

@@ -1,9 +1,9 @@
 """Near-duplicate documents by a multi-index join over MinHash signatures.
 
 A document is the set of its word shingles.  Its signature has 60 components
-of 16 bits, in 12 chunks of 5.  Two signatures that differ in at most 23
-components differ in at most one component of some chunk (12 chunks with two
-errors each would make 24).  So each chunk is indexed five times, each time
+of 16 bits, in 15 chunks of 4.  Two signatures that differ in at most 29
+components differ in at most one component of some chunk (15 chunks with two
+errors each would make 30).  So each chunk is indexed four times, each time
 without one of its components, and two such documents share a key for certain.
 
 Sharing a key only proposes a link; links are confirmed on the full sets.  All
@@ -26,11 +26,11 @@ from pyspark.sql import types as T
 
 from waitline.llm.support import stored
 
-CHUNKS, PER_CHUNK = 12, 5
+CHUNKS, PER_CHUNK = 15, 4
 #: Signatures that differ in more components are not compared in full.  Sets
 #: with four fifths of their union in common differ in 12 on average, and in
-#: over 26 once in 100,000 times.
-REACH = 26
+#: over 29 twice in 10 million times.
+REACH = 29
 #: Documents of a key that a task compares with as many others.
 BLOCK = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -205,8 +205,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     rows = stored(described(documents, width))
     nodes = rows.where("n > 0").dropDuplicates(["node"])
     keyed = nodes.select("node", F.explode("keys").alias("key"))
-    hubs = (keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("far"))
-            .where("hub < far").drop("far"))
+    # Written first, so that the join may split a key that very many documents have.
+    hubs = stored(keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("far"))
+                  .where("hub < far").drop("far"))
     shared = stored(keyed.join(hubs, "key"))
     first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 

@@ -66,10 +66,12 @@ def estimates(vectors: DataFrame, steps: int = 4) -> DataFrame:
 
     Starts from medians and absolute deviations.  Each step refits to the half
     of the vectors that is nearest to the estimate before, which can only
-    lower the determinant.
+    lower the determinant.  What is computed for each cell is written before it
+    is joined: then Spark knows its size, and broadcasts it or splits a large cell.
     """
     d = len(VECTOR)
-    middle = vectors.groupBy("cell").agg(*[F.percentile_approx(F.col("x")[i], 0.5, 2000).alias(f"m{i}") for i in range(d)])
+    middle = stored(vectors.groupBy("cell").agg(
+        *[F.percentile_approx(F.col("x")[i], 0.5, 2000).alias(f"m{i}") for i in range(d)]))
     spread = vectors.join(middle, "cell").groupBy("cell", *[f"m{i}" for i in range(d)]).agg(
         *[F.percentile_approx(F.abs(F.col("x")[i] - F.col(f"m{i}")), 0.5, 2000).alias(f"s{i}") for i in range(d)])
     floors = [floor ** 2 for _, floor in VECTOR.values()]
@@ -79,7 +81,7 @@ def estimates(vectors: DataFrame, steps: int = 4) -> DataFrame:
     fitted = stored(fitted)
     for step in range(steps + 1):
         near = vectors.join(fitted, "cell").select("cell", "x", distance(F.col("x"), F.col("mean"), F.col("root")).alias("d2"))
-        half = near.groupBy("cell").agg(F.percentile_approx("d2", 0.5, 2000).alias("half"))
+        half = stored(near.groupBy("cell").agg(F.percentile_approx("d2", 0.5, 2000).alias("half")))
         if step == steps:  # what the nearer half lacks in spread, the median distance shows
             return fitted.join(half, "cell").withColumn(
                 "scale", F.least(F.lit(1.0), MEDIAN / F.greatest("half", F.lit(1e-9)))).drop("half")
@@ -154,13 +156,13 @@ def judged(documents: DataFrame, min_words: int = 50, max_repeats: int = 50, lea
     # The few languages and sources, each with the cell that it belongs to.
     small = cells.where(~large).groupBy("of_lang").agg(F.sum("count").alias("of_small")).select(
         F.col("of_lang").alias("small_lang"), "of_small")
-    cells = cells.join(small, F.col("of_lang").eqNullSafe(F.col("small_lang")), "left").select(
+    cells = stored(cells.join(small, F.col("of_lang").eqNullSafe(F.col("small_lang")), "left").select(
         F.col("of_lang").alias("c_lang"), F.col("of_source").alias("c_source"),
         F.when(large, F.to_json(F.struct("of_lang", "of_source")))
-        .when(F.col("of_small") >= least_cell, F.to_json(F.struct("of_lang"))).otherwise("{}").alias("cell"))
+        .when(F.col("of_small") >= least_cell, F.to_json(F.struct("of_lang"))).otherwise("{}").alias("cell")))
     rows = rows.join(cells, F.col("of_lang").eqNullSafe(F.col("c_lang")) & F.col("of_source").eqNullSafe(F.col("c_source")),
                      "left").withColumn("x", F.array(*[value(named) for value, _ in VECTOR.values()]))
-    fitted = estimates(stored(rows.where(~F.col("base_failed")).select("cell", "x")))
+    fitted = stored(estimates(stored(rows.where(~F.col("base_failed")).select("cell", "x"))))
     near = F.when(~F.col("base_failed"), distance(F.col("x"), F.col("mean"), F.col("root")) * F.col("scale"))
     return (rows.join(fitted, "cell", "left").withColumn("distance", near)
             .select("doc_id", "text_hash", *named, "distance", "base_failed",
