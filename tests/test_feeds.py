@@ -192,3 +192,24 @@ def test_a_payload_with_many_copies_counts_once(spark):
     got, rejected = _run(spark, rows)
     assert got == {(1, "North"): (4, None, 4, None), (2, "South"): (9, None, 9, None)}
     assert rejected == set()
+
+
+def test_a_stored_reading_blocks_its_key_whatever_its_date(spark, work_dir):
+    import os
+
+    from waitline.plans import ingest
+
+    payloads = spark.createDataFrame([(1, "DTW", "", T, json.dumps([{"Name": "North", "WaitTime": 4}]))], schemas.PAYLOADS)
+    keys, hours = spark.createDataFrame(FEED_KEYS, schemas.FEED_KEYS), spark.createDataFrame([], schemas.HOURS)
+    readings = os.path.join(work_dir, "readings.parquet")
+    stored = ("DTW", "North", T, dt.date(2019, 1, 1), T, "America/Detroit", None, 9, None, None, None)
+    spark.createDataFrame([stored], schemas.READINGS).write.parquet(readings)
+    new = ingest.ingest(spark, payloads, keys, hours, readings, os.path.join(work_dir, "quarantine.parquet"))
+    assert new.count() == 0 and spark.read.parquet(readings).count() == 1
+
+
+def test_null_parts_of_a_payload_are_passed_over(spark):
+    slc = {"rightnow": "7", "precheck": 0, "precheck_checkpoints": {"T1": None, "T2": {"North": "Open"}}}
+    den = [None, {"title": "East", "lanes": [{"title": "Standard", "wait_time": "3-8", "closed": False, "hide_lane": False}]}]
+    got = _run(spark, [(1, "SLC", "", json.dumps(slc)), (2, "DEN", "", json.dumps(den))])
+    assert got == ({(1, "North"): (7, None, None, None), (2, "East"): (8, None, None, None)}, set())

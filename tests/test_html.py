@@ -29,6 +29,12 @@ def test_cells_are_addressable_and_lenient():
     assert got[("span", 1, 0)] == "closed"
 
 
+def test_cells_without_a_row_open_one():
+    got = cells("<table><td>a<td>b<tr><td>c</table><table><tbody><th>d</table><td>outside")
+    assert [(c["row_pos"], c["cell_pos"], c["text"]) for c in got if c["field"] == "table"] == [
+        (0, 0, "a"), (0, 1, "b"), (1, 0, "c"), (2, 0, "d")]
+
+
 def test_empty_and_broken_bodies_give_no_cells():
     assert cells("") == []
     assert cells(None) == []

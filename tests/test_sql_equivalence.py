@@ -6,11 +6,11 @@ from __future__ import annotations
 import pytest
 
 from waitline import reference
-from waitline.plans import ingest, maintenance, nightly, reports, streams
+from waitline.plans import ingest, maintenance, nightly, profile_store, reports, streams
 
 from tests.helpers import assert_same_rows, duck
 
-_MODULES = (nightly, reports, maintenance, streams, ingest)
+_MODULES = (nightly, profile_store, reports, maintenance, streams, ingest)
 
 
 def _job(name):

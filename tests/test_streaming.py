@@ -120,3 +120,18 @@ def test_a_payload_in_two_rows_waits_for_both_and_is_logged_once(spark, work_dir
     again = os.path.join(work_dir, "again")
     jobs.stream_ingest_payloads(spark, landing, keys, hours, again, os.path.join(work_dir, "checkpoint2"))
     assert sorted(jobs.read_attempt_log(spark, again).collect()) == sorted(log.collect())
+
+
+def test_a_payload_that_stays_incomplete_is_quarantined_once(spark, work_dir):
+    t = [T(2025, 3, 1, 15, m) for m in (0, 10, 20, 40)]
+    keys, hours = spark.createDataFrame([], schemas.FEED_KEYS), spark.createDataFrame([], schemas.HOURS)
+    landing, out, cp = (os.path.join(work_dir, name) for name in ("landing", "out", "checkpoint"))
+    # Made-up deliveries: half a payload, which comes once more after it has expired.
+    half, other = (1, "PHL", "page", t[0], "<p>"), (2, "DTW", "", t[0], "[]")
+    quarantined = []
+    for n, (at, row) in enumerate(zip(t, (half, other, other, half))):
+        spark.createDataFrame([(*row, at)], schemas.LANDED).write.parquet(os.path.join(landing, f"part={n}"))
+        jobs.stream_ingest_payloads(spark, landing, keys, hours, out, cp, expire_minutes=15)
+        rows = spark.read.parquet(os.path.join(out, "quarantine.parquet")).where("reason = 'incomplete'")
+        quarantined.append([(r["payload_id"], r["request_key"]) for r in rows.collect()])
+    assert quarantined == [[], [], [(1, "page")], [(1, "page")]]

@@ -66,6 +66,8 @@ class _Reader(HTMLParser):
             i = self._nearest(("td", "th"), stop=("tr", "table"))
             if i >= 0:
                 self._pop_to(i)
+            if self._nearest(("tr",), stop=("table",)) < 0 <= self._nearest(("table",)):
+                self.handle_starttag("tr", [])  # a cell without a row opens one
         elif tag == "tr":
             i = self._nearest(("tr",), stop=("table",))
             if i >= 0:

@@ -198,7 +198,7 @@ def _den_item(cp):
 
 
 DEN = FeedSpec("den", ("DEN",), "array",
-               lambda: {"_j_den": F.from_json("body", DEN_DDL)},
+               lambda: {"_j_den": F.filter(F.from_json("body", DEN_DDL), lambda cp: cp.isNotNull())},
                lambda: first_reason((_none(F.col("_j_den")), "empty_array")),
                lambda: F.transform(F.col("_j_den"), _den_item))
 
@@ -304,8 +304,8 @@ SLC_DDL = "rightnow string, precheck string, precheck_checkpoints map<string, ma
 
 
 def _slc_entries():
-    return F.flatten(F.transform(F.map_values(F.col("_j_slc.precheck_checkpoints")),
-                                 lambda m: F.map_entries(m)))
+    terminals = F.filter(F.map_values(F.col("_j_slc.precheck_checkpoints")), lambda m: m.isNotNull())
+    return F.flatten(F.transform(terminals, lambda m: F.map_entries(m)))
 
 
 def _slc_item(e):

@@ -10,12 +10,13 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
-    """Append a 0-based position of each row: for a stored table in file order
-    (files by name, then rows as written), else in partition order.
+    """Append a position of each row: for a stored table in file order (files by
+    name, then rows as written), else in partition order.  Positions start at 0
+    and leave gaps where rows were filtered out before.
 
     ``monotonically_increasing_id`` holds the partition number in its upper
     bits and the position inside the partition in the lower 33 bits.  Only a
-    one-row-per-file or partition table of counts is ordered, so no data is moved to
+    one-row-per-file or partition table of lengths is ordered, so no data is moved to
     one task; the offsets table is bounded by the number of partitions and
     broadcast.
     """
@@ -24,7 +25,7 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     except AnalysisException:  # not read from files
         tagged = df.withColumn("_mid", F.monotonically_increasing_id())
         tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg((F.max(F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))) + 1).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

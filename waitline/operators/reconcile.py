@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitline import schemas
+from waitline.operators.joins import small_side
 from waitline.sources.tables import max_value
 
 KEY = ("airport", "checkpoint", "datetime")
@@ -101,5 +102,49 @@ def diff_tables(old: DataFrame, new: DataFrame) -> DataFrame:
                     F.abs("_n").cast("long").alias("n"))
 
 
+def digest_tree(table: DataFrame) -> DataFrame:
+    """Row count and digest of each branch of ``table``: all of it (depth 0), each
+    airport (1), each month of an airport (2) and each date (3).
+
+    A branch's digest sums hashes of its rows, so it doesn't depend on their
+    order and a branch's digest is the sum of those below it.  The tree is small
+    and can be stored beside a replica, or sent to where the other one is.
+    """
+    keys = ["airport", "month", "date"]
+    value = F.xxhash64(*sorted(table.columns))
+    leaves = table.groupBy("airport", F.trunc("date", "month").alias("month"), "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(value.cast("decimal(38,0)")).alias("digest"),
+        F.sum(F.xxhash64(value, F.lit(1)).cast("decimal(38,0)")).alias("check"))
+    depth = F.lit(3) - F.bit_count(F.grouping_id())
+    return leaves.rollup(*keys).agg(F.sum("rows").alias("rows"), F.sum("digest").alias("digest"), F.sum("check").alias("check"),
+                                    depth.cast("int").alias("depth"))
+
+
+def differing_days(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``airport``, ``month`` and ``date`` of the leaves that differ between two
+    trees of :func:`digest_tree`, found from the root down: below a branch that
+    is equal, nothing is compared."""
+    changed = None
+    for depth, keys in enumerate([[], ["airport"], ["airport", "month"], ["airport", "month", "date"]]):
+        below = [t.where(F.col("depth") == depth).select("airport", "month", "date", "rows", "digest", "check") for t in (a, b)]
+        if changed is not None and keys[:-1]:
+            below = [t.join(F.broadcast(changed), null_safe_on(t, changed, keys[:-1]), "left_semi") for t in below]
+        both = below[0].withColumn("side", F.lit(1)).unionByName(below[1].withColumn("side", F.lit(-1)))
+        changed = (both.groupBy("airport", "month", "date").agg(
+            *[F.sum(F.col(c) * F.col("side")).alias(c) for c in ("rows", "digest", "check")])
+            .where("rows != 0 OR digest != 0 OR check != 0").select("airport", "month", "date"))
+    return changed
+
+
+def rows_of_days(table: DataFrame, days: DataFrame, limit: int = 1000) -> DataFrame:
+    """The rows of ``table`` on those days.  Up to ``limit`` dates also become a
+    literal filter, by which the scan skips other files and partitions."""
+    dates = [r[0] for r in days.select("date").distinct().limit(limit + 1).collect()]
+    if len(dates) <= limit:
+        known = F.col("date").isin([d for d in dates if d is not None])
+        table = table.where(known | F.col("date").isNull() if None in dates else known)
+    return table.join(small_side(days), null_safe_on(table, days, ["airport", "date"]), "left_semi")
+
+
 def readings_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.READING_COLUMNS)

@@ -237,6 +237,8 @@ def hours_batch(windows: DataFrame, anchor: _dt.date | str = "2025-01-01",
     (standard, pre_check or clear), open, close.  Each window is anchored to
     ``anchor``; a close at or before the open goes to the next day, so
     00:00-00:00 means always open.  All rows share one ``entry_timestamp``.
+    Two different windows of one lane under one (airport, checkpoint,
+    window_seq, day_of_week) are an error; exact repeats count once.
     """
     anchor_ts = F.lit(anchor).cast("date").cast("timestamp_ntz")
     lane_map = F.create_map(*[x for k, v in _LANE_ALIASES.items() for x in (F.lit(k), F.lit(v))])
@@ -247,9 +249,14 @@ def hours_batch(windows: DataFrame, anchor: _dt.date | str = "2025-01-01",
                                           anchor_ts)))
     keys = ["airport", "checkpoint", "window_seq", "day_of_week"]
     aggs = [F.first("timezone", ignorenulls=True).alias("timezone")]
+    clash = F.raise_error(F.lit("two windows of one lane under one window_seq and day_of_week"))
+
+    def only(end: Column) -> Column:
+        return F.when(F.min(end) < F.max(end), clash.cast("timestamp_ntz")).otherwise(F.max(end))
+
     for lane, (oc, cc) in LANE_WINDOWS.items():
-        aggs.append(F.max(F.when(F.col("_lane") == lane, F.col("_o"))).alias(oc))
-        aggs.append(F.max(F.when(F.col("_lane") == lane, F.col("_c"))).alias(cc))
+        aggs.append(only(F.when(F.col("_lane") == lane, F.col("_o"))).alias(oc))
+        aggs.append(only(F.when(F.col("_lane") == lane, F.col("_c"))).alias(cc))
     batch = w.groupBy(*keys).agg(*aggs)
     if mirror_precheck:
         absent = F.col("open_time_prechk").isNull() & F.col("close_time_prechk").isNull()

@@ -12,7 +12,7 @@ nested to one row per checkpoint and broadcast behind a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitline import schemas
@@ -57,8 +57,13 @@ def per_second(readings: DataFrame, days: int = 365, anchor=None) -> DataFrame:
     r = trailing_window(readings.select("airport", "checkpoint", "date", "time", "timezone",
                                         *[lane for _, lane, _ in SUMMARY_LANES]), days=days,
                          anchor=anchor)
-    return local_parts(r).groupBy(
-        "airport", schedule_key("checkpoint").alias("checkpoint"), "_weekday", "_sec"
+    return by_second(r)
+
+
+def by_second(readings: DataFrame, *more: Column) -> DataFrame:
+    """The sums of :func:`per_second` over all given rows, also per ``more``."""
+    return local_parts(readings).groupBy(
+        *more, "airport", schedule_key("checkpoint").alias("checkpoint"), "_weekday", "_sec"
     ).agg(*[a for _, lane, _ in SUMMARY_LANES for a in (
         F.sum(lane).alias(f"_s_{lane}"), F.count(lane).alias(f"_n_{lane}"),
         F.max(lane).alias(f"_m_{lane}"))])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,6 +68,14 @@ def extract_html_cells(spark: SparkSession, root: str) -> DataFrame:
     return cells_op(_payloads(spark, root))
 
 
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Append rejected payload rows that the quarantine table lacks."""
+    if tables.path_exists(rejected.sparkSession, path):
+        known = rejected.sparkSession.read.parquet(path).select("payload_id", "request_key")
+        rejected = rejected.join(known, ["payload_id", "request_key"], "left_anti").select(*rejected.columns)
+    sinks.append_table(rejected, path)
+
+
 def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours: DataFrame,
            readings_path: str, quarantine_path: str, work: str | None = None) -> DataFrame:
     """Normalise, gate stale overnight values, quarantine rejects and append
@@ -79,11 +86,7 @@ def ingest(spark: SparkSession, payloads: DataFrame, feed_keys: DataFrame, hours
     staged_path = os.path.join(work, "outcomes.parquet")
     normalize.outcomes(payloads, feed_keys).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    rejected = core.rejected_of(staged)
-    if tables.path_exists(spark, quarantine_path):
-        known = spark.read.parquet(quarantine_path).select("payload_id", "request_key")
-        rejected = rejected.join(known, ["payload_id", "request_key"], "left_anti").select(*rejected.columns)
-    sinks.append_table(rejected, quarantine_path)
+    quarantine(core.rejected_of(staged), quarantine_path)
     # Of several payloads with one poll time the first counts, as it would had they come in two batches.
     first = Window.partitionBy(*reconcile.KEY).orderBy("payload_id")
     read = core.readings_of(staged).withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
@@ -103,16 +106,14 @@ def _missing_in_range(fresh: DataFrame, existing: DataFrame) -> DataFrame:
     existing rows in the batch's own time range.
 
     A batch covers minutes to hours of polls, so the table is filtered to
-    that range of ``datetime`` (and to a few days around it on ``date``, for
-    partition pruning: the stored date is within a day of the UTC date)
-    before the anti-join, instead of reading the whole history per batch.
+    that range of ``datetime`` before the anti-join, and files of other times
+    are skipped by their statistics.  The stored ``date`` plays no part: where it
+    is wrong, its row still holds the key.
     """
     b = fresh.agg(F.min("datetime").alias("lo"), F.max("datetime").alias("hi")).first()
     if b["lo"] is None:
         return fresh
-    near = existing.where(F.col("date").between(
-        F.lit(b["lo"].date() - _dt.timedelta(days=2)), F.lit(b["hi"].date() + _dt.timedelta(days=2))))
-    return reconcile.missing_keys(fresh, near, b["lo"], b["hi"])
+    return reconcile.missing_keys(fresh, existing, b["lo"], b["hi"])
 
 
 def ingest_payloads(spark: SparkSession, root: str, target_dir: str | None = None) -> DataFrame:

@@ -204,3 +204,24 @@ def diff_tables(spark: SparkSession, old: DataFrame, new: DataFrame) -> DataFram
     for line in reconcile.schema_differences(old, new):
         log.warning("schema difference: %s", line)
     return reconcile.diff_tables(old, new)
+
+
+def diff_replicas(spark: SparkSession, old: DataFrame, new: DataFrame) -> DataFrame:
+    """What :func:`diff_tables` gives, for large replicas that hardly differ.
+
+    Each replica is reduced to a tree of digests over airport, month and date.
+    Only rows of days whose digests differ are compared, so rows that both have
+    aren't shuffled.  Both tables need the same columns.
+    """
+    configure(spark)
+    work = new_work_dir(spark, "digests")
+    trees = []
+    for name, table in (("old", old), ("new", new)):
+        path = os.path.join(work, f"{name}.parquet")
+        sinks.replace_table(reconcile.digest_tree(table.select(*new.columns)), path)
+        trees.append(spark.read.parquet(path))
+    days = os.path.join(work, "days.parquet")
+    sinks.replace_table(reconcile.differing_days(*trees), days)
+    days = spark.read.parquet(days)
+    log.info("days that differ: %d", days.count())
+    return reconcile.diff_tables(reconcile.rows_of_days(old, days), reconcile.rows_of_days(new, days))

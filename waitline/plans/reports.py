@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitline import schemas
 from waitline.feeds import normalize
-from waitline.operators import audits, gaps, operations, profile_review, quality
+from waitline.operators import audits, gaps, landing, operations, profile_review, quality, twins
 from waitline.operators import diagnostics as diag
 from waitline.operators import schedule as sched
 from waitline.session import configure, new_work_dir
@@ -42,6 +42,20 @@ def activity_summary(spark, root, since=None):
     return diag.activity_summary(_readings(spark, root), since)
 
 
+def landing_delay(spark, root):
+    configure(spark)
+    return landing.landing_delay(tables.read_table(spark, root, "landings"), tables.read_table(spark, root, "payloads"))
+
+
+def twin_series(spark, readings: DataFrame, percent: int = 80):
+    """Names of the readings that hold the same series.  The distinct points are
+    stored first, because they are read several times."""
+    configure(spark)
+    points = os.path.join(new_work_dir(spark, "twins"), "points.parquet")
+    sinks.replace_table(twins.series_points(readings), points)
+    return twins.twin_series(spark.read.parquet(points), percent)
+
+
 def hourly_coverage(spark, root, since=None):
     return diag.hourly_coverage(_readings(spark, root), since)
 

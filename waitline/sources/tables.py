@@ -73,6 +73,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def versions(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The numbers of the complete ``key=N`` tables in ``folder``."""
+    p, fs = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return [int(n.split("=", 1)[1]) for n in names
+            if n.startswith(f"{key}=") and path_exists(spark, os.path.join(folder, n, "_SUCCESS"))]
+
+
 def latest_partition(spark: SparkSession, path: str, column: str = "date") -> _dt.date | None:
     """The newest ``column=YYYY-MM-DD`` folder directly under ``path``, from
     one directory listing (no data read); None when the table is not

@@ -12,7 +12,8 @@ from waitline.feeds import normalize
 from waitline.functions.clock import epoch_seconds
 from waitline.operators import gaps, reconcile
 from waitline.operators.joins import small_side
-from waitline.plans.ingest import ingest
+from waitline.operators.landing import completed
+from waitline.plans.ingest import ingest, quarantine
 from waitline.session import configure
 from waitline.sources import sinks, tables
 
@@ -32,12 +33,7 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool =
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
     """The complete ``batch=N`` versions in ``folder``."""
-    p, fs = tables._fs_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return [int(n.split("=", 1)[1]) for n in names
-            if n.startswith("batch=") and tables.path_exists(spark, os.path.join(folder, n, "_SUCCESS"))]
+    return tables.versions(spark, folder, "batch")
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int, schema) -> DataFrame | None:
@@ -190,6 +186,17 @@ def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str
 ARRIVAL_SCHEMA = "landed_at timestamp_ntz, airport string, payload_id long, request_key string"
 
 
+def split_expired(held: DataFrame, now, expire_minutes: int):
+    """``(held, expired)``: payloads whose last row landed over ``expire_minutes``
+    before ``now`` wait no longer; expired ones come as quarantined rows."""
+    old = F.timestamp_add("MINUTE", F.lit(-expire_minutes), F.lit(now))
+    late = held.groupBy(F.col("payload_id").alias("_pid"), F.col("airport").alias("_pa")).agg(
+        F.max("landed_at").alias("_last")).where(F.col("_last") < old)
+    on = (F.col("payload_id") == F.col("_pid")) & (F.col("airport") == F.col("_pa"))
+    expired = held.join(late, on, "left_semi").withColumn("reason", F.lit("incomplete"))
+    return held.join(late, on, "left_anti"), expired
+
+
 def hold_incomplete(landed: DataFrame):
     """``(ready, held)``: payloads that come in several rows are held until each
     of their request keys has landed."""
@@ -212,16 +219,7 @@ def attempt_log(arrivals: DataFrame, outcomes: DataFrame) -> DataFrame:
     which all its rows were there; in other landings it's only seen.  The log
     follows from what landed when, not from how landings fell into batches.
     """
-    first = arrivals.groupBy("payload_id", "airport", "request_key").agg(F.min("landed_at").alias("_at"))
-    at = F.min("_at")
-    for airport, keys in normalize.REQUEST_KEYS.items():
-        per_key = [F.min(F.when(F.col("request_key") == k, F.col("_at"))) for k in keys]
-        last = F.array_max(F.array(*per_key))
-        known = F.lit(True)
-        for k in per_key:
-            known = known & k.isNotNull()
-        at = F.when(F.first("airport") == airport, F.when(known, last)).otherwise(at)
-    decided = first.groupBy("payload_id", "airport").agg(at.alias("landed_at")).where("landed_at IS NOT NULL")
+    decided = completed(arrivals)
     verdicts = outcomes.groupBy("payload_id", "airport").agg(F.max(F.col("reason").isNotNull()).alias("_bad"))
     counts = decided.join(verdicts, ["payload_id", "airport"]).groupBy("landed_at", "airport").agg(
         F.count_if(~F.col("_bad")).alias("accepted"), F.count_if("_bad").alias("quarantined"))
@@ -235,12 +233,16 @@ def attempt_log(arrivals: DataFrame, outcomes: DataFrame) -> DataFrame:
 def stream_ingest_payloads(spark: SparkSession, landing_path: str, feed_keys: DataFrame,
                            hours: DataFrame, out_dir: str, checkpoint_dir: str,
                            available_now: bool = True, interval: str = "5 minutes",
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, expire_minutes: int | None = None) -> DataFrame:
     """Normalise payloads as they land: quarantine rejects once, gate stale
     values and append only keys the readings table lacks.  Returns the readings
     table.
 
-    A payload in several rows is held until all have landed.  ``landed_at``
+    A payload in several rows is held until all have landed.  With
+    ``expire_minutes``, one that is still incomplete that long after its last row
+    goes to the quarantine, once; time is that of the latest landing, so a
+    restart changes nothing.  Should its other rows come later, they are held
+    like any new payload.  ``landed_at``
     comes from that column of the landing files, or else is the time a file was
     written.  When the stream has drained, the attempt log is written to
     ``out_dir/ingest_log.parquet``; :func:`read_attempt_log` gives it at any time.
@@ -255,6 +257,9 @@ def stream_ingest_payloads(spark: SparkSession, landing_path: str, feed_keys: Da
             "overwrite").parquet(os.path.join(out_dir, "arrivals", f"batch={batch_id}"))
         waiting = _latest_version(spark, waiting_root, batch_id, schemas.LANDED)
         ready, held = hold_incomplete(batch if waiting is None else batch.unionByName(waiting))
+        if expire_minutes is not None:
+            held, expired = split_expired(held, tables.max_value(batch, "landed_at"), expire_minutes)
+            quarantine(expired.select(*schemas.QUARANTINE.fieldNames()), quarantine_path)
         held.write.mode("overwrite").parquet(os.path.join(waiting_root, f"batch={batch_id}"))
         ingest(spark, ready.drop("landed_at"), feed_keys, hours, readings_path, quarantine_path,
                os.path.join(out_dir, "work", f"batch={batch_id}"))
