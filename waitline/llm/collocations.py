@@ -1,11 +1,11 @@
 """Phrases whose words keep company, mined length by length as relations (SETM).
 
 The occurrence relation lists where phrases begin, sorted by document, piece and
-position, and is kept in files.  A phrase of n+1 words occurs where one of n words
-begins and another begins one position on, so joining the relation with itself on
-adjacent positions is a merge of sorted lists: each row holds one document's
-positions in order, and neighbours lie side by side.  The longer phrases are
-grouped and counted by Spark.  A semi-join with the frequent ones then thins out
+position, and is kept in files, one for each length.  A phrase of n+1 words occurs
+where one of n words begins and another begins one position on, so joining the
+relation with itself on adjacent positions is a merge of sorted lists: each row holds
+one document's positions in order, and neighbours lie side by side.  The longer
+phrases are grouped and counted.  A semi-join with the frequent ones then thins out
 the relation before it is extended to the next length.
 
 Tasks count their own phrases first, so frequent words and phrases cost no more
@@ -23,7 +23,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from waitline.llm.hashing import bit_table, may_hold, portions, runs
 from waitline.llm.support import stored
@@ -34,7 +33,11 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 LETTERS = bytes(ord(".") if b in PIECE_ENDS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Stands between pieces; no word has this hash.
 GAP = np.uint64(0)
-RELATION = "lang string, words array<long>, begins array<boolean>"
+#: A document's words (hashes of 8 bytes), whether a phrase begins at each (a
+#: byte), and how many words its text has.
+RELATION = "lang string, words binary, begins binary, n long"
+#: Words in a slot, the share of all phrases that one group adds up.
+SLOT = 2**20
 
 
 def split(text: str | None) -> list[bytes]:
@@ -42,122 +45,162 @@ def split(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").translate(LETTERS).replace(b".", b" . ").split(), b"."]
 
 
-def hashed(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words of all texts, their hashes, and where each text ends in both."""
-    lists = [split(t) for t in texts]
+def hashed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of all texts, their hashes, their languages' hashes, and the
+    number of words of each text, gaps included."""
+    lists = [split(t) for t in rows["text"]]
     words = np.array([*chain.from_iterable(lists)], dtype=object)
     hashes = pd.util.hash_array(words, categorize=False)
     hashes[words == b"."] = GAP
-    return words, hashes, np.cumsum([len(x) for x in lists])
+    sizes = np.array([len(x) for x in lists])
+    return words, hashes, np.repeat(lang_hashes(rows), sizes), sizes
 
 
-def occurrences(texts: DataFrame) -> DataFrame:
-    """The relation for one-word phrases, of rows ``lang`` and ``text``."""
+def lang_hashes(rows: pd.DataFrame) -> np.ndarray:
+    return pd.util.hash_array(rows["lang"].to_numpy(dtype=object), categorize=False)
+
+
+def frequent_words(texts: DataFrame, least: int) -> DataFrame:
+    """``key``, ``lang``, ``phrase`` and ``f`` of the words that occur ``least``
+    times in their language."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in portions(batches, "text"):
+            words, hashes, langs, sizes = hashed(rows)
+            at = np.flatnonzero(hashes != GAP)
+            key, one, n = np.unique(runs(hashes, at, 1, langs[at]), return_index=True, return_counts=True)
+            text = np.searchsorted(np.cumsum(sizes), at[one], side="right")
+            yield pd.DataFrame({"key": key.view(np.int64), "lang": rows["lang"].to_numpy()[text],
+                                "phrase": [w.decode() for w in words[at[one]]], "f": n})
+
+    counts = texts.mapInPandas(count, "key long, lang string, phrase string, f long")
+    return counts.groupBy("key", "lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+
+
+def related(rows: pd.DataFrame, sizes: np.ndarray, words: np.ndarray, at: np.ndarray, size: int, n: np.ndarray) -> pd.DataFrame:
+    """Rows of the relation with phrases of ``size`` words beginning ``at`` those
+    places.  Words in none of them go, and leave one gap after each run of others."""
+    begins, used = np.zeros(len(words), np.uint8), np.zeros(len(words), bool)
+    begins[at] = 1
+    for i in range(size):
+        used[at + i] = True
+    left = used | np.r_[False, used[:-1]]
+    ends = np.cumsum(np.r_[0, left])[np.cumsum(np.r_[0, sizes])]
+    words, begins = np.where(used, words, GAP)[left], begins[left]
+    cut = lambda x: [x[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+    return pd.DataFrame({"lang": rows["lang"].to_numpy(), "words": cut(words), "begins": cut(begins), "n": n})
+
+
+def occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The relation for the words in the bit table ``frequent``."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in portions(batches, "text"):
-            _, words, ends = hashed(rows["text"])
-            yield pd.DataFrame({"lang": rows["lang"], "words": np.split(words.view(np.int64), ends[:-1]),
-                                "begins": np.split(words != GAP, ends[:-1])})
+            _, words, langs, sizes = hashed(rows)
+            real = words != GAP
+            at = np.flatnonzero(real & may_hold(shared.value, runs(words, np.arange(len(words)), 1, langs)))
+            yield related(rows, sizes, words, at, 1, np.add.reduceat(real, np.cumsum(sizes) - sizes, dtype=np.int64))
 
     return texts.mapInPandas(read, RELATION)
 
 
-def flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch of the relation as one list: words, whether a phrase begins there,
-    and a number for each word's language."""
-    words = np.concatenate(rows["words"].to_numpy()).view(np.uint64)
-    langs = pd.util.hash_array(rows["lang"].to_numpy(dtype=object), categorize=False)
-    return words, np.concatenate(rows["begins"].to_numpy()).astype(bool), np.repeat(langs, rows["words"].map(len))
+def joined(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, languages and numbers of words of some rows of the relation, and
+    where phrases one word longer begin."""
+    words = np.frombuffer(b"".join(rows["words"]), np.uint64)
+    begins = np.frombuffer(b"".join(rows["begins"]), bool)
+    sizes = np.array([len(x) for x in rows["begins"]])
+    return words, np.repeat(lang_hashes(rows), sizes), sizes, np.flatnonzero(begins[:-1] & begins[1:])
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the bytes of their differences, first bytes together,
+    which the shuffle compresses well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def joined(begins: np.ndarray, size: int) -> np.ndarray:
-    """Where phrases of ``size`` words begin, from where those one word shorter do."""
-    return np.flatnonzero(begins if size == 1 else begins[:-1] & begins[1:])
+def unpacked(keys: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(keys, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def counted(relation: DataFrame, size: int, least: int) -> DataFrame:
-    """``key`` and ``f`` of the phrases of ``size`` words that occur ``least`` times."""
+def counted(relation: DataFrame, size: int, least: int, slots: int) -> DataFrame:
+    """``key`` and ``f`` of the phrases of ``size`` words that occur ``least``
+    times, from the relation for phrases one word shorter.
+
+    Keys are hashes, so ranges of them are slots of even size.
+    """
+    bounds = np.array([i * 2**64 // slots for i in range(slots)], np.uint64)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in portions(batches, "words"):
-            words, begins, langs = flat(rows)
-            at = joined(begins, size)
-            key, n = np.unique(runs(words, at, size, langs[at]), return_counts=True)
-            yield pd.DataFrame({"key": key.view(np.int64), "f": n})
+        for rows in portions(batches, "begins", SLOT):
+            words, langs, _, at = joined(rows)
+            keys, n = np.unique(runs(words, at, size, langs[at]), return_counts=True)
+            ends = np.r_[np.searchsorted(keys, bounds), len(keys)]
+            some = np.flatnonzero(ends[1:] > ends[:-1])
+            parts = [(slot, packed(keys[ends[slot]:ends[slot + 1]]), n[ends[slot]:ends[slot + 1]].astype(np.int32).tobytes())
+                     for slot in some.tolist()]
+            yield pd.DataFrame(parts, columns=["slot", "keys", "n"])
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        keys, at = np.unique(np.concatenate([unpacked(x) for x in parts["keys"]]), return_inverse=True)
+        f = np.bincount(at, np.frombuffer(b"".join(parts["n"]), np.int32)).astype(np.int64)
+        return pd.DataFrame({"key": keys.view(np.int64)[f >= least], "f": f[f >= least]})
 
-    return relation.mapInPandas(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    return relation.mapInPandas(count, "slot int, keys binary, n binary").groupBy("slot").applyInPandas(add, "key long, f long")
 
 
 def thinned(relation: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
-    """The relation for phrases of ``size`` words, from the one for phrases one
-    word shorter.  Only phrases in the bit table ``frequent`` stay, and words
-    that are in none of them go."""
+    """The relation for the phrases of ``size`` words in the bit table
+    ``frequent``, from the one for phrases one word shorter."""
     shared = relation.sparkSession.sparkContext.broadcast(frequent)
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in portions(batches, "words"):
-            words, begins, langs = flat(rows)
-            at = joined(begins, size)
+        for rows in portions(batches, "begins", SLOT):
+            words, langs, sizes, at = joined(rows)
             at = at[may_hold(shared.value, runs(words, at, size, langs[at]))]
-            begins, used = np.zeros(len(words), bool), np.zeros(len(words), bool)
-            begins[at] = True
-            for i in range(size):
-                used[at + i] = True
-            left = used | np.r_[False, used[:-1]]  # with one gap after each run of words
-            ends = np.cumsum(np.r_[0, left])[np.cumsum(rows["words"].map(len))]
-            words = np.where(used, words, GAP)[left]
-            yield pd.DataFrame({"lang": rows["lang"], "words": np.split(words.view(np.int64), ends[:-1]),
-                                "begins": np.split(begins[left], ends[:-1])})
+            yield related(rows, sizes, words, at, size, rows["n"].to_numpy())
 
-    return relation.mapInPandas(thin, RELATION).where(F.size("words") > 0)
+    return relation.mapInPandas(thin, RELATION).where(F.octet_length("words") > 0)
 
 
 def named(relation: DataFrame, size: int) -> DataFrame:
-    """``key``, ``lang`` and ``words`` (hashes) of the phrases in the relation."""
+    """``key`` and ``words`` (their own keys) of the phrases in the relation."""
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in portions(batches, "words"):
-            words, begins, langs = flat(rows)
-            at = np.flatnonzero(begins)
+        for rows in portions(batches, "begins", SLOT):
+            words, langs, _, _ = joined(rows)
+            at = np.flatnonzero(np.frombuffer(b"".join(rows["begins"]), bool))
             key, one = np.unique(runs(words, at, size, langs[at]), return_index=True)
-            text = np.repeat(np.arange(len(rows)), rows["words"].map(len))[at[one]]
-            yield pd.DataFrame({"key": key.view(np.int64), "lang": rows["lang"].to_numpy()[text],
-                                "words": list(words.view(np.int64)[at[one][:, None] + np.arange(size)])})
-
-    return relation.mapInPandas(name, "key long, lang string, words array<long>").dropDuplicates(["key"])
-
+            at = at[one]
+            each = np.column_stack([runs(words, at + i, 1, langs[at]) for i in range(size)]).view(np.int64)
+            yield pd.DataFrame({"key": key.view(np.int64), **{f"w{i}": each[:, i] for i in range(size)}})
 
-def spelt(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """``word`` (a hash) and ``spelling`` of each of ``words``, found in the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(bit_table(words))
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in portions(batches, "text"):
-            spelling, hashes, _ = hashed(rows["text"])
-            word, one = np.unique(hashes, return_index=True)
-            some = may_hold(shared.value, word) & (word != GAP)
-            yield pd.DataFrame({"word": word[some].view(np.int64), "spelling": [w.decode() for w in spelling[one[some]]]})
-
-    return texts.mapInPandas(spell, "word long, spelling string").dropDuplicates(["word"])
+    schema = "key long, " + ", ".join(f"w{i} long" for i in range(size))
+    return relation.mapInPandas(name, schema).distinct().select("key", F.array(*[f"w{i}" for i in range(size)]).alias("words"))
 
 
-def frequent_phrases(texts: DataFrame, relation: DataFrame, longest: int, least: int) -> DataFrame:
+def frequent_phrases(relation: DataFrame, words: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``f`` of all phrases of one to
-    ``longest`` words that occur ``least`` times in their language."""
+    ``longest`` words that occur ``least`` times in their language.
+
+    ``words`` are the frequent words, and ``relation`` lists where they occur.
+    """
+    total = relation.agg(F.sum(F.octet_length("begins"))).first()[0] or 0
     found = []
-    for size in range(1, longest + 1):
-        often = stored(counted(relation, size, least))
-        relation = stored(thinned(relation, size, bit_table(often.select("key"))))
-        found.append(stored(often.join(named(relation, size), "key").select("lang", "words", "f")))
-    every = found[0]
+    for size in range(2, longest + 1):
+        often = stored(counted(relation, size, least, slots=total // SLOT + 1))
+        relation = stored(thinned(relation, size, bit_table(often.select("key"))), compression="zstd")
+        found.append(stored(often.join(named(relation, size), "key").select("key", "words", "f")))
+    longer = found[0]
     for more in found[1:]:
-        every = every.union(more)
-    words = stored(spelt(texts, found[0].select(F.col("words")[0]).distinct()))
-    place = F.struct("at", "spelling")
-    return stored(every.select("lang", "words", "f", F.posexplode("words").alias("at", "word")).join(words, "word")
-                  .groupBy("lang", "words").agg(F.array_sort(F.collect_list(place))["spelling"].alias("parts"), F.first("f").alias("f"))
-                  .select("lang", F.array_join("parts", " ").alias("phrase"), F.size("parts").alias("size"), "f"))
+        longer = longer.union(more)
+    place = F.struct("at", "phrase")
+    spelt = (longer.select("key", "f", F.posexplode("words").alias("at", "word"))
+             .join(words.select(F.col("key").alias("word"), "lang", "phrase"), "word")
+             .groupBy("key", "lang", "f").agg(F.array_sort(F.collect_list(place))["phrase"].alias("parts"))
+             .select("lang", F.array_join("parts", " ").alias("phrase"), F.size("parts").alias("size"), "f"))
+    return stored(words.select("lang", "phrase", F.lit(1).alias("size"), "f").union(spelt))
 
 
 def words_of(phrase: Column, first: Column, n: Column) -> Column:
@@ -180,9 +223,11 @@ def collocations(documents: DataFrame, longest: int = 4, least: int = 30, inside
     time.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    relation = stored(occurrences(texts))
-    totals = relation.groupBy("lang").agg(F.sum(F.size(F.array_remove("words", int(GAP)))).alias("n"))
-    every = frequent_phrases(texts, relation, longest, least)
+    words = stored(frequent_words(texts, least))
+    relation = stored(occurrences(texts, bit_table(words.select("key"))), compression="zstd")
+    totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
+    every = frequent_phrases(relation, words, longest, least)
+
     longer = every.where("size > 1")
 
     part = every.select("lang", "phrase", "f")

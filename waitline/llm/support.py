@@ -15,8 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a table in the shared folder and read back.
+def stored(df: DataFrame, **options: str) -> DataFrame:
+    """``df`` written as a table in the shared folder, with the writer's
+    ``options``, and read back.
 
     Later steps read the files, so a lost executor costs no recomputation of
     what led up to them.  The table stays in the job's shared folder until
@@ -24,7 +25,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     root = checkpoint_root(df.sparkSession).rstrip("/")
     path = f"{root}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
