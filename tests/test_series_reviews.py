@@ -126,3 +126,30 @@ def test_two_windows_under_one_key_are_an_error(spark):
     with pytest.raises(Exception, match="two windows"):
         hours_batch(frame(("04:00", "10:00"), ("12:00", "20:00"))).collect()
     assert hours_batch(frame()).count() == 0
+
+
+def test_drafted_hours_follow_the_waits(spark):
+    from waitline.operators import hours_draft
+
+    rng = random.Random(4)
+    start = dt.datetime(2025, 6, 1, 7)  # a Sunday, midnight in Phoenix
+    table = []
+    for n in range(7 * 48):
+        slot, at = n % 48, start + dt.timedelta(minutes=30 * n)
+        split = 5 if slot < 3 or 10 <= slot < 20 or slot >= 30 else rng.choice([0, None])
+        if n // 48 < 2:  # Sunday and Monday; other days have no rows
+            table += [(*reading("PHX", "north", at, split)[:9], 7 if slot != 9 else 0, 0)]
+            table += [reading("PHX", "Rare", at, w) for w in ((0, 0, 0, 9) if slot == 4 else (0, 0, 9))]
+    table += [reading("PHX", None, start, 5)]
+    got = hours_draft.draft_hours_batch(spark.createDataFrame(table, schemas.READINGS), entry_ts="2025-07-01 00:00:00").collect()
+    assert len({(r["checkpoint"], r["window_seq"]) for r in got}) == len(got)
+    hm = lambda t: t and (t.day, t.strftime("%H:%M"))
+    windows = {(r["checkpoint"], r["day_of_week"], hm(r["open_time_gen"]), hm(r["close_time_gen"]),
+                hm(r["open_time_prechk"]), hm(r["close_time_prechk"]), r["open_time_clear"]) for r in got}
+    whole = ((1, "00:00"), (2, "00:00"))
+    want = {(c, d, *(whole + (None, None) if lane == "gen" else (None, None) + whole), None)
+            for c, lane in (("NORTH", "gen"), ("NORTH", "pre"), ("RARE", "gen")) for d in ("Tue", "Wed", "Thu", "Fri", "Sat")}
+    for d in ("Sun", "Mon"):
+        want |= {("NORTH", d, (1, "05:00"), (1, "10:00"), None, None, None), ("NORTH", d, (1, "15:00"), (2, "01:30"), None, None, None),
+                 ("NORTH", d, None, None, (1, "05:00"), (2, "04:30"), None), ("RARE", d, (1, "02:30"), (2, "02:00"), None, None, None)}
+    assert windows == want

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitline import schemas
 from waitline.feeds import normalize
-from waitline.operators import audits, gaps, landing, operations, profile_review, quality, twins
+from waitline.operators import audits, gaps, hours_draft, landing, operations, profile_review, quality, twins
 from waitline.operators import diagnostics as diag
 from waitline.operators import schedule as sched
 from waitline.session import configure, new_work_dir
@@ -42,6 +42,11 @@ def activity_summary(spark, root, since=None):
     return diag.activity_summary(_readings(spark, root), since)
 
 
+def draft_hours_batch(spark, root, entry_ts="2026-03-01 00:00:00"):
+    """The next opening-hours batch as the readings suggest it, to be reviewed."""
+    return hours_draft.draft_hours_batch(_readings(spark, root), entry_ts=entry_ts)
+
+
 def landing_delay(spark, root):
     configure(spark)
     return landing.landing_delay(tables.read_table(spark, root, "landings"), tables.read_table(spark, root, "payloads"))
