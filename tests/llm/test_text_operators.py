@@ -211,6 +211,17 @@ def test_standard_notice_of_each_licence(spark):
         "CC-BY-NC-4.0": "licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.",
         "CC-BY-SA-4.0": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "CC-BY-4.0": "licensed under Creative Commons Attribution 4.0 International",
+        "BSD-4-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. "
+                        "2. Redistributions in binary form must reproduce the above copyright notice. 3. All advertising materials "
+                        "mentioning features or use of this software must display the following acknowledgement:",
+        "Zlib": "This software is provided 'as-is', without any express or implied warranty. 1. The origin of this software must not be "
+                "misrepresented;",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "CC0-1.0": "The person who associated a work with this deed has dedicated the work to the public domain",
+        "CC-BY-ND-4.0": "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "CC-BY-NC-ND-4.0": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "CC-BY-NC-SA-4.0": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
         "Unlicense": "This is free and unencumbered software released into the public domain.",
         "all rights reserved": "All rights reserved."}
     assert set(notices) == {name for _, name in licenses.RULES}
@@ -219,6 +230,16 @@ def test_standard_notice_of_each_licence(spark):
     assert {x["name"]: (x["r"]["licences"], x["r"]["unexplained"]) for x in found} == {name: ([name], []) for name in notices}
 
 
+def test_tags_and_short_names(spark):
+    tags = sorted({name for _, name in licenses.RULES} - {"all rights reserved"})
+    rows = [(f"# SPDX-License-Identifier: {name}", name) for name in tags]
+    rows += [("# SPDX-License-Identifier: GPL-2.0", "GPL-2.0-only"), ("Licensed under the GPLv3", "GPL-3.0-only"),
+             ("licensed under the terms of the MIT license", "MIT")]
+    found = spark.createDataFrame(rows, "text string, name string").select(
+        "text", "name", licenses.licences(licenses.sentences(F.col("text"))).alias("r")).collect()
+    assert {x["text"]: x["r"]["licences"] for x in found} == {text: [name] for text, name in rows}
+
+
 def test_known_sentences_are_found_however_they_wrap(spark):
     rows = [(s.replace(" ", gap).upper(), name) for s, name in licenses.SENTENCES.items() for gap in ("\n * ", "  ", "\u00a0")]
     found = spark.createDataFrame(rows, "text string, name string").select(

@@ -31,8 +31,26 @@ def gnu_notices(licence: str, name: str, version: str) -> dict[str, str]:
     return {s: f"{licence}_named" for s in this} | {f"{s} {end}": f"{licence}_or_later" for s in this + either for end in later}
 
 
+#: Short names of licences, as in SPDX tags: an identifier for each.
+TAGS = {
+    "mit": "MIT_named", "apache 2 0": "Apache2_named", "isc": "ISC_named", "mpl 2 0": "MPL2_named", "unlicense": "Unlicense_named",
+    "bsd 2 clause": "BSD2_named", "bsd 3 clause": "BSD3_named", "bsd 4 clause": "BSD4_named",
+    "cc0 1 0": "CC0_named", "epl 2 0": "EPL2_named", "zlib": "Zlib_named",
+    "cc by 4 0": "CC_BY_named", "cc by sa 4 0": "CC_BY_SA_named", "cc by nc 4 0": "CC_BY_NC_named",
+    "cc by nd 4 0": "CC_BY_ND_named", "cc by nc nd 4 0": "CC_BY_NC_ND_named", "cc by nc sa 4 0": "CC_BY_NC_SA_named",
+    **{f"{short} {version}{end}": f"{name}_{'or_later' if end == ' or later' else 'named'}"
+       for short, version, name in (("gpl", "2 0", "GPL2"), ("gpl", "3 0", "GPL3"), ("lgpl", "2 0", "LGPL2"), ("lgpl", "2 1", "LGPL2_1"),
+                                    ("lgpl", "3 0", "LGPL3"), ("agpl", "3 0", "AGPL3"))
+       for end in ("", " only", " or later")},
+}
+#: Names that people write in a sentence.
+SPOKEN = {"mit license": "MIT_named", "gplv2": "GPL2_named", "gplv3": "GPL3_named", "lgplv3": "LGPL3_named", "agplv3": "AGPL3_named",
+          "zlib license": "Zlib_named", "eclipse public license 2 0": "EPL2_named", "eclipse public license v 2 0": "EPL2_named"}
+
 #: Known sentences, normalised: an identifier for each.
 SENTENCES = {
+    **{f"spdx license identifier {tag}": name for tag, name in TAGS.items()},
+    **{f"{start} the {spoken}": name for start in ("licensed under", "released under", "under the terms of") for spoken, name in SPOKEN.items()},
     "released under the mit license": "MIT_named",
     "licensed under the mit license": "MIT_named",
     "distributed under the mit license": "MIT_named",
@@ -48,6 +66,11 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "BSD_grant",
     "redistributions of source code must retain the above copyright notice": "BSD_source",
     "redistributions in binary form must reproduce the above copyright notice": "BSD_binary",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "BSD_advert",
+    "the person who associated a work with this deed has dedicated the work to the public domain": "CC0_named",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0": "EPL2_named",
+    "this software is provided as is without any express or implied warranty": "Zlib_as_is",
+    "the origin of this software must not be misrepresented": "Zlib_origin",
     "may be used to endorse or promote products derived from this software without specific prior written permission": "BSD_endorse",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "ISC_grant",
     "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted": "ISC_grant",
@@ -56,7 +79,9 @@ SENTENCES = {
     "licensed under cc by sa 4 0": "CC_BY_SA_named",
     "licensed under cc by nc 4 0": "CC_BY_NC_named",
     **{f"licensed under {article}creative commons attribution {kind}4 0 international": name for article in ("a ", "the ", "")
-       for kind, name in (("", "CC_BY_named"), ("sharealike ", "CC_BY_SA_named"), ("noncommercial ", "CC_BY_NC_named"))},
+       for kind, name in (("", "CC_BY_named"), ("sharealike ", "CC_BY_SA_named"), ("noncommercial ", "CC_BY_NC_named"),
+                          ("noderivatives ", "CC_BY_ND_named"), ("noncommercial noderivatives ", "CC_BY_NC_ND_named"),
+                          ("noncommercial sharealike ", "CC_BY_NC_SA_named"))},
     "this is free and unencumbered software released into the public domain": "Unlicense_named",
     "all rights reserved": "reserved",
 }
@@ -66,9 +91,18 @@ RULES = (
     ("Apache2_named,(Apache_comply,)?(Apache_copy,)?(Apache_as_is,)?", "Apache-2.0"),
     ("(MIT_named,)?MIT_grant,MIT_notice,(no_warranty,)?", "MIT"),
     ("MIT_named,", "MIT"),
-    ("(reserved,)?BSD_grant,BSD_source,BSD_binary,BSD_endorse,", "BSD-3-Clause"),
+    ("(BSD4_named,)?(reserved,)?BSD_grant,BSD_source,BSD_binary,BSD_advert,(BSD_endorse,)?", "BSD-4-Clause"),
+    ("BSD4_named,", "BSD-4-Clause"),
+    ("(BSD3_named,)?(reserved,)?BSD_grant,BSD_source,BSD_binary,BSD_endorse,", "BSD-3-Clause"),
+    ("BSD3_named,", "BSD-3-Clause"),
+    ("BSD2_named,", "BSD-2-Clause"),
     ("(reserved,)?BSD_grant,BSD_source,(BSD_binary,)?", "BSD-2-Clause"),
-    ("ISC_grant,(no_warranty,)?", "ISC"),
+    ("(ISC_named,)?ISC_grant,(no_warranty,)?", "ISC"),
+    ("ISC_named,", "ISC"),
+    ("(Zlib_named,)?(Zlib_as_is,)?Zlib_origin,", "Zlib"),
+    ("Zlib_named,", "Zlib"),
+    ("(EPL2_named,)+", "EPL-2.0"),
+    ("(CC0_named,)+", "CC0-1.0"),
     ("GPL3_or_later,", "GPL-3.0-or-later"),
     ("GPL2_or_later,", "GPL-2.0-or-later"),
     ("GPL3_named,", "GPL-3.0-only"),
@@ -82,6 +116,9 @@ RULES = (
     ("AGPL3_or_later,", "AGPL-3.0-or-later"),
     ("AGPL3_named,", "AGPL-3.0-only"),
     ("MPL2_named,", "MPL-2.0"),
+    ("CC_BY_NC_ND_named,", "CC-BY-NC-ND-4.0"),
+    ("CC_BY_NC_SA_named,", "CC-BY-NC-SA-4.0"),
+    ("CC_BY_ND_named,", "CC-BY-ND-4.0"),
     ("CC_BY_NC_named,", "CC-BY-NC-4.0"),
     ("CC_BY_SA_named,", "CC-BY-SA-4.0"),
     ("CC_BY_named,", "CC-BY-4.0"),
@@ -91,7 +128,7 @@ RULES = (
 #: What stands between words.
 GAP = r"[^\p{L}\p{N}]+"
 #: Any known sentence has one of these words.
-HINT = rf"(?i)licen[sc]e|permission|redistribution|warranty|public{GAP}domain|all{GAP}rights"
+HINT = rf"(?i)licen[sc]e|gplv|permission|redistribution|warranty|public{GAP}domain|all{GAP}(?:rights|advertising)|misrepresented"
 
 
 def sentences(text: Column) -> Column:
