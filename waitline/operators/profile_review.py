@@ -19,7 +19,7 @@ from waitline.sources.tables import max_value
 PROFILE_KEY = ["airport", "checkpoint", "weekday", "bucket_time"]
 
 
-def _same_key(left: DataFrame, right: DataFrame, prefix: str):
+def same_key(left: DataFrame, right: DataFrame, prefix: str):
     """NULL-safe equality on the profile's key; ``right`` has prefixed names."""
     on = F.lit(True)
     for k in PROFILE_KEY:
@@ -54,7 +54,7 @@ def backtest_profile(readings: DataFrame, hours: DataFrame, test_days: int = 28)
 
     told = profile.where(F.col("avg_time_std").isNotNull()).select(
         *[F.col(k).alias(f"_p_{k}") for k in PROFILE_KEY], "avg_time_std", "max_time_std")
-    both = waits.join(told, _same_key(waits, told, "_p_"), "left")
+    both = waits.join(told, same_key(waits, told, "_p_"), "left")
     hit = F.col("avg_time_std").isNotNull()
     error = F.col("wait_time") - F.col("avg_time_std")
     out = both.groupBy("airport").agg(
@@ -79,7 +79,7 @@ def preview_hours_change(readings: DataFrame, hours: DataFrame, days: int = 365)
     old = summary.profile_under(seconds, latest_hours(earlier_hours(hours)))
     fields = [c for c in schemas.SUMMARY_COLUMNS if c not in PROFILE_KEY]
     old = old.select(*[F.col(c).alias(f"_o_{c}") for c in schemas.SUMMARY_COLUMNS])
-    both = new.join(old, _same_key(new, old, "_o_"))
+    both = new.join(old, same_key(new, old, "_o_"))
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_o_{f}").cast("double").alias("old_value"),
                                F.col(f).cast("double").alias("new_value")) for f in fields])
     changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waitline import schemas
 from waitline.functions.rows import with_row_index
-from waitline.operators import history, reconcile, repair
+from waitline.operators import history, poll_labels, reconcile, repair
 from waitline.operators import schedule as sched
 from waitline.session import configure, new_work_dir
 from waitline.sources import airports, sinks, tables
@@ -85,6 +85,23 @@ def relabel_by_position(spark: SparkSession, root: str, airport: str = DEN_COLLA
     return _write_readings(spark, out, _target(spark, "relabel", "readings", target))
 
 
+def label_incomplete_polls(spark: SparkSession, root: str, airport: str = DEN_COLLAPSED[0],
+                           name: str = DEN_COLLAPSED[1], labels=DEN_COLLAPSED[2],
+                           certainty: float = 0.95, target: str | None = None) -> DataFrame:
+    """Split a collapsed checkpoint as :func:`relabel_by_position` does, and also
+    name the rows of polls with missing rows, by the series that they continue.
+    Doubtful polls keep the collapsed name."""
+    configure(spark)
+    r = tables.readings(spark, root)
+    hit = F.coalesce((F.col("airport") == airport) & (F.col("checkpoint") == name), F.lit(False))
+    staged = os.path.join(new_work_dir(spark, "polls"), "polls.parquet")
+    sinks.replace_table(poll_labels.numbered_polls(with_row_index(r.where(hit), "_arrival"), "_arrival"), staged)
+    labelled, report = poll_labels.label_incomplete_polls(spark.read.parquet(staged), labels, certainty)
+    log.info("labels: %s", report.first().asDict())
+    out = r.where(~hit).unionByName(labelled.select(*r.columns))
+    return _write_readings(spark, out, _target(spark, "labels", "readings", target))
+
+
 DEFAULT_REMAP_RULES = [
     ("IAH", "IAH Terminal A", "IAH", "IAH Terminal A South", None, None),
     ("DEN", "East Security ", "DEN", "East Security", None, None),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitline import schemas
 from waitline.feeds import normalize
-from waitline.operators import audits, gaps, hours_draft, landing, operations, profile_review, quality, twins
+from waitline.operators import audits, forecasts, gaps, hours_draft, landing, operations, profile_review, quality, twins
 from waitline.operators import diagnostics as diag
 from waitline.operators import schedule as sched
 from waitline.session import configure, new_work_dir
@@ -126,6 +126,14 @@ def backtest_profile(spark, root, test_days: int = 28):
     return profile_review.backtest_profile(_readings(spark, root), tables.hours(spark, root), test_days)
 
 
+def forecast_waits(spark, root, test_days: int = 28, store: str | None = None):
+    """Forecast the waits of the last ``test_days`` dates from the readings before
+    them.  What was learned stays in the new folder ``store``, and
+    :func:`operators.forecasts.forecast` applies it to later weeks."""
+    return forecasts.forecast_waits(_readings(spark, root), tables.hours(spark, root),
+                                    store or new_work_dir(spark, "forecast"), test_days)
+
+
 def preview_hours_change(spark, root, days: int = 365):
     return profile_review.preview_hours_change(_readings(spark, root), tables.hours(spark, root), days)
 
