@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from waitline import schemas
 from waitline.operators import gaps
@@ -96,6 +97,22 @@ def test_late_rows_withdraw_an_alert(spark, work_dir):
     assert jobs.stream_stall_alerts(spark, src, out, cp).count() == 2
 
 
+def test_alerts_of_disordered_files_equal_those_of_sorted_times(spark, work_dir):
+    rng = random.Random(3)
+    at = lambda a, m: (a, T(2025, 3, 1) + dt.timedelta(minutes=m, seconds=rng.randrange(60)))
+    rows = [at(a, rng.randrange(1300)) for a in ("JFK", "EWR") for _ in range(90)] * 2 + [("LGA", T(2025, 3, 1)), ("LGA", None)]
+    rows += [("SEA", T(2025, 3, 1, 10, m)) for m in (0, 20, 40)]  # exactly as long as allowed
+    rng.shuffle(rows)
+    src, out, cp = (os.path.join(work_dir, name) for name in ("readings", "alerts", "checkpoint"))
+    for n in range(3):
+        spark.createDataFrame([(a, t) for a, t in rows[n::3]], "airport string, datetime timestamp_ntz").coalesce(
+            1).write.parquet(os.path.join(src, f"part={n}"))
+        got = jobs.stream_stall_alerts(spark, src, out, cp)
+        so_far = sorted({r for i in range(n + 1) for r in rows[i::3] if r[1]})
+        assert sorted(tuple(r) for r in got.collect()) == [
+            (a, t, u) for (a, t), (b, u) in zip(so_far, so_far[1:]) if a == b and u - t > dt.timedelta(minutes=20)]
+
+
 def test_a_payload_in_two_rows_waits_for_both_and_is_logged_once(spark, work_dir):
     t1, t2, t3 = T(2025, 3, 1, 15, 0), T(2025, 3, 1, 15, 5), T(2025, 3, 1, 15, 10)
     keys = spark.createDataFrame([("PHL", "1", 1, "Terminal F", "standard")], schemas.FEED_KEYS)

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from waitline import schemas
 from waitline.feeds import normalize
-from waitline.functions.clock import epoch_seconds
-from waitline.operators import gaps, reconcile
-from waitline.operators.joins import small_side
+from waitline.operators import reconcile
 from waitline.operators.landing import completed
 from waitline.plans.ingest import ingest, quarantine
-from waitline.session import configure
+from waitline.session import configure, ship_package
 from waitline.sources import sinks, tables
+from waitline.streaming import stalls
 
 ALERT_SCHEMA = "airport string, last_seen timestamp_ntz, resumed_at timestamp_ntz, settled boolean"
-STATE_SCHEMA = "airport string, datetime timestamp_ntz, settled boolean"
 
 
 def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool = True,
@@ -54,74 +52,40 @@ def _latest_version(spark: SparkSession, folder: str, before: int, schema) -> Da
 
 # --- stall alerts ------------------------------------------------------------
 
-def stall_alerts_batch(batch: DataFrame, state: DataFrame | None, minutes: int = 20,
-                       late_minutes: int = 1440):
-    """Alerts and new state for one micro-batch.
-
-    The state keeps each airport's poll times of the last ``late_minutes`` and
-    the one before them.  That one is settled: everything up to it is final, and
-    times at or before it are too late to count.  A pair of consecutive times
-    more than ``minutes`` apart is an alert, final once it ends by the new
-    settled time; until then a late row may still withdraw it.
-    """
-    times = batch.where(F.col("datetime").isNotNull()).select("airport", "datetime")
-    if state is not None:
-        s = state.where("settled").select(F.col("airport").alias("_sa"), F.col("datetime").alias("_last"))
-        times = times.join(small_side(s), F.col("airport") == F.col("_sa"), "left").where(
-            F.col("_last").isNull() | (F.col("datetime") > F.col("_last"))).select("airport", "datetime")
-        times = times.unionByName(state.select("airport", "datetime"))
-    times = times.distinct()
-    newest = times.groupBy(F.col("airport").alias("_na")).agg(F.max("datetime").alias("_newest"))
-    old = F.col("datetime") <= F.timestamp_add("MINUTE", F.lit(-late_minutes), F.col("_newest"))
-    border = small_side(times.join(small_side(newest), F.col("airport") == F.col("_na")).groupBy(
-        F.col("airport").alias("_ba")).agg(F.max(F.when(old, F.col("datetime"))).alias("_border")))
-    t = times.select("airport", F.col("datetime").alias("_t")).withColumn("_day", F.to_date("_t"))
-    pairs = gaps.consecutive_pairs(t, ("airport",))
-    alerts = pairs.where(epoch_seconds("later") - epoch_seconds("earlier") > minutes * 60)
-    alerts = alerts.join(border, F.col("airport") == F.col("_ba")).select(
-        "airport", F.col("earlier").alias("last_seen"), F.col("later").alias("resumed_at"),
-        F.coalesce(F.col("later") <= F.col("_border"), F.lit(False)).alias("settled"))
-    new_state = times.join(border, F.col("airport") == F.col("_ba")).where(
-        F.col("_border").isNull() | (F.col("datetime") >= F.col("_border"))).select(
-        "airport", "datetime", F.col("datetime").eqNullSafe(F.col("_border")).alias("settled"))
-    return alerts, new_state
-
-
 def stream_stall_alerts(spark: SparkSession, readings_path: str, alerts_dir: str,
                         checkpoint_dir: str, minutes: int = 20,
                         available_now: bool = True, late_minutes: int = 1440) -> DataFrame:
     """Alert when an airport is silent for more than ``minutes``.
 
     Rows up to ``late_minutes`` behind their airport's newest give the same
-    alerts as if they had come in time.  Each batch's alerts go to
-    ``alerts_dir/alerts/batch=N`` and its state to ``alerts_dir/state/batch=N``,
-    both overwritten on a replay of batch N, so the alert table never holds a
-    duplicate.  Returns the alert table after the stream has drained.
+    alerts as if they had come in time.  What is known of each airport is in the
+    stream's own state, in ``checkpoint_dir``.  Each batch's alerts go to
+    ``alerts_dir/alerts/batch=N``, overwritten on a replay of batch N, so the
+    alert table never holds a duplicate.  Returns the alert table after the
+    stream has drained.
     """
     configure(spark)
-    alert_root, state_root = os.path.join(alerts_dir, "alerts"), os.path.join(alerts_dir, "state")
+    root = os.path.join(alerts_dir, "alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = _latest_version(spark, state_root, batch_id, STATE_SCHEMA)
-        alerts, new_state = stall_alerts_batch(batch, state, minutes, late_minutes)
-        alerts.write.mode("overwrite").parquet(os.path.join(alert_root, f"batch={batch_id}"))
-        new_state.write.mode("overwrite").parquet(os.path.join(state_root, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id}"))
 
-    _run(tables.stream_table(spark, readings_path, schemas.READINGS), handle, checkpoint_dir,
-         available_now)
+    ship_package(spark)
+    readings = tables.stream_table(spark, readings_path, schemas.READINGS)
+    _run(stalls.silences(readings, minutes, late_minutes), handle, checkpoint_dir, available_now)
     return read_alerts(spark, alerts_dir)
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    """Final alerts of every batch and those of the newest batch that may change."""
+    """The final alerts, and of those that may change each airport's newest."""
     root = os.path.join(alerts_dir, "alerts")
-    batches = _batches(spark, root)
-    if not batches:
-        out = spark.createDataFrame([], ALERT_SCHEMA)
-    else:
-        out = spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(root).where(
-            F.col("settled") | (F.col("batch") == max(batches)))
-    return out.select("airport", "last_seen", "resumed_at")
+    if not _batches(spark, root):
+        return spark.createDataFrame([], ALERT_SCHEMA).select("airport", "last_seen", "resumed_at")
+    told = spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(root)
+    newest = told.groupBy("airport").agg(F.max("batch").alias("newest"))
+    return told.join(newest, "airport").where(
+        (F.col("last_seen") < F.col("resumed_at")) & (F.col("settled") | (F.col("batch") == F.col("newest")))).select(
+        "airport", "last_seen", "resumed_at")
 
 
 # --- replica catch-up ------------------------------------------------------------
