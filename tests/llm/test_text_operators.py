@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -284,7 +285,7 @@ def test_split_uses_each_block_once():
 
 
 def test_shards_hold_groups_whole_and_are_even(spark, odd):
-    assert packing.best_fit([7, 6, 4, 3], 10) == [0, 1, 1, 0]
+    assert packing.best_fit([(7, 1), (6, 1), (4, 1), (3, 1)], 10) == [(7, 1, 0), (6, 1, 1), (4, 1, 1), (3, 1, 0)]
     rng = random.Random(8)
     df = docs(spark, [(i, words(rng, rng.randrange(1, 60), 40 if i % 9 else 1), "en", "a") for i in range(800)])
     rows = packing.pack(df, shards=6).join(df.select("doc_id", "text"), "doc_id").collect()
@@ -298,6 +299,24 @@ def test_shards_hold_groups_whole_and_are_even(spark, odd):
     assert packing.pack(odd, capacity=1000).count() == 7 and packing.pack(odd.limit(0), shards=3).count() == 0
 
 
+def test_best_fit_by_size_equals_packing_one_by_one():
+    rng = random.Random(12)
+    for capacity in (50, 97, 400):
+        sizes = sorted((rng.randrange(1, 60) for _ in range(500)), reverse=True)
+        room, one_by_one = [], []
+        for size in sizes:
+            fits = [(left, at) for at, left in enumerate(room) if left >= size]
+            at = min(fits)[1] if fits else len(room)
+            if not fits:
+                room.append(max(capacity, size))
+            room[at] -= size
+            one_by_one.append((size, at))
+        runs = packing.best_fit(sorted(Counter(sizes).items(), reverse=True), capacity)
+        assert [(size, where) for size, n, where in runs for _ in range(n)] == one_by_one
+        shards = packing.into_shards(sorted(Counter(sizes).items(), reverse=True), 7)
+        assert {where for _, _, where in shards} == set(range(7)) and sum(n for _, n, _ in shards) == 500
+
+
 def test_quality_is_learnt_from_the_labels(spark):
     rng = random.Random(9)
     text = lambda good: " ".join(w + ("" if good else "###") for w in words(rng, 80).split())

@@ -1,9 +1,9 @@
 """Pack groups of documents into shards by best-fit decreasing.
 
 Groups of equal texts are never split.  The largest groups enter the fullest
-bin that still has room, one after the other, then ever smaller ones.  Groups
-too small to matter are bundled by hash first, so that the list of things to
-pack has a fixed bound, whatever the number of documents.
+bin that still has room, one after the other, then ever smaller ones.  Groups of
+one size are interchangeable, so the packing itself only needs to know how many
+there are of each size; which group goes where is settled by Spark.
 """
 
 from __future__ import annotations
@@ -15,49 +15,67 @@ from pyspark.sql import functions as F
 
 from waitline.llm.support import stored
 
-#: A group is packed by itself if it has more than this part of a shard; the
-#: smaller ones form as many bundles for each shard.
-GRAIN = 1000
+#: Bins of up to so many runs of groups are broadcast; they take about 40 MB.
+BROADCAST_RUNS = 1_000_000
 
 
-def best_fit(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of each size; ``sizes`` fall.  A size above the capacity gets a
-    bin of its own."""
+def best_fit(sizes: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """Where groups go: ``(size, number of groups, bin)``, in order.
+
+    ``sizes`` holds each size with its number of groups, largest first.  A bin
+    that a group has entered is the tightest for the next one of that size too,
+    while it has room.  A size above the capacity gets a bin of its own.
+    """
     room: list[tuple[int, int]] = []  # of each bin with room left, sorted
     bins, out = 0, []
-    for size in sizes:
-        at = bisect_left(room, (size, -1))
-        if at < len(room):
-            left, where = room.pop(at)
-        else:
-            left, where, bins = max(capacity, size), bins, bins + 1
-        out.append(where)
-        if left > size:
-            insort(room, (left - size, where))
+    for size, groups in sizes:
+        while groups:
+            at = bisect_left(room, (size, -1))
+            if at < len(room):
+                left, where = room.pop(at)
+            else:
+                left, where, bins = max(capacity, size), bins, bins + 1
+            entering = min(groups, left // size) if size else groups
+            out.append((size, entering, where))
+            groups -= entering
+            if left > entering * size:
+                insort(room, (left - entering * size, where))
     return out
 
 
-def into_shards(sizes: list[int], shards: int) -> list[int]:
+def into_shards(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
     """Best fit with the smallest capacity, found by halving, that needs no more
     than ``shards`` bins."""
     if not sizes:
         return []
-    low = max(-(-sum(sizes) // shards), 1)
-    high = 2 * max(low, sizes[0])
+    low = max(-(-sum(size * n for size, n in sizes) // shards), 1)
+    # A new bin is opened only once all others hold more than the capacity less
+    # one group, here the average. So this capacity always does.
+    high = low + sizes[0][0]
     best = best_fit(sizes, high)
-    while max(best) >= shards:
-        high *= 2
-        best = best_fit(sizes, high)
     while low < high:
         middle = (low + high) // 2
         tried = best_fit(sizes, middle)
-        if max(tried) < shards:
+        if max(where for _, _, where in tried) < shards:
             best, high = tried, middle
         else:
             low = middle + 1
     return best
 
 
+def numbered(rows: DataFrame, group: str, order: list[str], name: str, strips: int) -> DataFrame:
+    """``rows`` with their number in their group as column ``name``, from 0
+    without gaps.  Rows are counted off within small strips of a group, and what
+    the strips before hold is added, so that no task sorts a whole group."""
+    rows = rows.withColumn("strip", F.pmod(F.xxhash64(*order), F.lit(strips)))
+    counts = rows.groupBy(group, "strip").agg(F.count("*").alias("n"))
+    before = counts.select(group, "strip", (F.sum("n").over(
+        Window.partitionBy(group).orderBy("strip")) - F.col("n")).alias("before"))
+    place = F.row_number().over(Window.partitionBy(group, "strip").orderBy(*order))
+    return rows.withColumn("place", place).join(before, [group, "strip"]).withColumn(
+        name, F.col("before") + F.col("place") - 1).drop("strip", "place", "before")
+
+
 def pack(documents: DataFrame, shards: int | None = None, capacity: int | None = None,
          overhead: int = 16, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Each document's ``size`` (bytes of its text plus ``overhead``),
@@ -67,6 +85,10 @@ def pack(documents: DataFrame, shards: int | None = None, capacity: int | None =
     for as few shards of that size as best fit finds.  Equal texts share a
     shard; a group larger than a shard makes that shard larger.  NULL texts
     have no bytes, count as equal to each other and have checksum NULL.
+    Repeated rows each get a slot, and an empty table gives an empty result.
+
+    The driver gets one row for each size that groups have.  As these differ,
+    they are at most the square root of twice all bytes, 250,000 for 30 GB.
     """
     if (shards is None) == (capacity is None):
         raise ValueError("give either shards or capacity")
@@ -75,34 +97,27 @@ def pack(documents: DataFrame, shards: int | None = None, capacity: int | None =
     docs = stored(documents.select(
         F.col(id_col), (F.coalesce(F.octet_length(text), F.lit(0)) + overhead).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("same")))
-    total, rows = docs.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    expected = shards or max(1, -(-total // capacity))
-    groups = docs.groupBy("same").agg(F.sum("size").alias("size"))
-    # At most GRAIN groups a shard are larger than this.
-    large = groups.where(F.col("size") > total / (expected * GRAIN))
-    large = [(r["same"], r["size"]) for r in large.collect()]
-    alone = spark.createDataFrame([(same,) for same, _ in large], "own long")
-    bundle = F.pmod(F.xxhash64("same"), F.lit(expected * GRAIN))
-    marked = docs.join(F.broadcast(alone), F.col("same") == F.col("own"), "left").withColumn(
-        "bundle", F.when(F.col("own").isNull(), bundle))
-    small = [(r["bundle"], r["size"]) for r in
-             marked.where("own is null").groupBy("bundle").agg(F.sum("size").alias("size")).collect()]
-    items = sorted([(size, same, None) for same, size in large] + [(size, None, b) for b, size in small],
-                   key=lambda x: (-x[0], x[1] is None, x[1] or 0, x[2] or 0))
-    sizes = [x[0] for x in items]
-    bins = into_shards(sizes, shards) if shards else best_fit(sizes, capacity)
-    where = spark.createDataFrame([(same, b, shard) for (_, same, b), shard in zip(items, bins)],
-                                  "in_own long, in_bundle long, shard int")
-    placed = marked.join(F.broadcast(where), F.col("own").eqNullSafe(F.col("in_own"))
-                         & F.col("bundle").eqNullSafe(F.col("in_bundle")))
-
-    # Slots: count off within small strips of a shard, and add what the
-    # strips before hold, so that no task sorts a whole shard.
-    strips = max(1, round((rows / expected) ** 0.5))
-    placed = placed.withColumn("strip", F.pmod(F.xxhash64(id_col, "text_crc32"), F.lit(strips)))
-    counts = placed.groupBy("shard", "strip").agg(F.count("*").alias("n"))
-    before = counts.select("shard", "strip", (F.sum("n").over(
-        Window.partitionBy("shard").orderBy("strip")) - F.col("n")).alias("before"))
-    place = F.row_number().over(Window.partitionBy("shard", "strip").orderBy(id_col, "text_crc32", "size"))
-    return (placed.join(before, ["shard", "strip"])
-            .select(id_col, "size", "text_crc32", "shard", (F.col("before") + place - 1).alias("slot")))
+    groups = stored(docs.groupBy("same").agg(F.sum("size").alias("group_size")))
+    sizes = sorted(((r["group_size"], r["n"]) for r in groups.groupBy("group_size").agg(F.count("*").alias("n")).collect()),
+                   reverse=True)
+    runs = into_shards(sizes, shards) if shards else best_fit(sizes, capacity)
+
+    # For each size, the shards that take its groups, and up to which number each does.
+    takers: dict[int, tuple[list[int], list[int]]] = {}
+    for size, n, shard in runs:
+        ends, where = takers.setdefault(size, ([], []))
+        ends.append(n + (ends[-1] if ends else 0))
+        where.append(shard)
+    taken = spark.createDataFrame([(size, *x) for size, x in takers.items()],
+                                  "group_size long, ends array<long>, shards array<int>")
+    if len(runs) <= BROADCAST_RUNS:
+        taken = F.broadcast(taken)
+    strips = lambda n: max(1, round(n ** 0.5))
+    ranked = numbered(groups, "group_size", ["same"], "nth", strips(sum(n for _, n in sizes)))
+    shard = F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("nth"))))
+    # Written first, so that Spark can split a text with very many copies in the join.
+    placed = stored(ranked.join(taken, "group_size").select("same", shard.alias("shard")))
+    packed = docs.join(placed, "same").drop("same")
+    bins = 1 + max((where for _, _, where in runs), default=0)
+    return numbered(packed, "shard", [id_col, "text_crc32", "size"], "slot", strips(docs.count() / bins)).select(
+        id_col, "size", "text_crc32", "shard", "slot")
