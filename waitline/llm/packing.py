@@ -9,8 +9,9 @@ there are of each size; which group goes where is settled by Spark.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitline.llm.support import stored
@@ -63,17 +64,18 @@ def into_shards(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, in
     return best
 
 
-def numbered(rows: DataFrame, group: str, order: list[str], name: str, strips: int) -> DataFrame:
-    """``rows`` with their number in their group as column ``name``, from 0
-    without gaps.  Rows are counted off within small strips of a group, and what
-    the strips before hold is added, so that no task sorts a whole group."""
-    rows = rows.withColumn("strip", F.pmod(F.xxhash64(*order), F.lit(strips)))
-    counts = rows.groupBy(group, "strip").agg(F.count("*").alias("n"))
-    before = counts.select(group, "strip", (F.sum("n").over(
-        Window.partitionBy(group).orderBy("strip")) - F.col("n")).alias("before"))
-    place = F.row_number().over(Window.partitionBy(group, "strip").orderBy(*order))
-    return rows.withColumn("place", place).join(before, [group, "strip"]).withColumn(
-        name, F.col("before") + F.col("place") - 1).drop("strip", "place", "before")
+def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """``rows``, written sorted by ``order``, with their number in it as column
+    ``name``, from 0.  No task sorts more than its range of the order."""
+    ordered = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "at", F.monotonically_increasing_id()))
+    # The id is the partition, followed by 33 bits for the row in it.
+    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND(2**33 - 1)
+    counts = sorted(ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect())
+    before = list(accumulate((n for _, n in counts), initial=0))
+    offsets = rows.sparkSession.createDataFrame([(p, x) for (p, _), x in zip(counts, before)], "part long, before long")
+    return ordered.join(F.broadcast(offsets), part == F.col("part")).withColumn(name, F.col("before") + row).drop(
+        "at", "part", "before")
 
 
 def pack(documents: DataFrame, shards: int | None = None, capacity: int | None = None,
@@ -102,22 +104,23 @@ def pack(documents: DataFrame, shards: int | None = None, capacity: int | None =
                    reverse=True)
     runs = into_shards(sizes, shards) if shards else best_fit(sizes, capacity)
 
-    # For each size, the shards that take its groups, and up to which number each does.
+    # For each size, the shards that take its groups, and up to which group each does.
     takers: dict[int, tuple[list[int], list[int]]] = {}
-    for size, n, shard in runs:
+    end = 0
+    for size, n, shard in reversed(runs):
         ends, where = takers.setdefault(size, ([], []))
-        ends.append(n + (ends[-1] if ends else 0))
+        end += n
+        ends.append(end)
         where.append(shard)
     taken = spark.createDataFrame([(size, *x) for size, x in takers.items()],
-                                  "group_size long, ends array<long>, shards array<int>")
+                                  "taken_size long, ends array<long>, shards array<int>")
     if len(runs) <= BROADCAST_RUNS:
         taken = F.broadcast(taken)
-    strips = lambda n: max(1, round(n ** 0.5))
-    ranked = numbered(groups, "group_size", ["same"], "nth", strips(sum(n for _, n in sizes)))
     shard = F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("nth"))))
-    # Written first, so that Spark can split a text with very many copies in the join.
-    placed = stored(ranked.join(taken, "group_size").select("same", shard.alias("shard")))
-    packed = docs.join(placed, "same").drop("same")
-    bins = 1 + max((where for _, _, where in runs), default=0)
-    return numbered(packed, "shard", [id_col, "text_crc32", "size"], "slot", strips(docs.count() / bins)).select(
-        id_col, "size", "text_crc32", "shard", "slot")
+    # Written first, so that Spark can split a text with very many copies in the next join.
+    placed = stored(numbered(groups, ["group_size", "same"], "nth").join(taken, F.col("group_size") == F.col("taken_size"))
+                    .select("same", shard.alias("shard")))
+    slots = numbered(docs.join(placed, "same").drop("same"), ["shard", id_col, "text_crc32", "size"], "nth")
+    first = slots.groupBy(F.col("shard").alias("of")).agg(F.min("nth").alias("first"))
+    return slots.join(F.broadcast(first), F.col("shard") == F.col("of")).select(
+        id_col, "size", "text_crc32", "shard", (F.col("nth") - F.col("first")).alias("slot"))
