@@ -55,6 +55,21 @@ def test_replica_catch_up_adds_each_missing_key_once(spark, work_dir):
                    ("JFK", T(2025, 3, 1, 10, 5))]
 
 
+def test_replica_catch_up_finds_keys_and_rows_with_odd_dates(spark, work_dir):
+    src, replica, cp = (os.path.join(work_dir, name) for name in ("src", "replica", "checkpoint"))
+    t, far = T(2025, 3, 1, 10, 0), dt.date(2024, 1, 1)
+    row = lambda a, at, day, wait=5: (a, "Main", at, day, at, "America/New_York", None, wait, None, None, None)
+    write = lambda rows, path: spark.createDataFrame(rows, schemas.READINGS).coalesce(1).write.parquet(path)
+    write([row("JFK", t, far), row("EWR", None, None)], replica)
+    # The same keys with other dates and values, and new rows with a wrong date or none.
+    write([row("JFK", t, t.date(), 7), row("EWR", None, t.date()), row("LGA", t, far), row("LGA", None, None)],
+          os.path.join(src, "part=1"))
+    assert jobs.stream_sync_replica(spark, src, replica, cp).count() == 4
+    write([row("LGA", t, far), row("LGA", None, None), row("SEA", t, far)], os.path.join(src, "part=2"))
+    got = jobs.stream_sync_replica(spark, src, replica, cp)
+    assert sorted(r["airport"] for r in got.collect()) == ["EWR", "JFK", "LGA", "LGA", "SEA"]
+
+
 def test_stream_ingest_resumes_and_never_appends_a_reading_twice(spark, work_dir):
     import json
 

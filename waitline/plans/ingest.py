@@ -106,9 +106,9 @@ def _missing_in_range(fresh: DataFrame, existing: DataFrame) -> DataFrame:
     existing rows in the batch's own time range.
 
     A batch covers minutes to hours of polls, so the table is filtered to
-    that range of ``datetime`` before the anti-join, and files of other times
-    are skipped by their statistics.  The stored ``date`` plays no part: where it
-    is wrong, its row still holds the key.
+    that range of ``datetime`` before the anti-join, which then shuffles no
+    other rows.  Only the key columns are read, but all of them.  The stored
+    ``date`` plays no part: where it is wrong, its row still holds the key.
     """
     b = fresh.agg(F.min("datetime").alias("lo"), F.max("datetime").alias("hi")).first()
     if b["lo"] is None:

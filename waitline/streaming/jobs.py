@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline import schemas
@@ -90,27 +90,30 @@ def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
 
 # --- replica catch-up ------------------------------------------------------------
 
-def _time_bounds(batch: DataFrame):
-    row = batch.agg(F.min("datetime").alias("lo"), F.max("datetime").alias("hi")).first()
-    return row["lo"], row["hi"]
+def _micros() -> Column:
+    return F.unix_micros(F.col("datetime").cast("timestamp"))
+
+
+def _within(df: DataFrame, column: str, lowest, highest) -> DataFrame:
+    """Rows whose ``column`` is in the range or NULL."""
+    none = F.col(column).isNull()
+    return df.where(none if lowest is None else none | F.col(column).between(F.lit(lowest), F.lit(highest)))
 
 
 def sync_batch(batch: DataFrame, original_keys: DataFrame, target: DataFrame) -> DataFrame:
     """Rows of one batch to append: distinct rows whose key was not in the
-    original replica and which the target does not already hold.  Both
-    lookups are bounded to the batch's time range first."""
-    lo, hi = _time_bounds(batch)
+    original replica and which the target does not already hold.
+
+    Both lookups read only the batch's own range.  ``original_keys`` have their
+    time in microseconds as ``at``, because Spark skips no part of a Parquet
+    file by a time without zone.  Rows that the target holds are equal in every
+    column, so their stored ``date`` bounds the search, even where it is wrong.
+    """
+    b = batch.agg(F.min(_micros()), F.max(_micros()), F.min("date"), F.max("date")).first()
     rows = batch.select(*schemas.READING_COLUMNS).distinct()
-    if lo is None:
-        rows = rows.where(F.col("datetime").isNull())
-        keys, held = original_keys, target
-    else:
-        def bounded(df):
-            return df.where(F.col("datetime").isNull()
-                            | F.col("datetime").between(F.lit(lo), F.lit(hi)))
-        keys, held = bounded(original_keys), bounded(target)
+    keys = _within(original_keys, "at", b[0], b[1]).select(*reconcile.KEY)
     rows = rows.join(keys, reconcile.null_safe_on(rows, keys), "left_anti")
-    held = held.select(*schemas.READING_COLUMNS)
+    held = _within(target, "date", b[2], b[3]).select(*schemas.READING_COLUMNS)
     return rows.join(held, reconcile.null_safe_on(rows, held, schemas.READING_COLUMNS), "left_anti")
 
 
@@ -121,15 +124,15 @@ def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str
 
     The original replica's keys are frozen once, beside the checkpoint, so
     a restart compares with the same set.  They are range-partitioned and
-    sorted by ``datetime``, so each file and row group covers one stretch of
-    time and a batch's time filter skips the rest by Parquet statistics.
+    sorted by time, so each file and row group covers one stretch of it, and a
+    batch reads only those that it needs.
     Returns the replica afterwards.
     """
     configure(spark)
     keys_path = os.path.join(checkpoint_dir + "_original_keys", "keys.parquet")
     if not tables.path_exists(spark, os.path.join(keys_path, "_SUCCESS")):
         (spark.read.schema(schemas.READINGS).parquet(replica_path).select(*reconcile.KEY)
-         .distinct().repartitionByRange("datetime").sortWithinPartitions("datetime")
+         .distinct().withColumn("at", _micros()).repartitionByRange("at").sortWithinPartitions("at")
          .write.mode("overwrite").parquet(keys_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
