@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from waitline import schemas
+from waitline.feeds import html_cells
 from waitline.feeds.html_cells import cells, extract_html_cells
 
 PAGE = ("<html><body><h2>Terminal&nbsp;1</h2>"
@@ -51,3 +54,19 @@ def test_extract_html_cells_counts_repeated_payloads_once(spark):
     assert out.where("payload_id = 1 AND field = 'table'").count() == 6
     assert out.groupBy("payload_id", "field", "row_pos", "cell_pos").count().where("count > 1") \
         .count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    PAGE, "<!doctype html><p>a &lt; b<p class='x  y' id=\"q\">c &amp d<br/>e",
+    "<table><td>< 5 min<td>&nbsp;7</table>tail &am", "<script src='a'>if (a < b) x = '<td>&amp;';</script ><h1>T</h1>",
+    "<!-- none --><DIV CLASS=a>one<span/>two</Div></p>three", "<<b>x</b>"])
+def test_plain_pages_skip_the_slow_reader_and_read_the_same(page):
+    def told(tree):
+        tree._pop_to(0)
+        return [(e.tag, e.classes, e.id, e.parent and e.parent.index, e.text) for e in tree.elements]
+    assert told(html_cells._read_plain(page)) == told(html_cells._read_any(page))
+
+
+@pytest.mark.parametrize("page", ["<p title='a>b'>x", "<p <b>x", "<script>a", "<p>cut <a hr"])
+def test_other_pages_go_to_the_slow_reader(page):
+    assert html_cells._read_plain(page) is None

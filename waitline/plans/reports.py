@@ -112,6 +112,7 @@ def pipeline_gap_summary(spark, root, minutes: int = 30, zone: str = "America/Ne
 
 
 def audit_feeds(spark, root):
+    configure(spark)
     outcomes = normalize.outcomes(tables.read_table(spark, root, "payloads"),
                                   tables.read_table(spark, root, "feed_keys"))
     return audits.audit_feeds(_readings(spark, root), outcomes, tables.read_table(spark, root, "attempts"),
