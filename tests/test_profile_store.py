@@ -77,3 +77,12 @@ def test_any_stretch_is_a_few_blocks():
 def test_no_readings_give_an_empty_profile(spark, root):
     spark.createDataFrame([], schemas.READINGS).write.parquet(os.path.join(root, "readings.parquet"))
     assert profile_store.update_summary(spark, root).count() == 0
+
+
+def test_blocks_are_merged_with_one_shuffle(spark):
+    lanes = [lane for _, lane, _ in summary.SUMMARY_LANES]
+    sums = ", ".join(f"2L AS _s_{lane}, 1L AS _n_{lane}, 2 AS _m_{lane}" for lane in lanes)
+    rows = spark.range(4).selectExpr("id AS block", "'DEN' AS airport", "'NORTH' AS checkpoint", "'Mon' AS _weekday", "60 AS _sec", *sums.split(", "))
+    out = profile_store.halved(rows)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r["block"], r["_s_wait_time"]) for r in out.collect()) == [(0, 4), (1, 4)]

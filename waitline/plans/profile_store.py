@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline import schemas
-from waitline.operators import summary
-from waitline.operators.schedule import latest_hours
+from waitline.operators import schedule, summary
 from waitline.session import configure, new_work_dir
 from waitline.sources import sinks, tables
 
@@ -74,6 +73,12 @@ def merged(rows: DataFrame, *more) -> DataFrame:
         F.sum(f"_s_{lane}").alias(f"_s_{lane}"), F.sum(f"_n_{lane}").alias(f"_n_{lane}"), F.max(f"_m_{lane}").alias(f"_m_{lane}"))])
 
 
+def halved(rows: DataFrame) -> DataFrame:
+    """Blocks of the next level.  Rows are dealt by block, so they are merged where
+    they are written and shuffled only once."""
+    return merged(rows.withColumn("block", F.shiftright("block", 1)).repartition("block"), "block")
+
+
 def refresh(spark: SparkSession, readings: DataFrame, store: str, days: int = 365,
             changed: list[_dt.date] = ()) -> tuple[Blocks, list[_dt.date], int | None]:
     """Bring the store up to date with the trailing year of ``readings``.
@@ -103,12 +108,12 @@ def refresh(spark: SparkSession, readings: DataFrame, store: str, days: int = 36
         full.pop((0, day), None)
         if day in counts:
             full[0, day] = folder, counts[day]
-    write = lambda rows, level: rows.repartition("block").write.mode("overwrite").partitionBy("block").parquet(
+    write = lambda rows, level: rows.write.mode("overwrite").partitionBy("block").parquet(
         os.path.join(store, folder, f"level={level}"))
     if dates:
         # A range for the scan to prune by, and the very days.
         fresh = readings.select(*columns).where(F.col("date").between(min(dates), max(dates)) & F.col("date").isin(dates))
-        write(summary.by_second(fresh, F.datediff("date", F.lit(EPOCH)).alias("block")), 0)
+        write(summary.by_second(fresh, F.datediff("date", F.lit(EPOCH)).alias("block")).repartition("block"), 0)
     changed_blocks = set(stale)
     for level in range(1, TOP + 1):
         # Blocks that end after the latest day would change again tomorrow.
@@ -119,8 +124,7 @@ def refresh(spark: SparkSession, readings: DataFrame, store: str, days: int = 36
             if inside:
                 full[level, b] = folder, sum(full[c][1] for c in inside)
         if inside := sorted(c for x in parts.values() for c in x):
-            rows = read_blocks(spark, store, full, inside).withColumn("block", F.shiftright("block", 1))
-            write(merged(rows, "block"), level)
+            write(halved(read_blocks(spark, store, full, inside)), level)
     index = [(run, at, level, block, n) for (level, block), (at, n) in full.items()]
     spark.createDataFrame(index, INDEX).coalesce(1).write.mode("overwrite").parquet(os.path.join(store, "index", f"run={run}"))
     return full, dates, last
@@ -142,5 +146,5 @@ def update_summary(spark: SparkSession, root: str, store: str | None = None, day
         return spark.createDataFrame([], schemas.SUMMARY)
     built = os.path.join(new_work_dir(spark, "summary"), "summary.parquet")
     seconds = merged(read_blocks(spark, store, blocks, wanted))
-    sinks.publish_summary(summary.profile_under(seconds, latest_hours(tables.hours(spark, root))), built)
+    sinks.publish_summary(summary.profile_under(seconds, schedule.latest_hours(tables.hours(spark, root))), built)
     return spark.read.schema(schemas.SUMMARY).parquet(built)
