@@ -63,6 +63,18 @@ def test_shared_passages_match_brute_force(spark):
     assert decontamination.contamination(docs.limit(0), bench).count() == 0
 
 
+def test_a_phrase_is_named_in_one_part_of_the_corpus(spark):
+    texts = spark.range(0, 64, 1, 8).selectExpr("'en' as lang", "'one two three, four five six' as text")
+    words = collocations.frequent_words(texts, 30)
+    relation = collocations.occurrences(texts, hashing.bit_table(words.select("key")))
+    often = collocations.counted(relation, 2, 30, slots=3)
+    pairs = collocations.thinned(relation, 2, hashing.bit_table(often.select("key")))
+    names = collocations.named(pairs, 2, hashing.bit_table(often.select("place")))
+    assert pairs.select("part").distinct().count() == 8
+    assert sorted(r["key"] for r in names.collect()) == sorted(r["key"] for r in often.collect())
+    assert often.count() == 4
+
+
 def phrases(rows, least, top):
     """Firm phrases by counting every run of up to four words."""
     often, total = defaultdict(Counter), Counter()

@@ -21,10 +21,12 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.llm.hashing import bit_table, may_hold, portions, runs
+from waitline.llm.near_duplicates import mixed
 from waitline.llm.support import stored
 
 #: A-Z count as a-z, and these characters end a piece.  Words are runs of
@@ -34,8 +36,8 @@ LETTERS = bytes(ord(".") if b in PIECE_ENDS else b + 32 if 65 <= b <= 90 else b
 #: Stands between pieces; no word has this hash.
 GAP = np.uint64(0)
 #: A document's words (hashes of 8 bytes), whether a phrase begins at each (a
-#: byte), and how many words its text has.
-RELATION = "lang string, words binary, begins binary, n long"
+#: byte), how many words its text has, and the part of the corpus it belongs to.
+RELATION = "lang string, words binary, begins binary, n long, part long"
 #: Words in a slot, the share of all phrases that one group adds up.
 SLOT = 2**20
 
@@ -88,7 +90,7 @@ def related(rows: pd.DataFrame, sizes: np.ndarray, words: np.ndarray, at: np.nda
     ends = np.cumsum(np.r_[0, left])[np.cumsum(np.r_[0, sizes])]
     words, begins = np.where(used, words, GAP)[left], begins[left]
     cut = lambda x: [x[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-    return pd.DataFrame({"lang": rows["lang"].to_numpy(), "words": cut(words), "begins": cut(begins), "n": n})
+    return pd.DataFrame({"lang": rows["lang"].to_numpy(), "words": cut(words), "begins": cut(begins), "n": n, "part": rows["part"].to_numpy()})
 
 
 def occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -96,7 +98,9 @@ def occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
         for rows in portions(batches, "text"):
+            rows = rows.assign(part=part)
             _, words, langs, sizes = hashed(rows)
             real = words != GAP
             at = np.flatnonzero(real & may_hold(shared.value, runs(words, np.arange(len(words)), 1, langs)))
@@ -105,6 +109,17 @@ def occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     return texts.mapInPandas(read, RELATION)
 
 
+def by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Portions of the relation that lie in one part each, with its number."""
+    for rows in portions(batches, "begins", SLOT):
+        yield from rows.groupby("part")
+
+
+def place(keys: np.ndarray, part: np.ndarray | int) -> np.ndarray:
+    """A hash of each key together with a part."""
+    return mixed(keys + mixed(np.zeros(len(keys), np.uint64) + np.asarray(part, np.uint64)))
+
+
 def joined(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words, languages and numbers of words of some rows of the relation, and
     where phrases one word longer begin."""
@@ -126,28 +141,34 @@ def unpacked(keys: bytes) -> np.ndarray:
 
 def counted(relation: DataFrame, size: int, least: int, slots: int) -> DataFrame:
     """``key`` and ``f`` of the phrases of ``size`` words that occur ``least``
-    times, from the relation for phrases one word shorter.
+    times, from the relation for phrases one word shorter, and the ``place`` of
+    each in one of the parts that hold it.
 
     Keys are hashes, so ranges of them are slots of even size.
     """
     bounds = np.array([i * 2**64 // slots for i in range(slots)], np.uint64)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in portions(batches, "begins", SLOT):
+        for part, rows in by_part(batches):
             words, langs, _, at = joined(rows)
             keys, n = np.unique(runs(words, at, size, langs[at]), return_counts=True)
             ends = np.r_[np.searchsorted(keys, bounds), len(keys)]
             some = np.flatnonzero(ends[1:] > ends[:-1])
-            parts = [(slot, packed(keys[ends[slot]:ends[slot + 1]]), n[ends[slot]:ends[slot + 1]].astype(np.int32).tobytes())
+            parts = [(slot, part, packed(keys[ends[slot]:ends[slot + 1]]), n[ends[slot]:ends[slot + 1]].astype(np.int32).tobytes())
                      for slot in some.tolist()]
-            yield pd.DataFrame(parts, columns=["slot", "keys", "n"])
+            yield pd.DataFrame(parts, columns=["slot", "part", "keys", "n"])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.concatenate([unpacked(x) for x in parts["keys"]]), return_inverse=True)
+        lists = [unpacked(x) for x in parts["keys"]]
+        keys, one, at = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
         f = np.bincount(at, np.frombuffer(b"".join(parts["n"]), np.int32)).astype(np.int64)
-        return pd.DataFrame({"key": keys.view(np.int64)[f >= least], "f": f[f >= least]})
+        often = f >= least
+        keys, f, one = keys[often], f[often], one[often]
+        part = parts["part"].to_numpy()[np.searchsorted(np.cumsum([len(x) for x in lists]), one, side="right")]
+        return pd.DataFrame({"key": keys.view(np.int64), "f": f, "place": place(keys, part).view(np.int64)})
 
-    return relation.mapInPandas(count, "slot int, keys binary, n binary").groupBy("slot").applyInPandas(add, "key long, f long")
+    counts = relation.mapInPandas(count, "slot int, part long, keys binary, n binary")
+    return counts.groupBy("slot").applyInPandas(add, "key long, f long, place long")
 
 
 def thinned(relation: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
@@ -164,20 +185,27 @@ def thinned(relation: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
     return relation.mapInPandas(thin, RELATION).where(F.octet_length("words") > 0)
 
 
-def named(relation: DataFrame, size: int) -> DataFrame:
-    """``key`` and ``words`` (their own keys) of the phrases in the relation."""
+def named(relation: DataFrame, size: int, places: np.ndarray) -> DataFrame:
+    """``key`` and ``words`` (their own keys) of the phrases in the relation.
+
+    ``places`` is a bit table of the places of :func:`counted`.  A phrase is
+    named in that one part, not in every part that holds it; a large part may
+    name it more than once.
+    """
+    shared = relation.sparkSession.sparkContext.broadcast(places)
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in portions(batches, "begins", SLOT):
+        for part, rows in by_part(batches):
             words, langs, _, _ = joined(rows)
             at = np.flatnonzero(np.frombuffer(b"".join(rows["begins"]), bool))
             key, one = np.unique(runs(words, at, size, langs[at]), return_index=True)
-            at = at[one]
+            here = may_hold(shared.value, place(key, part))
+            key, at = key[here], at[one[here]]
             each = np.column_stack([runs(words, at + i, 1, langs[at]) for i in range(size)]).view(np.int64)
             yield pd.DataFrame({"key": key.view(np.int64), **{f"w{i}": each[:, i] for i in range(size)}})
 
     schema = "key long, " + ", ".join(f"w{i} long" for i in range(size))
-    return relation.mapInPandas(name, schema).distinct().select("key", F.array(*[f"w{i}" for i in range(size)]).alias("words"))
+    return relation.mapInPandas(name, schema).select("key", F.array(*[f"w{i}" for i in range(size)]).alias("words"))
 
 
 def frequent_phrases(relation: DataFrame, words: DataFrame, longest: int, least: int) -> DataFrame:
@@ -191,14 +219,15 @@ def frequent_phrases(relation: DataFrame, words: DataFrame, longest: int, least:
     for size in range(2, longest + 1):
         often = stored(counted(relation, size, least, slots=total // SLOT + 1))
         relation = stored(thinned(relation, size, bit_table(often.select("key"))), compression="zstd")
-        found.append(stored(often.join(named(relation, size), "key").select("key", "words", "f")))
+        names = named(relation, size, bit_table(often.select("place")))
+        found.append(stored(often.join(names.distinct(), "key").select("key", "words", "f")))
     longer = found[0]
     for more in found[1:]:
         longer = longer.union(more)
-    place = F.struct("at", "phrase")
+    spot = F.struct("at", "phrase")
     spelt = (longer.select("key", "f", F.posexplode("words").alias("at", "word"))
              .join(words.select(F.col("key").alias("word"), "lang", "phrase"), "word")
-             .groupBy("key", "lang", "f").agg(F.array_sort(F.collect_list(place))["phrase"].alias("parts"))
+             .groupBy("key", "lang", "f").agg(F.array_sort(F.collect_list(spot))["phrase"].alias("parts"))
              .select("lang", F.array_join("parts", " ").alias("phrase"), F.size("parts").alias("size"), "f"))
     return stored(words.select("lang", "phrase", F.lit(1).alias("size"), "f").union(spelt))
 
