@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from waitline import schemas
 from waitline.feeds import core, normalize
@@ -213,3 +214,22 @@ def test_null_parts_of_a_payload_are_passed_over(spark):
     den = [None, {"title": "East", "lanes": [{"title": "Standard", "wait_time": "3-8", "closed": False, "hide_lane": False}]}]
     got = _run(spark, [(1, "SLC", "", json.dumps(slc)), (2, "DEN", "", json.dumps(den))])
     assert got == ({(1, "North"): (7, None, None, None), (2, "East"): (8, None, None, None)}, set())
+
+
+def test_one_large_row_group_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    """A row group goes to one task, however many splits its file has."""
+    monkeypatch.setattr(core, "TASK_ROWS", 500)
+    t = dt.datetime(2025, 3, 1, 10, 0)
+    path = str(tmp_path / "payloads.parquet")
+    spark.range(4000).select(F.col("id").alias("payload_id"), F.lit("DTW").alias("airport"), F.lit("").alias("request_key"),
+                             F.lit(t).alias("fetched_at"), F.sha2(F.col("id").cast("string"), 512).alias("body")).coalesce(
+        1).write.parquet(path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        tasks = core.spread(stored).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tasks[0] <= 600 and tasks[1] == 4000
