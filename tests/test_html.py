@@ -70,3 +70,21 @@ def test_plain_pages_skip_the_slow_reader_and_read_the_same(page):
 @pytest.mark.parametrize("page", ["<p title='a>b'>x", "<p <b>x", "<script>a", "<p>cut <a hr"])
 def test_other_pages_go_to_the_slow_reader(page):
     assert html_cells._read_plain(page) is None
+
+
+@pytest.mark.parametrize("page", [
+    PAGE, "<nav><a href=\"/a\">A &amp; B</a><a>C</a></nav><h2>T <b>1</b></h2>", "</a><b>x</b>", "tail &am<i>p;</i><h2>&am<i>p;</i></h2>",
+    "<table><tr><td><b>5</b> min</td></tr><tr><td>< <i>3</i></table>", "<a class=\"x term\">t<h2>n</h2><b id=\"w\">7</b></a><b>8</b>",
+    "<script>x = '<b>1</b>'</script><p title=<b>q</b>>r", "<h2><a/>one</h2><h2>two<!-- <b>c</b> --></h2>"])
+def test_small_elements_that_nobody_asks_for_change_no_field(page, monkeypatch):
+    spec = {"lists": ["h2", "td"], "rows": ["table"], "groups": {"a.term": ["h2", "#w"]}}
+    quick = html_cells.extract(page, spec)
+    monkeypatch.setattr(html_cells, "_read_plain", lambda body, selectors=None: None)
+    slow = html_cells.extract(page, spec)
+    assert (quick.pop("elements") > 0) == (slow.pop("elements") > 0)
+    assert quick == slow
+
+
+def test_links_of_a_page_are_not_built_as_elements():
+    page = "<div>" + "<a href=\"/p\">Page</a>" * 50 + "<h2>North</h2></div>"
+    assert [e.tag for e in html_cells.read_elements(page, ("h2",))] == ["div", "h2"]
