@@ -126,3 +126,13 @@ def test_quiet_hours_wraps_midnight_and_keeps_null_names(spark):
                  for x in diagnostics.quiet_hours(r).collect())
     assert got == [("", "Mon", 22, 2), ("", "Tue", 0, 0), ("T4", "Mon", 22, 2),
                    ("T4", "Tue", 0, 0), ("T4", "Wed", None, None)]
+
+
+def test_duplicate_keys_are_counted_after_the_shuffle(spark):
+    """Before it, one scan task would hold every key of a large row group."""
+    rows = spark.createDataFrame([("A", "x", 1), ("A", "x", 1), ("A", None, 2), ("A", None, 2), ("B", "x", 1)],
+                                 "airport string, checkpoint string, datetime int")
+    found = quality.duplicate_keys(rows)
+    assert {tuple(r) for r in found.collect()} == {("A", "x", 1, 2), ("A", None, 2, 2)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_count") < plan.index("Exchange")

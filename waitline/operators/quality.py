@@ -159,5 +159,7 @@ def check_freshness(run_log: DataFrame, as_of: _dt.datetime = _dt.datetime(2026,
 
 def duplicate_keys(readings: DataFrame, keys=("airport", "checkpoint", "datetime")) -> DataFrame:
     """Key groups holding more than one row (NULL key parts group together)."""
-    return (readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    # Few keys repeat, so counting before the shuffle would hold nearly every row
+    # of a scan task, and a row group of 128 MB has some 20 million.
+    return (readings.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1))
