@@ -96,6 +96,19 @@ def test_stream_ingest_resumes_and_never_appends_a_reading_twice(spark, work_dir
     assert [r["payload_id"] for r in quarantined.collect()] == [2]
 
 
+def test_a_batch_of_payloads_is_stored_before_it_is_read(spark, work_dir, monkeypatch):
+    landing = os.path.join(work_dir, "landing")
+    rows = [(n, "DTW", "", T(2025, 3, 1, 15, n), "[]") for n in range(5)]
+    spark.createDataFrame(rows, schemas.PAYLOADS).coalesce(1).write.parquet(landing)
+    got = []
+    monkeypatch.setattr(jobs, "TASK_ROWS", 2)
+    monkeypatch.setattr(jobs, "ingest", lambda spark, payloads, *_: got.append((payloads.count(), len(payloads.inputFiles()))))
+    monkeypatch.setattr(jobs, "read_attempt_log", lambda spark, _: spark.range(1))
+    keys, hours = spark.createDataFrame([], schemas.FEED_KEYS), spark.createDataFrame([], schemas.HOURS)
+    jobs.stream_ingest_payloads(spark, landing, keys, hours, os.path.join(work_dir, "out"), os.path.join(work_dir, "checkpoint"))
+    assert got == [(5, 3)]  # files of at most two rows
+
+
 def test_late_rows_withdraw_an_alert(spark, work_dir):
     src = os.path.join(work_dir, "readings")
     out, cp = os.path.join(work_dir, "alerts"), os.path.join(work_dir, "checkpoint")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from waitline import schemas
 from waitline.feeds import normalize
+from waitline.feeds.core import TASK_ROWS
 from waitline.operators import reconcile
 from waitline.operators.landing import completed
 from waitline.plans.ingest import ingest, quarantine
-from waitline.session import configure, ship_package
+from waitline.session import configure, new_work_dir, ship_package
 from waitline.sources import sinks, tables
 from waitline.streaming import stalls
 
@@ -197,6 +198,18 @@ def attempt_log(arrivals: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.coalesce("accepted", F.lit(0)).alias("accepted"), F.coalesce("quarantined", F.lit(0)).alias("quarantined"))
 
 
+def store_batch(batch: DataFrame) -> DataFrame:
+    """Store a stream's batch of payloads and return the stored table.
+
+    Each use of a batch reads its source again with all columns, whichever are
+    needed.  Of the stored table, steps that need no bodies read none.  Its files
+    have no more rows than one task should parse.
+    """
+    path = os.path.join(new_work_dir(batch.sparkSession, "landed"), "payloads.parquet")
+    batch.write.option("maxRecordsPerFile", TASK_ROWS).parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
 def stream_ingest_payloads(spark: SparkSession, landing_path: str, feed_keys: DataFrame,
                            hours: DataFrame, out_dir: str, checkpoint_dir: str,
                            available_now: bool = True, interval: str = "5 minutes",
@@ -220,6 +233,7 @@ def stream_ingest_payloads(spark: SparkSession, landing_path: str, feed_keys: Da
     waiting_root = os.path.join(out_dir, "waiting")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = store_batch(batch)
         batch.select("landed_at", "airport", "payload_id", "request_key").distinct().write.mode(
             "overwrite").parquet(os.path.join(out_dir, "arrivals", f"batch={batch_id}"))
         waiting = _latest_version(spark, waiting_root, batch_id, schemas.LANDED)
