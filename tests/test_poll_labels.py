@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waitline import schemas
+from waitline.operators import poll_labels
 from waitline.plans import maintenance
 
 LABELS = ["West", "East", "Bridge"]
@@ -55,3 +56,9 @@ def test_a_lane_that_only_some_checkpoints_report_tells_them_apart(label):
 
 def test_without_complete_polls_nothing_is_named(label):
     assert label([(0, [10, 30]), (3, [10])])(0) == {10: "All", 30: "All"}
+
+
+def test_no_poll_reads_the_rest_of_its_series(spark):
+    values = spark.createDataFrame([], "label int, lane int, airport string, at long, y double, usual double, known boolean")
+    plan = poll_labels._with_expected(values)._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

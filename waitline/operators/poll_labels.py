@@ -65,9 +65,10 @@ def _with_expected(values: DataFrame) -> DataFrame:
     spread = values.withColumn("day", F.explode(F.sequence(first, last)))
     seen = F.when(known & F.col("y").isNotNull(), F.struct("at", (F.col("y") - F.col("usual")).alias("off")))
     series = Window.partitionBy(*SERIES, "airport", "day")
-    # RANGE, not ROWS: other rows of the same moment are no neighbours.
-    before = F.last(seen, ignorenulls=True).over(series.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
-    after = F.first(seen, ignorenulls=True).over(series.orderBy("at").rangeBetween(1, Window.unboundedFollowing))
+    # RANGE, not ROWS: other rows of the same moment are no neighbours.  What comes after is what came before in
+    # reversed time: a frame that ends with its row is carried on, one that starts with it is read anew for each row.
+    before, after = (F.last(seen, ignorenulls=True).over(series.orderBy(at).rangeBetween(Window.unboundedPreceding, -1))
+                     for at in (F.col("at"), -F.col("at")))
     out = spread.withColumns({"_b": before, "_a": after}).where(F.col("day") == F.floor(F.col("at") / DAY))
     weight = {s: F.coalesce(F.pow(F.lit(0.5), F.abs(F.col("at") - F.col(f"{s}.at")) / HALF_LIFE), F.lit(0.0)) for s in ("_b", "_a")}
     carried = sum(w * F.coalesce(F.col(f"{s}.off"), F.lit(0.0)) for s, w in weight.items())
