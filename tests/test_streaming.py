@@ -8,7 +8,7 @@ import os
 import random
 
 from waitline import schemas
-from waitline.operators import gaps
+from waitline.operators import gaps, reconcile
 from waitline.streaming import jobs
 
 T = dt.datetime
@@ -70,6 +70,16 @@ def test_replica_catch_up_finds_keys_and_rows_with_odd_dates(spark, work_dir):
     assert sorted(r["airport"] for r in got.collect()) == ["EWR", "JFK", "LGA", "LGA", "SEA"]
 
 
+def test_replica_catch_up_compares_whole_rows_without_a_join(spark):
+    t = T(2025, 3, 1, 10, 0)
+    table = lambda *rows: spark.createDataFrame(
+        [(a, "Main", t, t.date(), t, "America/New_York", None, wait, None, None, None) for a, wait in rows], schemas.READINGS)
+    keys = table(("JFK", 5)).select(*reconcile.KEY).withColumn("at", jobs._micros())
+    found = jobs.sync_batch(table(("JFK", 7), ("EWR", 5), ("LGA", 5), ("LGA", 5)), keys, table(("JFK", 5), ("EWR", 5)))
+    assert [r["airport"] for r in found.collect()] == ["LGA"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_stream_ingest_resumes_and_never_appends_a_reading_twice(spark, work_dir):
     import json
 

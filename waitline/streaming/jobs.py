@@ -105,17 +105,20 @@ def sync_batch(batch: DataFrame, original_keys: DataFrame, target: DataFrame) ->
     """Rows of one batch to append: distinct rows whose key was not in the
     original replica and which the target does not already hold.
 
+    One count per row finds those that the target lacks, each once, so that only
+    they are looked up among the keys.
     Both lookups read only the batch's own range.  ``original_keys`` have their
     time in microseconds as ``at``, because Spark skips no part of a Parquet
     file by a time without zone.  Rows that the target holds are equal in every
     column, so their stored ``date`` bounds the search, even where it is wrong.
     """
     b = batch.agg(F.min(_micros()), F.max(_micros()), F.min("date"), F.max("date")).first()
-    rows = batch.select(*schemas.READING_COLUMNS).distinct()
+    held = _within(target, "date", b[2], b[3]).select(*schemas.READING_COLUMNS, F.lit(True).alias("_held"))
+    rows = batch.select(*schemas.READING_COLUMNS, F.lit(False).alias("_held")).unionByName(held)
+    rows = (rows.repartition(*schemas.READING_COLUMNS).groupBy(*schemas.READING_COLUMNS)
+            .agg(F.max("_held").alias("_held")).where("NOT _held").drop("_held"))
     keys = _within(original_keys, "at", b[0], b[1]).select(*reconcile.KEY)
-    rows = rows.join(keys, reconcile.null_safe_on(rows, keys), "left_anti")
-    held = _within(target, "date", b[2], b[3]).select(*schemas.READING_COLUMNS)
-    return rows.join(held, reconcile.null_safe_on(rows, held, schemas.READING_COLUMNS), "left_anti")
+    return rows.join(keys, reconcile.null_safe_on(rows, keys), "left_anti")
 
 
 def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str,
@@ -133,7 +136,7 @@ def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str
     keys_path = os.path.join(checkpoint_dir + "_original_keys", "keys.parquet")
     if not tables.path_exists(spark, os.path.join(keys_path, "_SUCCESS")):
         (spark.read.schema(schemas.READINGS).parquet(replica_path).select(*reconcile.KEY)
-         .distinct().withColumn("at", _micros()).repartitionByRange("at").sortWithinPartitions("at")
+         .withColumn("at", _micros()).repartitionByRange("at").distinct().sortWithinPartitions("at")
          .write.mode("overwrite").parquet(keys_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
