@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from waitline import schemas
-from waitline.operators import gaps, quality, repair, schedule, summary
+from waitline.operators import gaps, quality, reconcile, repair, schedule, summary
 
 T = dt.datetime
 
@@ -136,3 +136,12 @@ def test_duplicate_keys_are_counted_after_the_shuffle(spark):
     assert {tuple(r) for r in found.collect()} == {("A", "x", 1, 2), ("A", None, 2, 2)}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.index("partial_count") < plan.index("Exchange")
+
+
+def test_tables_are_compared_after_the_shuffle(spark):
+    """Before it, one scan task would hold every row of a large row group."""
+    old, new = (spark.createDataFrame(rows, "a string, b int") for rows in ([("x", 1), ("x", 1), (None, 2)], [("x", 1), ("y", None)]))
+    found = reconcile.diff_tables(old, new)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("partial_sum") < plan.index("Exchange")
+    assert {tuple(r) for r in found.collect()} == {("x", 1, "only_old", 1), (None, 2, "only_old", 1), ("y", None, "only_new", 1)}

@@ -97,7 +97,9 @@ def diff_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     cols = [c for c in new.columns if c in old.columns]
     tagged = (new.select(*cols, F.lit(1).alias("_d"))
               .unionByName(old.select(*cols, F.lit(-1).alias("_d"))))
-    g = tagged.groupBy(*cols).agg(F.sum("_d").alias("_n")).where(F.col("_n") != 0)
+    # Most rows are distinct on their side, so counting before the shuffle would
+    # hold nearly every row of a scan task and merge few.
+    g = tagged.repartition(*cols).groupBy(*cols).agg(F.sum("_d").alias("_n")).where(F.col("_n") != 0)
     return g.select(*cols, F.when(F.col("_n") > 0, "only_new").otherwise("only_old").alias("side"),
                     F.abs("_n").cast("long").alias("n"))
 
