@@ -138,6 +138,14 @@ def test_duplicate_keys_are_counted_after_the_shuffle(spark):
     assert plan.index("partial_count") < plan.index("Exchange")
 
 
+def test_dedupe_sorts_and_counts_after_the_shuffle(spark):
+    """Before it, one scan task would sort every row of a large row group."""
+    kept, report = repair.dedupe_readings(readings(spark, [("JFK", "T4", T(2025, 3, 1), 1)]))
+    chosen, counted = (df._jdf.queryExecution().executedPlan().toString() for df in (kept, report))
+    assert chosen.rindex("Sort [") < chosen.rindex("Exchange")
+    assert counted.rindex("partial_count") < counted.rindex("Exchange")
+
+
 def test_tables_are_compared_after_the_shuffle(spark):
     """Before it, one scan task would hold every row of a large row group."""
     old, new = (spark.createDataFrame(rows, "a string, b int") for rows in ([("x", 1), ("x", 1), (None, 2)], [("x", 1), ("y", None)]))

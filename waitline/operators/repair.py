@@ -28,9 +28,10 @@ def dedupe_readings(readings: DataFrame, order_col: str | None = None):
     ``wait_time`` (NULLs last), then ``order_col`` when given, then the other
     columns in order.
 
-    ``row_number() = 1`` is planned as a window group limit, so each task
-    keeps only its best row per key before the shuffle.  Returns
-    ``(deduped, report)`` with rows removed and groups affected.
+    Few keys repeat, so choosing or counting before the shuffle would sort or
+    hold nearly every row of a scan task, which can be a row group of millions.
+    Rows go to their key's task first.  Returns ``(deduped, report)`` with rows
+    removed and groups affected.
     """
     order = [F.col("wait_time").asc_nulls_last()]
     if order_col:
@@ -40,10 +41,9 @@ def dedupe_readings(readings: DataFrame, order_col: str | None = None):
     order += [F.col(c).asc_nulls_last() for c in readings.columns
               if c not in (*KEY, "wait_time", order_col)]
     w = Window.partitionBy(*KEY).orderBy(*order)
-    kept = readings.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    # The report counts rows per key, a partial (map-side) aggregate, so a
-    # key with a huge number of copies never has to be sorted in one task.
-    report = readings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").agg(
+    dealt = readings.repartition(*KEY)
+    kept = dealt.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    report = dealt.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("rows_removed"),
         F.count(F.lit(1)).alias("groups_affected"))
     return kept, report
