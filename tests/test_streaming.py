@@ -119,6 +119,20 @@ def test_a_batch_of_payloads_is_stored_before_it_is_read(spark, work_dir, monkey
     assert got == [(5, 3)]  # files of at most two rows
 
 
+def test_payloads_in_several_rows_are_told_apart_from_the_others_once(spark, work_dir):
+    t = T(2025, 3, 1, 15, 0)
+    # Made-up payloads: 1 and 4 are whole, 2 and 3 wait for their other row.
+    rows = [(1, "PHL", "metrics"), (1, "PHL", "page"), (2, "PHL", "page"), (2, "PHL", "page"), (3, "PHL", "metrics"),
+            (4, "PHL", "page"), (4, "PHL", "metrics"), (4, "PHL", "metrics"), (5, "DTW", ""), (5, "DTW", ""), (6, "DTW", None)]
+    path = os.path.join(work_dir, "landed")
+    spark.createDataFrame([(*r, t, "[]", t) for r in rows], schemas.LANDED).write.parquet(path)
+    ready, held = jobs.hold_incomplete(spark.read.schema(schemas.LANDED).parquet(path))
+    ids = lambda df: sorted(r["payload_id"] for r in df.collect())
+    assert ids(ready) == [1, 1, 4, 4, 4, 5, 5, 6] and ids(held) == [2, 3]
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan(ready) and not {*held.inputFiles()} & {*spark.read.parquet(path).inputFiles()}
+
+
 def test_late_rows_withdraw_an_alert(spark, work_dir):
     src = os.path.join(work_dir, "readings")
     out, cp = os.path.join(work_dir, "alerts"), os.path.join(work_dir, "checkpoint")

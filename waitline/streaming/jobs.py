@@ -170,16 +170,22 @@ def split_expired(held: DataFrame, now, expire_minutes: int):
 
 def hold_incomplete(landed: DataFrame):
     """``(ready, held)``: payloads that come in several rows are held until each
-    of their request keys has landed."""
+    of their request keys has landed.
+
+    Their rows are few, but are needed several times.  So they are stored by
+    themselves, and ``landed`` is read once for them and once for all others.
+    """
     ready = ~F.col("airport").isin(*normalize.REQUEST_KEYS)
-    parts = landed.where(~ready).groupBy(F.col("payload_id").alias("_pid"), F.col("airport").alias("_pa")).agg(
+    several = store_batch(landed.where(~ready))
+    if several.isEmpty():
+        return landed.where(ready), several
+    parts = several.groupBy(F.col("payload_id").alias("_pid"), F.col("airport").alias("_pa")).agg(
         F.collect_set("request_key").alias("_got"))
     needed = F.create_map(*[x for a, keys in normalize.REQUEST_KEYS.items()
                             for x in (F.lit(a), F.array(*map(F.lit, keys)))])
     whole = parts.where(F.size(F.array_except(needed[F.col("_pa")], "_got")) == 0)
     on = (F.col("payload_id") == F.col("_pid")) & (F.col("airport") == F.col("_pa"))
-    several = landed.where(~ready)
-    return (landed.where(ready).unionByName(several.join(whole, on, "left_semi")),
+    return (landed.where(ready).unionByName(store_batch(several.join(whole, on, "left_semi"))),
             several.join(whole, on, "left_anti").dropDuplicates(["payload_id", "request_key"]))
 
 
