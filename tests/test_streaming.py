@@ -80,6 +80,23 @@ def test_replica_catch_up_compares_whole_rows_without_a_join(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_first_replica_catch_up_reads_keys_only_and_later_ones_whole_rows(spark, work_dir, monkeypatch):
+    src, replica, cp = (os.path.join(work_dir, name) for name in ("src", "replica", "checkpoint"))
+    t = T(2025, 3, 1, 10, 0)
+    row = lambda a, name, at, wait: (a, name, at, t.date(), t, "America/New_York", None, wait, None, None, None)
+    write = lambda rows, path: spark.createDataFrame(rows, schemas.READINGS).coalesce(1).write.parquet(path)
+    compared, sync_batch = [], jobs.sync_batch
+    monkeypatch.setattr(jobs, "sync_batch", lambda batch, keys, target=None: compared.append(target is not None) or sync_batch(batch, keys, target))
+    write([row("JFK", "Main", t, 5), row("JFK", None, t, 5)], replica)
+    write([row("JFK", "Main", t, 7), row("JFK", None, t, 7), row("EWR", None, None, 1), row("EWR", None, None, 1), row("EWR", None, None, 2)],
+          os.path.join(src, "part=1"))
+    assert jobs.stream_sync_replica(spark, src, replica, cp).count() == 4
+    write([row("EWR", None, None, 2), row("EWR", None, None, 3), row("JFK", None, t, 8)], os.path.join(src, "part=2"))
+    got = jobs.stream_sync_replica(spark, src, replica, cp)
+    assert sorted((r["airport"], r["wait_time"]) for r in got.collect()) == [("EWR", 1), ("EWR", 2), ("EWR", 3), ("JFK", 5), ("JFK", 5)]
+    assert compared == [False, True]
+
+
 def test_stream_ingest_resumes_and_never_appends_a_reading_twice(spark, work_dir):
     import json
 

stream_sync_replica: compare a first batch with the replica's keys only

Symptom: The first catch-up read the replica's rows again right after taking their keys, and read its batch twice, once for the range of its times alone.
Evidence: On 8 million readings, 6.0 of 58.3 million rows read were the replica's and 8.1 million the second reading of the batch. All columns of both were shuffled and counted before any row was dropped.
Fix: Rows are looked up among the keys first. Only the others are compared with the replica's rows, and in a first batch none are, since a row with a new key can't be there yet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1868 -> 1462 s, shuffle 9.66 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 8796 -> 6499 s, shuffle 57.15 -> 39.60 GB, spill 0.00 -> 0.00 GB, read 24.65 -> 19.08 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 1778 -> 1432 s, shuffle 9.66 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.31 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -101,24 +101,30 @@ def _within(df: DataFrame, column: str, lowest, highest) -> DataFrame:
     return df.where(none if lowest is None else none | F.col(column).between(F.lit(lowest), F.lit(highest)))
 
 
-def sync_batch(batch: DataFrame, original_keys: DataFrame, target: DataFrame) -> DataFrame:
+def sync_batch(batch: DataFrame, original_keys: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Rows of one batch to append: distinct rows whose key was not in the
     original replica and which the target does not already hold.
 
-    One count per row finds those that the target lacks, each once, so that only
-    they are looked up among the keys.
-    Both lookups read only the batch's own range.  ``original_keys`` have their
+    Without ``target``, it holds the original replica and nothing else.  Then no
+    row whose key is new can be in it, so the keys alone decide.
+
+    With it, both lookups read only the batch's own range.  ``original_keys`` have their
     time in microseconds as ``at``, because Spark skips no part of a Parquet
     file by a time without zone.  Rows that the target holds are equal in every
     column, so their stored ``date`` bounds the search, even where it is wrong.
     """
-    b = batch.agg(F.min(_micros()), F.max(_micros()), F.min("date"), F.max("date")).first()
-    held = _within(target, "date", b[2], b[3]).select(*schemas.READING_COLUMNS, F.lit(True).alias("_held"))
-    rows = batch.select(*schemas.READING_COLUMNS, F.lit(False).alias("_held")).unionByName(held)
-    rows = (rows.repartition(*schemas.READING_COLUMNS).groupBy(*schemas.READING_COLUMNS)
+    rows, keys = batch.select(*schemas.READING_COLUMNS), original_keys
+    if target is not None:
+        b = batch.agg(F.min(_micros()), F.max(_micros()), F.min("date"), F.max("date")).first()
+        keys = _within(keys, "at", b[0], b[1])
+    # The keys are narrow and distinct, so none of their partitions is large.  The rows
+    # pass by unsorted, however many have one key.
+    keys = keys.select(*reconcile.KEY).hint("shuffle_hash")
+    rows = rows.join(keys, reconcile.null_safe_on(rows, keys), "left_anti").withColumn("_held", F.lit(False))
+    if target is not None:
+        rows = rows.unionByName(_within(target, "date", b[2], b[3]).select(*schemas.READING_COLUMNS, F.lit(True).alias("_held")))
+    return (rows.repartition(*schemas.READING_COLUMNS).groupBy(*schemas.READING_COLUMNS)
             .agg(F.max("_held").alias("_held")).where("NOT _held").drop("_held"))
-    keys = _within(original_keys, "at", b[0], b[1]).select(*reconcile.KEY)
-    return rows.join(keys, reconcile.null_safe_on(rows, keys), "left_anti")
 
 
 def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str,
@@ -129,19 +135,24 @@ def stream_sync_replica(spark: SparkSession, source_path: str, replica_path: str
     The original replica's keys are frozen once, beside the checkpoint, so
     a restart compares with the same set.  They are range-partitioned and
     sorted by time, so each file and row group covers one stretch of it, and a
-    batch reads only those that it needs.
+    batch reads only those that it needs.  A first batch that follows at once is
+    compared with these keys only, all others also with the replica's rows.
     Returns the replica afterwards.
     """
     configure(spark)
     keys_path = os.path.join(checkpoint_dir + "_original_keys", "keys.parquet")
+    as_frozen = False
     if not tables.path_exists(spark, os.path.join(keys_path, "_SUCCESS")):
         (spark.read.schema(schemas.READINGS).parquet(replica_path).select(*reconcile.KEY)
          .withColumn("at", _micros()).repartitionByRange("at").distinct().sortWithinPartitions("at")
          .write.mode("overwrite").parquet(keys_path))
+        as_frozen = available_now  # else the first rows may come much later
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal as_frozen
         original = spark.read.parquet(keys_path)
-        target = spark.read.schema(schemas.READINGS).parquet(replica_path)
+        target = None if as_frozen else spark.read.schema(schemas.READINGS).parquet(replica_path)
+        as_frozen = False
         rows = sync_batch(batch, original, target)
         stage = os.path.join(checkpoint_dir + "_stage", f"batch={batch_id}")
         rows.write.mode("overwrite").parquet(stage)
