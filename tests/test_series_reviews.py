@@ -73,6 +73,23 @@ def test_twins_are_found_without_their_names(spark):
     assert sorted(map(tuple, got)) == want and len(want) == 2
 
 
+def test_points_are_read_once_for_sketches_and_once_to_count(spark, work_dir):
+    minute = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(minutes=n)
+    names = [("LAX", "a"), ("LAX", "b"), ("SEA", "a")]
+    table = [reading(*name, minute(n), n % 7) for name in names for n in range(40) if name[0] == "LAX" or n > 2]
+    # A reading without a time counts among its name's points, but is shared with none.
+    table += [(a, c, minute(0), minute(0).date(), None, UTC, None, 5, None, None, None) for a, c in names[:2]]
+    path = os.path.join(work_dir, "points")
+    twins.series_points(spark.createDataFrame(table * 2, schemas.READINGS)).write.parquet(path)
+    points = spark.read.parquet(path)
+    got = twins.twin_series(points)
+    assert sorted(map(tuple, got.collect())) == [
+        ("LAX", "a", "LAX", "b", 40, 40 / 42), ("LAX", "a", "SEA", "a", 37, 37 / 41), ("LAX", "b", "SEA", "a", 37, 37 / 41)]
+    scans = lambda df: sum(line.lstrip(" :+-").startswith("Relation [name") for line in
+                           df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    assert scans(got) == 1
+
+
 def test_only_days_that_differ_are_compared(spark):
     rng = random.Random(3)
     table = [reading(a, "c", dt.datetime(2025, m, d, rng.randrange(24)), rng.randrange(5))

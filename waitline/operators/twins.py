@@ -11,9 +11,15 @@ in 10**29 cases.  Pairs that meet are then counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitline.operators.joins import small_side
+from waitline.session import new_work_dir
+from waitline.sources import sinks
+
 BINS, PER_KEY = 512, 4
 
 
@@ -24,32 +30,41 @@ def series_points(readings: DataFrame) -> DataFrame:
             .select(F.struct("airport", "checkpoint").alias("name"), "time", "wait_time").distinct())
 
 
-def likely_pairs(points: DataFrame) -> DataFrame:
-    """Pairs of names (a < b) that agree on a key of their sketches."""
+def likely_pairs(points: DataFrame, percent: int = 80) -> DataFrame:
+    """Pairs of names (a < b) that agree on a key of their sketches and have about as
+    many points: those of the smaller are at least ``percent`` percent of the larger's.
+    ``points`` is the number that both have together."""
     place = F.pmod(F.xxhash64("time", "wait_time"), F.lit(BINS)).cast("int")
-    least = points.groupBy("name", place.alias("bin")).agg(F.min(F.xxhash64(F.lit(1), "time", "wait_time")).alias("least"))
-    keys = least.groupBy("name", F.floor(F.col("bin") / PER_KEY).alias("place")).agg(
+    bins = points.groupBy("name", place.alias("bin")).agg(
+        F.min(F.xxhash64(F.lit(1), "time", "wait_time")).alias("least"), F.count(F.lit(1)).alias("n"))
+    bins = bins.withColumn("n", F.sum("n").over(Window.partitionBy("name")))
+    keys = bins.groupBy("name", "n", F.floor(F.col("bin") / PER_KEY).alias("place")).agg(
         F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "least")))).alias("key"))
-    return (keys.withColumnRenamed("name", "a").join(keys.withColumnRenamed("name", "b"), ["place", "key"])
-            .where("a < b").select("a", "b").distinct())
+    a, b = (keys.select("place", "key", F.col("name").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
+    return (a.join(b, ["place", "key"])
+            .where((F.col("a") < F.col("b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+            .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("points")).distinct())
 
 
 def twin_series(points: DataFrame, percent: int = 80) -> DataFrame:
     """Pairs of names that share at least ``percent`` percent of the points that
     either has, with the number of shared points and their share.
 
-    ``points`` is read four times, so it should be a stored table of
+    ``points`` is read once to find likely pairs, which are stored under a number
+    each, and once to count what they share.  So it should be a stored table of
     :func:`series_points`.
     """
-    sizes = points.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    a, b = sizes.toDF("a", "n_a"), sizes.toDF("b", "n_b")
-    pairs = likely_pairs(points).join(a, "a").join(b, "b").where(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    shared = (pairs.join(points.withColumnRenamed("name", "a"), "a")
-              .join(points.withColumnRenamed("name", "b"), ["b", "time", "wait_time"])
-              .groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("shared")))
-    union = F.col("n_a") + F.col("n_b") - F.col("shared")
-    return shared.where(100 * F.col("shared") >= percent * union).select(
+    spark = points.sparkSession
+    path = os.path.join(new_work_dir(spark, "twins"), "pairs.parquet")
+    sinks.replace_table(likely_pairs(points, percent).withColumn("pair", F.monotonically_increasing_id()), path)
+    pairs = spark.read.parquet(path)
+    # Of a pair's points, those that both names have come twice.  One without a time equals no other.
+    names = small_side(pairs.select("pair", F.explode(F.array("a", "b")).alias("name")))
+    each = points.where("time IS NOT NULL").join(names, "name").select("pair", "time", "wait_time")
+    shared = (each.repartition("pair", "time", "wait_time").groupBy("pair", "time", "wait_time").count()
+              .where("count = 2").groupBy("pair").agg(F.count(F.lit(1)).alias("shared")))
+    union = F.col("points") - F.col("shared")
+    return shared.join(pairs, "pair").where(100 * F.col("shared") >= percent * union).select(
         F.col("a.airport").alias("airport_a"), F.col("a.checkpoint").alias("checkpoint_a"),
         F.col("b.airport").alias("airport_b"), F.col("b.checkpoint").alias("checkpoint_b"),
         "shared", (F.col("shared") / union).alias("similarity"))

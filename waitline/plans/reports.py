@@ -54,7 +54,7 @@ def landing_delay(spark, root):
 
 def twin_series(spark, readings: DataFrame, percent: int = 80):
     """Names of the readings that hold the same series.  The distinct points are
-    stored first, because they are read several times."""
+    stored first, because they are read twice."""
     configure(spark)
     points = os.path.join(new_work_dir(spark, "twins"), "points.parquet")
     sinks.replace_table(twins.series_points(readings), points)
